@@ -36,6 +36,11 @@ def drop_keys(doc: Column, keys: tuple[str, ...] | list[str] = tuple(DROPPED_KEY
     return F.to_json(kept)
 
 
+def dropped_key_count(doc: Column, keys: tuple[str, ...] | list[str] = tuple(DROPPED_KEYS)) -> Column:
+    """How many of the given top-level keys an object document holds."""
+    return F.size(F.array_intersect(F.map_keys(doc.try_cast("map<string,variant>")), F.array(*[F.lit(k) for k in keys])))
+
+
 def has_required(keys: tuple[str, ...] = REQUIRED_KEYS) -> Column:
     """True when every key is present and its value is neither the string ""
     nor an array with a "" element.  An explicit null passes.  Reads the

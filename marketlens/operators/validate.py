@@ -35,7 +35,7 @@ MAX_LENGTHS = {
 }
 
 
-def curate_with_checks(docs: DataFrame) -> DataFrame:
+def curate_with_checks(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Curated rows with ``seq`` and ``_row_rejects``: an array of
     ``struct(column, rule)`` for the row-level rules."""
     number_flags = {name: is_truthy(Field(key)) for name, (key, _) in NUMBER_KEYS.items()}
@@ -43,6 +43,7 @@ def curate_with_checks(docs: DataFrame) -> DataFrame:
         "doc_id",
         *curate_columns(),
         "seq",
+        *keep,
         *[flag.alias(f"_truthy_{name}") for name, flag in number_flags.items()],
     )
     checks = [F.when(F.col("title").isNull(), F.struct(F.lit("title").alias("column"), F.lit("not_null").alias("rule")))]
@@ -62,12 +63,12 @@ def curate_with_checks(docs: DataFrame) -> DataFrame:
     )
 
 
-def first_holders(curated: DataFrame) -> DataFrame:
-    """Per non-NULL condition id: rows holding it and the doc of the
-    smallest ``seq``."""
+def first_holders(curated: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Per non-NULL condition id (within ``scope``, e.g. a batch): rows
+    holding it and the doc of the smallest ``seq``."""
     return (
         curated.where(F.col("condition_id").isNotNull())
-        .groupBy("condition_id")
+        .groupBy(*scope, "condition_id")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.min("seq").alias("_first_seq"),
@@ -76,10 +77,11 @@ def first_holders(curated: DataFrame) -> DataFrame:
     )
 
 
-def with_rejects(curated: DataFrame) -> DataFrame:
-    """Add ``_rejects``: the row rules plus the unique rule."""
-    holders = first_holders(curated).where(F.col("n_rows") > 1).select("condition_id", "_first_seq")
-    joined = curated.join(holders, "condition_id", "left")
+def with_rejects(curated: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``_rejects``: the row rules plus the unique rule, judged within
+    ``scope``."""
+    holders = first_holders(curated, scope).where(F.col("n_rows") > 1).select(*scope, "condition_id", "_first_seq")
+    joined = curated.join(holders, [*scope, "condition_id"], "left")
     unique = F.when(
         F.col("_first_seq").isNotNull() & (F.col("seq") > F.col("_first_seq")),
         F.array(F.struct(F.lit("condition_id").alias("column"), F.lit("unique").alias("rule"))),
@@ -87,9 +89,10 @@ def with_rejects(curated: DataFrame) -> DataFrame:
     return joined.withColumn("_rejects", F.concat(F.col("_row_rejects"), unique)).drop("_first_seq", "_row_rejects")
 
 
-def checked_rows(docs: DataFrame) -> DataFrame:
-    """Curated rows of raw documents, each with its list of rejects."""
-    return with_rejects(curate_with_checks(docs))
+def checked_rows(docs: DataFrame, scope: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Curated rows of raw documents, each with ``seq`` and its list of
+    rejects; the unique rule is judged within ``scope`` columns."""
+    return with_rejects(curate_with_checks(docs, keep), scope)
 
 
 def reject_invalid_rows(checked: DataFrame) -> DataFrame:
