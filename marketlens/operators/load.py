@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import ts_lit
 from marketlens.operators.curate import CURATED_COLUMNS
 from marketlens.operators.ids import assign_ids
-from marketlens.operators.validate import checked_rows, valid_rows
+from marketlens.operators.validate import valid_rows
 
 TABLE_COLUMNS = ("id", *CURATED_COLUMNS, "inserted_at", "updated_at")
 # Columns an upsert changes on an existing row (besides updated_at).
@@ -62,7 +62,7 @@ def conflicting_docs(incoming: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def merge(target: DataFrame, incoming: DataFrame, stamp_col, first_id: int) -> DataFrame:
+def merge(target: DataFrame, incoming: DataFrame, first_id: int) -> DataFrame:
     """Merge accepted incoming rows (curated columns, ``seq`` and a
     ``_stamp`` column) into the target."""
     updates = incoming.select(
@@ -90,10 +90,15 @@ def merge(target: DataFrame, incoming: DataFrame, stamp_col, first_id: int) -> D
 def upsert(target: DataFrame, valid: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The whole table after merging valid curated rows (with ``seq``)."""
     accepted = valid.join(conflicting_docs(valid, target), "doc_id", "left_anti").withColumn("_stamp", ts_lit(as_of))
-    return merge(target, accepted, ts_lit(as_of), max_id(target) + 1)
+    return merge(target, accepted, max_id(target) + 1)
 
 
-def replay(target: DataFrame, raw: DataFrame) -> DataFrame:
+def hour_batches(raw: DataFrame) -> DataFrame:
+    """Raw documents with ``_hour``, the hour batch they belong to."""
+    return raw.withColumn("_hour", F.date_trunc("hour", F.col("ingested_at")).cast("timestamp_ntz"))
+
+
+def replay(target: DataFrame, checked: DataFrame) -> DataFrame:
     """The table after applying ``raw`` hour by hour (by ``ingested_at``) as
     successive upserts, each stamped with its hour + 1 hour.
 
@@ -103,10 +108,10 @@ def replay(target: DataFrame, raw: DataFrame) -> DataFrame:
     the first new document (by batch) that passes every other rule takes it
     and later batches' documents with that id are rejected.  That reduces
     to aggregations per (hour, condition id) and per condition id.
+
+    ``checked`` holds the checked rows of ``hour_batches(raw)``, with the
+    unique rule judged per ``_hour`` and ``_hour`` kept.
     """
-    hour = F.date_trunc("hour", F.col("ingested_at")).cast("timestamp_ntz")
-    docs = raw.withColumn("_hour", hour)
-    checked = checked_rows(docs, scope=("_hour",), keep=("_hour",))
     candidates = valid_rows(checked)
 
     in_target = target.select("doc_id", F.lit(True).alias("_in_target"))
@@ -135,7 +140,7 @@ def replay(target: DataFrame, raw: DataFrame) -> DataFrame:
         .withColumn("_order", F.col("_hour"))
         .select(*CURATED_COLUMNS, "seq", "_stamp", "_order")
     )
-    return merge(target, accepted, None, max_id(target) + 1)
+    return merge(target, accepted, max_id(target) + 1)
 
 
 def load_counts(checked: DataFrame, target: DataFrame, mode: str) -> DataFrame:

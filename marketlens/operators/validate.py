@@ -89,6 +89,18 @@ def with_rejects(curated: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     return joined.withColumn("_rejects", F.concat(F.col("_row_rejects"), unique)).drop("_first_seq", "_row_rejects")
 
 
+def stage_checks(docs: DataFrame, path: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Write the curated rows with their row-level rejects to ``path`` and
+    return them as read back.
+
+    The unique rule needs the rows twice (its aggregate, then the join back);
+    reading them from the staged Parquet parses every document once, and the
+    aggregate reads only the two columns it needs.  The staged folder also
+    cuts the lineage, so a lost executor does not recompute the parsing."""
+    curate_with_checks(docs, keep).write.mode("overwrite").parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def checked_rows(docs: DataFrame, scope: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
     """Curated rows of raw documents, each with ``seq`` and its list of
     rejects; the unique rule is judged within ``scope`` columns."""

@@ -25,14 +25,15 @@ from marketlens.sources.collections import (
     read_collection,
     replace_collection,
 )
-from marketlens.sources.tables import read_table
+from marketlens.plans.staging import staged_checks
+from marketlens.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, base_dir, "raw_documents")
+    return spread(read_table(spark, base_dir, "raw_documents"))
 
 
 def raw_as_of(raw: DataFrame, as_of: dt.datetime | None) -> dt.datetime:
@@ -85,7 +86,7 @@ def parse_event_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reject_invalid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return validate.reject_invalid_rows(validate.checked_rows(_raw(spark, base_dir)))
+    return validate.reject_invalid_rows(staged_checks(spark, _raw(spark, base_dir)))
 
 
 def duplicate_condition_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def reject_error_log(spark: SparkSession, base_dir: str, as_of: dt.datetime | No
                      target: str | None = None) -> DataFrame:
     """Append one error-log row per rejected document; returns those rows."""
     raw = _raw(spark, base_dir)
-    rows = load.reject_error_log(validate.checked_rows(raw), raw_as_of(raw, as_of))
+    rows = load.reject_error_log(staged_checks(spark, raw), raw_as_of(raw, as_of))
     target = target or run_dir(spark, "error_logs")
     append_rows(rows, target, "reject_error_log")
     return read_collection(spark, target)

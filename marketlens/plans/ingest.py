@@ -13,13 +13,13 @@ from marketlens.operators.ids import assign_ids
 from marketlens.plans.reference_time import resolve
 from marketlens.session import prepare, run_dir
 from marketlens.sources.collections import append_rows, read_collection
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import read_table, spread
 from marketlens.sources.topic import write_topic
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, base_dir, name)
+    return spread(read_table(spark, base_dir, name))
 
 
 def feed_to_topic(spark: SparkSession, base_dir: str, topic=None, errors: str | None = None) -> DataFrame:

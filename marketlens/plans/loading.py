@@ -12,21 +12,21 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import load, validate
 from marketlens.plans.documents import raw_as_of
 from marketlens.session import prepare, run_dir
 from marketlens.sources.collections import append_rows, read_collection, replace_collection
-from marketlens.sources.tables import read_table
+from marketlens.plans.staging import staged_checks
+from marketlens.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
 
 
 def _inputs(spark: SparkSession, base_dir: str):
     prepare(spark)
-    return read_table(spark, base_dir, "raw_documents"), read_table(spark, base_dir, "market_events")
+    return spread(read_table(spark, base_dir, "raw_documents")), read_table(spark, base_dir, "market_events")
 
 
 def _write_table(spark, table: DataFrame, target: str | None, name: str) -> DataFrame:
@@ -41,18 +41,15 @@ def load_curated_refresh(spark: SparkSession, base_dir: str, as_of: dt.datetime
     keep the current table when no row is valid."""
     raw, current = _inputs(spark, base_dir)
     as_of = raw_as_of(raw, as_of)
-    checked = validate.checked_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        append_rows(load.reject_error_log(checked, as_of), errors or run_dir(spark, "error_logs"), "load_errors")
-        valid = validate.valid_rows(checked)
-        if valid.isEmpty():
-            log.warning("load_curated_refresh: no valid row; the current table stays")
-            return current
-        result = _write_table(spark, load.refresh(valid, as_of), target, "load_curated_refresh")
-        log.info("load report: %s", load.load_counts(checked, current, "refresh").first().asDict())
-        return result
-    finally:
-        checked.unpersist()
+    checked = staged_checks(spark, raw)
+    append_rows(load.reject_error_log(checked, as_of), errors or run_dir(spark, "error_logs"), "load_errors")
+    valid = validate.valid_rows(checked)
+    if valid.isEmpty():
+        log.warning("load_curated_refresh: no valid row; the current table stays")
+        return current
+    result = _write_table(spark, load.refresh(valid, as_of), target, "load_curated_refresh")
+    log.info("load report: %s", load.load_counts(checked, current, "refresh").first().asDict())
+    return result
 
 
 def load_curated_upsert(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None,
@@ -60,15 +57,12 @@ def load_curated_upsert(spark: SparkSession, base_dir: str, as_of: dt.datetime |
     """Merge valid rows into the curated table by ``doc_id``."""
     raw, current = _inputs(spark, base_dir)
     as_of = raw_as_of(raw, as_of)
-    checked = validate.checked_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        append_rows(load.reject_error_log(checked, as_of), errors or run_dir(spark, "error_logs"), "load_errors")
-        merged = load.upsert(current, validate.valid_rows(checked), as_of)
-        result = _write_table(spark, merged, target, "load_curated_upsert")
-        log.info("load report: %s", load.load_counts(checked, current, "upsert").first().asDict())
-        return result
-    finally:
-        checked.unpersist()
+    checked = staged_checks(spark, raw)
+    append_rows(load.reject_error_log(checked, as_of), errors or run_dir(spark, "error_logs"), "load_errors")
+    merged = load.upsert(current, validate.valid_rows(checked), as_of)
+    result = _write_table(spark, merged, target, "load_curated_upsert")
+    log.info("load report: %s", load.load_counts(checked, current, "upsert").first().asDict())
+    return result
 
 
 # Columns the replay returns.
@@ -82,7 +76,8 @@ def replay_hourly_upserts(spark: SparkSession, base_dir: str, target: str | None
     """The curated table after applying the raw collection hour by hour as
     successive upserts."""
     raw, current = _inputs(spark, base_dir)
-    table = load.replay(current, raw)
+    checked = staged_checks(spark, load.hour_batches(raw), scope=("_hour",), keep=("_hour",))
+    table = load.replay(current, checked)
     return _write_table(spark, table, target, "replay_hourly_upserts").select(*REPLAY_COLUMNS)
 
 
@@ -90,5 +85,5 @@ def load_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Source, loaded, rejected and final counts of a refresh and of an
     upsert of the raw collection into the current table."""
     raw, current = _inputs(spark, base_dir)
-    checked = validate.checked_rows(raw)
+    checked = staged_checks(spark, raw)
     return load.load_counts(checked, current, "refresh").unionByName(load.load_counts(checked, current, "upsert"))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import observations
 from marketlens.session import prepare
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import read_table, spread
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, base_dir, "raw_documents")
+    return spread(read_table(spark, base_dir, "raw_documents"))
 
 
 def latest_observation_per_event(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ import datetime as dt
 import logging
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,20 +19,21 @@ from marketlens.operators import cleaning, ingest, load, validate
 from marketlens.plans.reference_time import resolve
 from marketlens.session import prepare, run_dir
 from marketlens.sources.collections import append_rows, read_collection, replace_collection
-from marketlens.sources.tables import read_table
+from marketlens.plans.staging import staged_checks
+from marketlens.sources.tables import read_table, spread
 from marketlens.sources.topic import write_topic
 
 log = logging.getLogger(__name__)
 
 
-def reconcile(messages: DataFrame, as_of: dt.datetime) -> DataFrame:
+def reconcile(messages: DataFrame, checked: DataFrame) -> DataFrame:
     """Counts per stage from topic to curated rows: messages, undecodable,
-    landed, cleaned, valid and rejected."""
+    landed, cleaned, valid and rejected; ``checked`` holds the checked rows
+    of the documents landed from ``messages``."""
     totals = messages.agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(ingest.is_object_text(F.col("value"))).alias("landed"),
     )
-    checked = validate.checked_rows(ingest.land_documents(messages, as_of))
     outcome = checked.agg(
         F.count_if(F.size("_rejects") == 0).alias("valid"), F.count_if(F.size("_rejects") > 0).alias("rejected")
     )
@@ -55,8 +55,9 @@ def reconcile(messages: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def ingest_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
-    messages = read_table(spark, base_dir, "feed_messages").withColumnRenamed("msg_ts", "timestamp")
-    return reconcile(messages, resolve(None, messages, "timestamp"))
+    messages = spread(read_table(spark, base_dir, "feed_messages")).withColumnRenamed("msg_ts", "timestamp")
+    as_of = resolve(None, messages, "timestamp")
+    return reconcile(messages, staged_checks(spark, ingest.land_documents(messages, as_of)))
 
 
 RUN_TYPE = "postgres_load"
@@ -87,8 +88,8 @@ def hourly_refresh_run(spark: SparkSession, base_dir: str, as_of: dt.datetime |
     prepare(spark)
     work = work or run_dir(spark, "hourly_run")
     pages = read_table(spark, base_dir, "feed_pages")
-    messages = read_table(spark, base_dir, "feed_messages").withColumnRenamed("msg_ts", "timestamp")
-    raw = read_table(spark, base_dir, "raw_documents")
+    messages = spread(read_table(spark, base_dir, "feed_messages")).withColumnRenamed("msg_ts", "timestamp")
+    raw = spread(read_table(spark, base_dir, "raw_documents"))
     table = read_table(spark, base_dir, "market_events")
     as_of = resolve(as_of, messages, "timestamp")
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -112,11 +113,10 @@ def hourly_refresh_run(spark: SparkSession, base_dir: str, as_of: dt.datetime |
         cleaned = cleaning.clean_documents(collection)
         steps.append(("cleaned", replace_collection(cleaned, f"{work}/cleaned", "cleaned")["rows"]))
 
-        checked = validate.checked_rows(read_collection(spark, f"{work}/cleaned")).persist(StorageLevel.MEMORY_AND_DISK)
+        checked = staged_checks(spark, read_collection(spark, f"{work}/cleaned"), path=f"{work}/checks")
         append_rows(load.reject_error_log(checked, as_of), f"{work}/error_logs", "rejects")
         merged = load.upsert(table, validate.valid_rows(checked), as_of)
         steps.append(("loaded", replace_collection(merged, f"{work}/market_events", "loaded")["rows"]))
-        checked.unpersist()
     except Exception as exc:  # recorded in the run log, then raised
         status, error = "failed", str(exc)[:1000]
         raise
