@@ -32,6 +32,17 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(col_of(text))
 
 
+def with_doc(df: DataFrame, column: str = "payload", name: str = "_doc") -> DataFrame:
+    """Add the parsed document of ``column`` as ``name``, parsed exactly once.
+
+    The value comes out of a one-element ``explode`` (a ``Generate`` node).
+    The optimizer does not push predicates on a generator's output below it,
+    so a later filter on anything derived from the document (a condition id
+    that is not NULL, the strict cleaning test) reuses this parse instead of
+    parsing again inside the scan."""
+    return df.select("*", F.explode(F.array(parse(column))).alias(name))
+
+
 def field(doc: Column | str, key: str) -> Column:
     """The top-level value under ``key`` as VARIANT; SQL NULL when absent."""
     quoted = key.replace("\\", "\\\\").replace("'", "\\'")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.documents import Field, drop_fields, parse, with_fields
+from marketlens.functions.documents import Field, drop_fields, parse, with_doc, with_fields
 
 # Top-level keys the feed uses internally; cleaning removes them
 # (case-sensitive; absent keys are ignored).
@@ -66,7 +66,7 @@ def strict_filter(parsed: DataFrame) -> DataFrame:
 
 def with_parsed(docs: DataFrame, column: str = "payload") -> DataFrame:
     """Add ``_doc``, the payload parsed once as VARIANT."""
-    return docs.withColumn("_doc", parse(column))
+    return with_doc(docs, column)
 
 
 def clean_documents(raw: DataFrame, strict: bool = False) -> DataFrame:

@@ -13,11 +13,11 @@ from marketlens.functions.documents import (
     Field,
     first_truthy_text,
     json_or_null,
-    parse,
     text_or_empty,
     to_integer,
     to_number,
     to_timestamp,
+    with_doc,
     with_fields,
 )
 
@@ -89,7 +89,7 @@ def curate_columns() -> list:
 
 def document_fields(docs: DataFrame, keys=READ_KEYS) -> DataFrame:
     """Parse ``payload`` once and add the field columns for ``keys``."""
-    return with_fields(docs.withColumn("_doc", parse("payload")), keys)
+    return with_fields(with_doc(docs), keys)
 
 
 def curate_documents(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.documents import Field, parse, with_fields
+from marketlens.functions.documents import Field, with_doc, with_fields
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -21,7 +21,7 @@ DISTINCT_RSD = 0.01
 def observations(raw: DataFrame) -> DataFrame:
     """``doc_id, seq, event_id, title, category`` per raw document; the event
     id is the payload's ``id`` as text, NULL when missing, null or ''."""
-    fields = with_fields(raw.withColumn("_doc", parse("payload")), ("id", "title", "category"))
+    fields = with_fields(with_doc(raw), ("id", "title", "category"))
     return fields.select(
         "doc_id",
         "seq",
