@@ -1,10 +1,11 @@
 """The message topic, as Kafka or as a Parquet file log.
 
 Both forms expose the same columns: ``topic, partition, offset, timestamp,
-value`` (``value`` as text).  The file log is a folder of Parquet segments;
-a streaming read takes ``segments_per_trigger`` files per micro-batch, so
-segment size bounds the batch size the way ``maxOffsetsPerTrigger`` does
-for Kafka.
+value`` (``value`` as text).  The file log is a folder of Parquet segments.
+A streaming read may cap each micro-batch: ``max_per_trigger`` messages for
+Kafka (``maxOffsetsPerTrigger``), ``segments_per_trigger`` files for the
+file log, where segment size then bounds the batch.  Uncapped, Spark takes
+everything available in as few micro-batches as it can.
 """
 
 from __future__ import annotations
@@ -35,19 +36,19 @@ def read_topic(spark: SparkSession, source) -> DataFrame:
     return spark.read.schema(TOPIC_SCHEMA).parquet(source)
 
 
-def stream_topic(spark: SparkSession, source, max_per_trigger: int = 100, segments_per_trigger: int = 1) -> DataFrame:
-    """Unbounded read from the earliest retained message.
-
-    For Kafka, ``max_per_trigger`` caps messages per micro-batch; for the
-    file log, ``segments_per_trigger`` caps segment files."""
+def stream_topic(spark: SparkSession, source, max_per_trigger: int | None = None,
+                 segments_per_trigger: int | None = None) -> DataFrame:
+    """Unbounded read from the earliest retained message, optionally capping
+    each micro-batch (see the module notes)."""
     if is_kafka(source):
-        options = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": str(max_per_trigger), **source}
+        options = {"startingOffsets": "earliest", **source}
+        if max_per_trigger is not None:
+            options["maxOffsetsPerTrigger"] = str(max_per_trigger)
         return _kafka_columns(spark.readStream.format("kafka").options(**options).load())
-    return (
-        spark.readStream.schema(TOPIC_SCHEMA)
-        .option("maxFilesPerTrigger", segments_per_trigger)
-        .parquet(source)
-    )
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    if segments_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", segments_per_trigger)
+    return reader.parquet(source)
 
 
 def write_topic(values: DataFrame, target, records_per_segment: int = 100) -> None:

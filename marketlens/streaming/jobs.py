@@ -70,46 +70,76 @@ def stream_totals_to_table(spark: SparkSession, topic, table: str, checkpoint: s
     return _start(totals.writeStream.outputMode("update").foreachBatch(append), checkpoint, available_now)
 
 
+# Record kinds of the landing stream's batch log, with their columns.
+BATCH_LOG_COLUMNS = {
+    "batch_inserts": ("timestamp", "collection", "count", "duration_ms"),
+    "topic_metrics": ("timestamp", "topic", "partition", "offset", "messages_count", "lag", "consumer_group"),
+    "error_logs": ("timestamp", "source", "error_type", "error_message", "stack_trace", "context"),
+}
+_LOG_TYPES = {
+    "timestamp": "timestamp_ntz", "collection": "string", "count": "bigint", "duration_ms": "bigint",
+    "topic": "string", "partition": "int", "offset": "bigint", "messages_count": "int", "lag": "bigint",
+    "consumer_group": "string", "source": "string", "error_type": "string", "error_message": "string",
+    "stack_trace": "string", "context": "string",
+}
+
+
+def _log_rows(df: DataFrame, kind: str) -> DataFrame:
+    """Rows of one record kind in the batch log's common shape."""
+    present = set(df.columns)
+    return df.select(
+        F.lit(kind).alias("kind"),
+        *[(F.col(c) if c in present else F.lit(None)).cast(t).alias(c) for c, t in _LOG_TYPES.items()],
+    )
+
+
+def read_batch_log(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """One record kind of a landing stream's batch log, in its own columns."""
+    return spark.read.parquet(path).where(F.col("kind") == kind).select(*BATCH_LOG_COLUMNS[kind], "batch_id")
+
+
 def stream_land_raw(spark: SparkSession, topic, raw: str, checkpoint: str, as_of: dt.datetime,
-                    batch_inserts: str, topic_metrics: str, errors: str, consumer_group: str = "marketlens-loader",
+                    batch_log: str, consumer_group: str = "marketlens-loader",
                     available_now: bool = True, max_per_trigger: int = BATCH_SIZE) -> StreamingQuery:
     """Land the topic as raw documents in micro-batches of at most
-    ``max_per_trigger`` messages (file log: one segment per batch).
-
-    Per batch: the landed documents, one ``batch_inserts`` row, one
-    topic-metrics row per partition and one error row per undecodable
-    message, each written under the batch's ``batch_id`` so a replay
-    replaces rather than repeats them."""
+    ``max_per_trigger`` messages (Kafka) or one segment (file log, whose
+    segments hold at most that many messages).
+
+    Per batch, two writes: the landed documents, and the batch log holding
+    one ``batch_inserts`` record, one ``topic_metrics`` record per partition
+    and one ``error_logs`` record per undecodable message (partitioned by
+    ``kind``).  Both go under the batch's ``batch_id``, so a replayed batch
+    replaces rather than repeats them, and Spark commits the batch's
+    progress only after both writes succeeded."""
     prepare(spark)
-    messages = stream_topic(spark, topic, max_per_trigger=max_per_trigger)
+    messages = stream_topic(spark, topic, max_per_trigger=max_per_trigger, segments_per_trigger=1)
+    stamp = ts_lit(as_of)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
         batch = batch.persist()
         try:
-            docs = ingest.land_documents(batch, as_of)
             obs = Observation(f"land_{batch_id}")
-            write_batch(docs.observe(obs, F.count(F.lit(1)).alias("rows")), raw, batch_id)
+            docs = ingest.land_documents(batch, as_of).observe(obs, F.count(F.lit(1)).alias("rows"))
+            write_batch(docs, raw, batch_id)
             written = obs.get["rows"]
             elapsed = int((time.monotonic() - started) * 1000)
-            stamp = ts_lit(as_of)
-            write_batch(
-                batch.sparkSession.range(1).select(
-                    stamp.alias("timestamp"), F.lit("raw_events").alias("collection"),
-                    F.lit(written).cast("long").alias("count"), F.lit(elapsed).cast("long").alias("duration_ms"),
-                ),
-                batch_inserts, batch_id,
+            inserts = batch.sparkSession.range(1).select(
+                stamp.alias("timestamp"), F.lit("raw_events").alias("collection"),
+                F.lit(written).cast("long").alias("count"), F.lit(elapsed).cast("long").alias("duration_ms"),
+            )
+            progress = batch.groupBy("topic", "partition").agg(
+                F.max("offset").alias("offset"), F.count(F.lit(1)).cast("int").alias("messages_count")
+            ).select(
+                stamp.alias("timestamp"), "topic", "partition", "offset", "messages_count",
+                F.lit(consumer_group).alias("consumer_group"),
             )
-            write_batch(
-                batch.groupBy("topic", "partition").agg(
-                    F.max("offset").alias("offset"), F.count(F.lit(1)).cast("int").alias("messages_count")
-                ).select(
-                    stamp.alias("timestamp"), "topic", "partition", "offset", "messages_count",
-                    F.lit(None).cast("bigint").alias("lag"), F.lit(consumer_group).alias("consumer_group"),
-                ),
-                topic_metrics, batch_id,
+            log = (
+                _log_rows(inserts, "batch_inserts")
+                .unionByName(_log_rows(progress, "topic_metrics"))
+                .unionByName(_log_rows(ingest.decode_errors(batch, as_of), "error_logs"))
             )
-            write_batch(ingest.decode_errors(batch, as_of), errors, batch_id)
+            write_batch(log.coalesce(1), batch_log, batch_id)
         finally:
             batch.unpersist()
 
