@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.documents import Field, with_doc, with_fields
+from marketlens.functions.documents import Field, to_number, with_doc, with_fields
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -77,3 +77,32 @@ def frequent_events(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
         .select("event_id", "est_count", (F.col("est_count") * F.lit(100.0) / F.col("_n")).alias("share_pct"))
         .orderBy(F.col("est_count").desc(), "event_id")
     )
+
+
+def event_volume_history(raw: DataFrame) -> DataFrame:
+    """Per event id, how its volume moved across repeated observations:
+    first and last observation time (``ingested_at``), the volume of the
+    first and of the last observation (by ``seq``), and the lowest and
+    highest volume seen.  Volume is the document's ``volume`` converted as
+    the curated table converts it (NULL when absent or not a number)."""
+    fields = with_fields(with_doc(raw), ("id", "volume"))
+    volume = to_number(Field("volume"), 20, 2)
+    rows = fields.select(
+        "seq", "ingested_at",
+        F.when(Field("id").t != "", Field("id").t).alias("event_id"),
+        volume.alias("volume"),
+    ).where(F.col("event_id").isNotNull())
+    agg = rows.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.min("ingested_at").alias("first_seen"),
+        F.max("ingested_at").alias("last_seen"),
+        F.min(F.struct("seq", "volume")).alias("_first"),
+        F.max(F.struct("seq", "volume")).alias("_last"),
+        F.min("volume").alias("min_volume"),
+        F.max("volume").alias("max_volume"),
+    )
+    return agg.select(
+        "event_id", "observations", "first_seen", "last_seen",
+        F.col("_first.volume").alias("first_volume"), F.col("_last.volume").alias("last_volume"),
+        "min_volume", "max_volume",
+    )

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import ts_lit
+from marketlens.functions.columns import pct_rounded, ts_lit
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
@@ -185,3 +185,19 @@ def expire_before(df: DataFrame, column: str, cutoff: dt.datetime, keep_null: bo
     if keep_null:
         keep = keep | F.col(column).isNull()
     return df.where(keep)
+
+
+def run_failure_rate(runs: DataFrame) -> DataFrame:
+    """Per run type and day of start: runs, failed runs, runs still
+    running, and the failed percentage of the runs that ended, rounded to 2
+    places (NULL when none ended)."""
+    day = F.date_trunc("day", F.col("start_time")).cast("timestamp_ntz")
+    agg = runs.groupBy("run_type", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col("status") == "failed").alias("failed"),
+        F.count_if(F.col("end_time").isNull()).alias("running"),
+        F.count_if(F.col("end_time").isNotNull()).alias("_ended"),
+    )
+    return agg.select(
+        "run_type", "day", "runs", "failed", "running", pct_rounded("failed", "_ended").alias("failure_pct")
+    ).orderBy("run_type", "day")

@@ -301,3 +301,24 @@ def volume_quantiles_by_category(events: DataFrame) -> DataFrame:
         F.col("_q")[1].cast("double").alias("p90"),
         F.col("_q")[2].cast("double").alias("p99"),
     ).orderBy("category")
+
+
+def category_variants(events: DataFrame) -> DataFrame:
+    """Categories that differ only by case or surrounding spaces.
+
+    Per folded form (trimmed, lower-cased) with two or more distinct
+    spellings: the number of spellings, the spellings in code point order and
+    the rows they hold.  ``collect_set`` gathers distinct spellings, bounded
+    by the spellings of one folded form, and is merged across partial
+    aggregates."""
+    folded = F.lower(F.trim("category"))
+    agg = (
+        events.where(F.col("category").isNotNull())
+        .groupBy(folded.alias("folded"))
+        .agg(
+            F.count_distinct("category").alias("n_spellings"),
+            F.array_sort(F.collect_set("category")).alias("spellings"),
+            F.count(F.lit(1)).alias("total_events"),
+        )
+    )
+    return agg.where(F.col("n_spellings") > 1).orderBy(F.col("total_events").desc(), "folded")

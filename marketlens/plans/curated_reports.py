@@ -130,3 +130,7 @@ def events_ending_soon(spark: SparkSession, base_dir: str, as_of: dt.datetime |
 
 def search_outcomes(spark: SparkSession, base_dir: str, term: str = DEFAULT_SEARCH_TERM, n: int = 10) -> DataFrame:
     return rankings.search_outcomes(_events(spark, base_dir), term, n)
+
+
+def category_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.category_variants(_events(spark, base_dir))

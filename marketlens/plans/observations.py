@@ -24,3 +24,7 @@ def approx_distinct_events_by_category(spark: SparkSession, base_dir: str) -> Da
 
 def frequent_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return observations.frequent_events(_raw(spark, base_dir))
+
+
+def event_volume_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return observations.event_volume_history(_raw(spark, base_dir))

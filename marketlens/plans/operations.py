@@ -31,6 +31,10 @@ def fold_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return _runs(spark, base_dir)
 
 
+def run_failure_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return operations.run_failure_rate(_runs(spark, base_dir))
+
+
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return operations.run_summary(_runs(spark, base_dir))
 

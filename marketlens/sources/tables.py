@@ -38,7 +38,11 @@ def spread(df: DataFrame) -> DataFrame:
     Large inputs already arrive in many file splits and pass through
     unchanged; a small input, such as a single Parquet row group, is spread
     by one round-robin shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the input as it is
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df

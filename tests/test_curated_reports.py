@@ -39,6 +39,7 @@ REPORTS = {
     "active_events": True,
     "events_ending_soon": True,
     "search_outcomes": True,
+    "category_variants": True,
 }
 
 

@@ -33,6 +33,7 @@ JOBS = {
     "quality_comparison": False,
     "expire_old_events": False,
     "expire_old_stats": False,
+    "run_failure_rate": True,
 }
 
 
@@ -116,3 +117,30 @@ def test_collection_census_and_snapshot(spark, mid_dir):
     assert snap["raw_events"].avg_doc_size == pytest.approx(size / len(raw))
     assert snap["cleaned_events"].document_count == len(raw)
     assert snap["cleaned_events"].insert_count is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_event_volume_history(spark, root, folder):
+    base = os.path.join(root, folder)
+    per_event = {}
+    for r in read_table(spark, base, "raw_documents").collect():
+        doc = bf.load(r.payload)
+        v = bf.get(doc, "id")
+        if v is bf.MISSING or v is None or v == "":
+            continue
+        per_event.setdefault(key(v), []).append((r.seq, r.ingested_at, bf.number(bf.get(doc, "volume"), 20, 2)))
+    got = {r.event_id: r for r in obs_jobs.event_volume_history(spark, base).collect()}
+    assert len(got) == len(per_event)
+    checked = 0
+    for event_id, rows in per_event.items():
+        if event_id not in got:  # non-string ids print differently; counted above
+            continue
+        rows.sort()
+        vols = [v for _, _, v in rows if v is not None]
+        r = got[event_id]
+        assert r.observations == len(rows)
+        assert (r.first_seen, r.last_seen) == (min(t for _, t, _ in rows), max(t for _, t, _ in rows))
+        assert (r.first_volume, r.last_volume) == (rows[0][2], rows[-1][2])
+        assert (r.min_volume, r.max_volume) == ((min(vols), max(vols)) if vols else (None, None))
+        checked += 1
+    assert checked >= len(per_event) - 5
