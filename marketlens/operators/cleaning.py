@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.documents import Field, drop_fields, parse, with_doc, with_fields
+from marketlens.functions.documents import Field, drop_fields, with_doc, with_fields
 
 # Top-level keys the feed uses internally; cleaning removes them
 # (case-sensitive; absent keys are ignored).

@@ -7,7 +7,6 @@ read here, so curation can read raw or cleaned documents alike.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketlens.functions.documents import (
     Field,

@@ -14,7 +14,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import ts_lit
 from marketlens.operators import cleaning, ingest, load, validate
 from marketlens.plans.reference_time import resolve
 from marketlens.session import prepare, run_dir

@@ -126,7 +126,9 @@ def timestamp(v):
 
 def curate(doc_id, doc):
     """The 23 curated columns of one document, as a dict."""
-    g = lambda k: get(doc, k)
+    def g(key):
+        return get(doc, key)
+
     cond = g("conditionId") if not falsy(g("conditionId")) else g("condition_id")
     qid = g("questionID") if not falsy(g("questionID")) else g("question_id")
     row = {
