@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import cleaning, curate, load, validate
@@ -43,7 +43,8 @@ def raw_as_of(raw: DataFrame, as_of: dt.datetime | None) -> dt.datetime:
 def _clean_job(spark, base_dir, strict: bool, target: str | None) -> DataFrame:
     raw = _raw(spark, base_dir)
     target = target or run_dir(spark, "cleaned_events")
-    parsed = cleaning.with_parsed(raw)
+    source = Observation("clean_source")
+    parsed = cleaning.with_parsed(raw.observe(source, F.count(F.lit(1)).alias("rows")))
     if strict:
         parsed = cleaning.strict_filter(parsed)
     out = parsed.select(
@@ -55,7 +56,10 @@ def _clean_job(spark, base_dir, strict: bool, target: str | None) -> DataFrame:
     report = replace_collection(
         out, target, "clean_documents", drop=("_dropped",), dropped_keys=F.sum(F.col("_dropped"))
     )
-    log.info("cleaning (%s): written %s", "strict" if strict else "plain", report)
+    log.info(
+        "cleaning (%s): source %s, written %s, dropped keys %s",
+        "strict" if strict else "plain", source.get["rows"], report["rows"], report["dropped_keys"],
+    )
     return read_collection(spark, target)
 
 

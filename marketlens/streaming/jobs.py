@@ -6,6 +6,7 @@ folder), output folders and a checkpoint folder, and returns the running
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +21,8 @@ from marketlens.sources.topic import stream_topic
 from marketlens.streaming.decode import category_totals, decode_events
 from marketlens.streaming.sinks import write_batch
 
+log = logging.getLogger(__name__)
+
 # Messages per landing batch.
 BATCH_SIZE = 100
 
@@ -64,8 +67,10 @@ def stream_totals_to_table(spark: SparkSession, topic, table: str, checkpoint: s
     def append(batch: DataFrame, batch_id: int) -> None:
         obs = Observation(f"totals_{batch_id}")
         write_batch(batch.observe(obs, F.count(F.lit(1)).alias("rows")), table, batch_id)
+        rows = obs.get["rows"]
+        log.info("stream_totals_to_table: batch %s wrote %s rows", batch_id, rows)
         if on_batch is not None:
-            on_batch(batch_id, obs.get["rows"])
+            on_batch(batch_id, rows)
 
     return _start(totals.writeStream.outputMode("update").foreachBatch(append), checkpoint, available_now)
 

@@ -49,3 +49,28 @@ def test_report_matches_sql(spark, root, folder, name):
     base = os.path.join(root, folder)
     result = getattr(jobs, name)(spark, base)
     assert_same(result, base, sql.load(name), ordered=REPORTS[name])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_volume_quantiles_within_rank_error(spark, root, folder):
+    import math
+
+    base = os.path.join(root, folder)
+    values = {}
+    for r in spark.read.parquet(f"{base}/market_events.parquet").select("category", "volume_num").collect():
+        if r.category is not None and r.volume_num is not None:
+            values.setdefault(r.category, []).append(float(r.volume_num))
+    got = {r.category: r for r in jobs.volume_quantiles_by_category(spark, base).collect()}
+    assert set(got) == set(values)
+    for category, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        row = got[category]
+        assert row.n == n
+        assert row.p50 <= row.p90 <= row.p99
+        for q, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == value]
+            assert ranks, (category, q, value)
+            slack = max(1, 0.01 * n)
+            assert min(abs(rank - target) for rank in ranks) <= slack

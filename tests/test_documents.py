@@ -175,3 +175,23 @@ def test_strict_filter_cases(spark):
     df = spark.createDataFrame([(k, i, v) for i, (k, v) in enumerate(docs.items())], "doc_id string, seq long, payload string")
     kept = {r.doc_id for r in cleaning.clean_documents(df, strict=True).collect()}
     assert kept == {"u", "space", "null"}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_duplicate_condition_ids(spark, root, folder):
+    from marketlens.plans import documents as jobs
+
+    _, rows = raw_docs(spark, root, folder)
+    holders = {}
+    other = 0  # condition ids given as JSON numbers or objects print as Spark text
+    for r in rows:
+        cond = bf.curate(r.doc_id, bf.load(r.payload))["condition_id"]
+        if isinstance(cond, str):
+            holders.setdefault(cond, []).append((r.seq, r.doc_id))
+        elif cond is not None:
+            other += 1
+    expected = {c: (len(h), min(h)[1], len(h) - 1) for c, h in holders.items() if len(h) > 1}
+    got = {r.condition_id: (r.n_rows, r.kept_doc_id, r.n_rejected)
+           for r in jobs.duplicate_condition_ids(spark, os.path.join(root, folder)).collect()}
+    assert {c: v for c, v in got.items() if c in expected} == expected
+    assert len(set(got) - set(expected)) <= other
