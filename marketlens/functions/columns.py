@@ -85,3 +85,10 @@ def ts_lit(value: dt.datetime) -> Column:
     Built from text so that no Python or session time zone shifts it.
     """
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
+
+
+def since(column: Column | str, as_of: dt.datetime, lookback: dt.timedelta) -> Column:
+    """``column >= as_of - lookback``: a lookback window with no upper bound,
+    so rows stamped after ``as_of`` count too.  A literal bound, so it folds
+    into Parquet filter pushdown."""
+    return col_of(column) >= ts_lit(as_of - lookback)

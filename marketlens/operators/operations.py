@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import pct_rounded, ts_lit
+from marketlens.functions.columns import pct_rounded, since, ts_lit
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
@@ -70,7 +70,7 @@ def recent_run_summary(runs: DataFrame, as_of: dt.datetime, hours: int = 24) ->
     (run_type, status): count, records and mean duration in milliseconds
     over the runs that ended."""
     micros = micros_between("start_time", "end_time")
-    agg = runs.where(F.col("start_time") >= ts_lit(as_of - dt.timedelta(hours=hours))).groupBy(
+    agg = runs.where(since("start_time", as_of, dt.timedelta(hours=hours))).groupBy(
         "run_type", "status"
     ).agg(
         F.count(F.lit(1)).alias("run_count"),
@@ -164,7 +164,7 @@ def recent_raw_count(stats: DataFrame, as_of: dt.datetime, hours: int = 1) -> Da
     """The largest raw document count recorded since ``as_of - hours``, 0
     when none was recorded."""
     return stats.where(
-        (F.col("collection_name") == RAW_COLLECTION) & (F.col("timestamp") >= ts_lit(as_of - dt.timedelta(hours=hours)))
+        (F.col("collection_name") == RAW_COLLECTION) & since("timestamp", as_of, dt.timedelta(hours=hours))
     ).agg(F.coalesce(F.max("document_count"), F.lit(0).cast("bigint")).alias("raw_count"))
 
 
@@ -173,7 +173,7 @@ def quality_comparison(quality: DataFrame, stats: DataFrame, as_of: dt.datetime,
     collection's largest recent document count (NULL when none)."""
     cleaned = quality.select(F.lit("cleaned").alias("data_source"), "*")
     raw = stats.where(
-        (F.col("collection_name") == RAW_COLLECTION) & (F.col("timestamp") >= ts_lit(as_of - dt.timedelta(hours=hours)))
+        (F.col("collection_name") == RAW_COLLECTION) & since("timestamp", as_of, dt.timedelta(hours=hours))
     ).agg(F.max("document_count").alias("total_records")).select(F.lit("raw").alias("data_source"), "total_records")
     return cleaned.unionByName(raw, allowMissingColumns=True)
 

@@ -20,6 +20,11 @@ _TOP_VOLUME_COLUMNS = (
 )
 
 
+def preview(df: DataFrame, n: int = 10) -> DataFrame:
+    """The first n rows of a table or view, as a quick look at its content."""
+    return df.limit(n)
+
+
 def top_volume(events: DataFrame, n: int = 100) -> DataFrame:
     """The n rows with the largest ``volume_num``, NULL volumes ranked first."""
     return (

@@ -30,6 +30,14 @@ from marketlens.functions.columns import (
 )
 
 
+def with_share(result: DataFrame, column: str, name: str = "share_pct") -> DataFrame:
+    """Add each row's unrounded percentage of ``column`` over the rows of a
+    small, already aggregated result (a pie chart's slices).  The window
+    has no partition key, so it must only run on such bounded results."""
+    whole = Window.partitionBy()
+    return result.withColumn(name, F.col(column) * F.lit(100.0) / F.sum(column).over(whole))
+
+
 def event_count(events: DataFrame) -> DataFrame:
     """One row: the number of rows, with no filter or deduplication."""
     return events.agg(F.count(F.lit(1)).alias("row_count"))
@@ -52,13 +60,9 @@ def category_share(events: DataFrame, n: int = 8) -> DataFrame:
     The share is taken over the returned rows only, as a pie of the top n
     shows it.  The window runs over at most n rows.
     """
-    top = top_categories(events, n)
-    whole = Window.partitionBy()
-    return top.select(
-        "category",
-        "event_count",
-        (F.col("event_count") * F.lit(100.0) / F.sum("event_count").over(whole)).alias("share_pct"),
-    ).orderBy(F.col("event_count").desc(), F.col("category").asc())
+    return with_share(top_categories(events, n), "event_count").orderBy(
+        F.col("event_count").desc(), F.col("category").asc()
+    )
 
 
 def category_stats(events: DataFrame) -> DataFrame:
@@ -223,18 +227,13 @@ def event_status_counts(events: DataFrame, as_of: dt.datetime) -> DataFrame:
 def status_share(events: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Each status's unrounded percentage of all rows.  The window runs over
     the at most three status rows."""
-    counts = event_status_counts(events, as_of)
-    return counts.select(
-        "status",
-        "event_count",
-        (F.col("event_count") * F.lit(100.0) / F.sum("event_count").over(Window.partitionBy())).alias("share_pct"),
-    ).orderBy("status")
+    return with_share(event_status_counts(events, as_of), "event_count").orderBy("status")
 
 
-def _inserts_per(events: DataFrame, unit: str, since: dt.datetime, name: str) -> DataFrame:
+def _inserts_per(events: DataFrame, unit: str, start: dt.datetime, name: str) -> DataFrame:
     bucket = F.date_trunc(unit, F.col("inserted_at")).cast("timestamp_ntz")
     return (
-        events.where(F.col("inserted_at") >= ts_lit(since))
+        events.where(F.col("inserted_at") >= ts_lit(start))
         .groupBy(bucket.alias(name))
         .agg(F.count(F.lit(1)).alias("inserted_count"))
         .orderBy(name)

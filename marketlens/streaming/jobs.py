@@ -33,14 +33,18 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def stream_decode_events(spark: SparkSession, topic, sink: str, checkpoint: str,
+def stream_decode_events(spark: SparkSession, topic, sink: str | None, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Stateless decode of every message into the seven fields, appended to
-    a Parquet folder by Spark's exactly-once file sink."""
+    a Parquet folder by Spark's exactly-once file sink, or printed in full
+    to the console when ``sink`` is None."""
     prepare(spark)
     decoded = decode_events(stream_topic(spark, topic))
-    return _start(decoded.writeStream.format("parquet").option("path", sink).outputMode("append"),
-                  checkpoint, available_now)
+    if sink is None:
+        writer = decoded.writeStream.format("console").option("truncate", "false").option("numRows", 1000)
+    else:
+        writer = decoded.writeStream.format("parquet").option("path", sink)
+    return _start(writer.outputMode("append"), checkpoint, available_now)
 
 
 def stream_category_totals(spark: SparkSession, topic, sink: str, checkpoint: str,
