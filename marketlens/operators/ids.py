@@ -2,28 +2,27 @@
 
 A global ``row_number()`` over one ordering moves every row into a single
 task.  Instead the rows are range-partitioned on the ordering columns and
-sorted within each partition; each row's position inside its partition
-comes from ``monotonically_increasing_id``, and each partition's starting
-offset from one small count per partition (as many rows as partitions).
-Range partitioning of the same input is deterministic, so a lost partition
-recomputes with the same ids; the ranged rows are also persisted so the
-count and the final pass read the same partitions.
+sorted within each partition; a row's position inside its partition comes
+from ``monotonically_increasing_id``, and each partition's starting offset
+from the row counts of the partitions before it.
+
+Counts and numbering are one plan over one range shuffle: both branches
+read the same exchange (Spark reuses identical exchanges within a query),
+so they see the same partition contents.  The counts are one row per
+partition; their running sum is a window over those few rows, broadcast
+back to the numbered rows.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def assign_ids(df: DataFrame, order_cols: list[str], start: int = 1, name: str = "id",
                partitions: int | None = None) -> DataFrame:
     """Add ``name``: ``start``, ``start + 1``, ... in the order of
-    ``order_cols`` (which must be unique).  Returns the persisted, numbered
-    frame; call ``unpersist`` on it when done."""
+    ``order_cols`` (which must be unique)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pid = F.spark_partition_id()
@@ -32,10 +31,12 @@ def assign_ids(df: DataFrame, order_cols: list[str], start: int = 1, name: str =
         .sortWithinPartitions(*order_cols)
         .withColumn("_pid", pid)
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    counts = dict(ranged.groupBy("_pid").count().collect())
-    sizes = [counts.get(i, 0) for i in range(n)]
-    offsets = [0, *accumulate(sizes)][:n]
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_pid") + 1)
-    return ranged.withColumn(name, offset + F.col("_pos") + F.lit(start).cast("long")).drop("_pid", "_pos")
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (
+        ranged.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, F.col("_offset") + F.col("_pos") + F.lit(start).cast("long"))
+        .drop("_pid", "_pos", "_offset")
+    )

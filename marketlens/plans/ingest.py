@@ -85,5 +85,4 @@ def fan_out_events(spark: SparkSession, base_dir: str, mode: str = FAN_OUT_MODE,
             "seq", stamp.alias("ingested_at"), F.col("value").alias("payload"),
         )
         append_rows(docs, collection or run_dir(spark, "raw_documents"), "fan_out_collection")
-        numbered.unpersist()
     return ingest.fan_out(elements, mode)
