@@ -72,16 +72,20 @@ def landing_seq(partition: Column, offset: Column) -> Column:
     return offset * F.lit(PARTITION_SLOTS) + partition.cast("long")
 
 
-def is_object_text(value: Column) -> Column:
-    """True when the text parses as a JSON object (never NULL)."""
-    return F.coalesce(value.rlike(r"^\s*\{") & F.try_parse_json(value).isNotNull(), F.lit(False))
+# SQL for "the text column {col} parses as a JSON object" (never NULL).
+OBJECT_TEXT_SQL = "coalesce(`{col}` RLIKE '^\\\\s*\\\\{{' AND try_parse_json(`{col}`) IS NOT NULL, false)"
+
+
+def is_object_text(column: str = "value") -> Column:
+    """True when the text column parses as a JSON object (never NULL)."""
+    return F.expr(OBJECT_TEXT_SQL.format(col=column))
 
 
 def land_documents(messages: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
     """Raw documents from topic messages: one per message holding a JSON
     object, payload unchanged byte for byte."""
     stamp = as_of if isinstance(as_of, Column) else ts_lit(as_of)
-    return messages.where(is_object_text(F.col("value"))).select(
+    return messages.where(is_object_text("value")).select(
         document_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("doc_id"),
         landing_seq(F.col("partition"), F.col("offset")).alias("seq"),
         "topic",
@@ -96,7 +100,7 @@ def decode_errors(messages: DataFrame, as_of: dt.datetime | Column) -> DataFrame
     """Error-log rows (source ``consumer``) for messages that do not hold a
     JSON object."""
     stamp = as_of if isinstance(as_of, Column) else ts_lit(as_of)
-    return messages.where(~is_object_text(F.col("value"))).select(
+    return messages.where(~is_object_text("value")).select(
         stamp.alias("timestamp"),
         F.lit("consumer").alias("source"),
         F.lit(DECODE_ERROR).alias("error_type"),

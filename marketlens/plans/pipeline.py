@@ -31,7 +31,7 @@ def reconcile(messages: DataFrame, checked: DataFrame) -> DataFrame:
     of the documents landed from ``messages``."""
     totals = messages.agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_if(ingest.is_object_text(F.col("value"))).alias("landed"),
+        F.count_if(ingest.is_object_text("value")).alias("landed"),
     )
     outcome = checked.agg(
         F.count_if(F.size("_rejects") == 0).alias("valid"), F.count_if(F.size("_rejects") > 0).alias("rejected")

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ log = logging.getLogger(__name__)
 
 # Messages per landing batch.
 BATCH_SIZE = 100
+# Batches capped at this many messages are processed as one partition: one
+# task, one file per batch and no shuffle for the per-partition records.
+SINGLE_TASK_BATCH = 10_000
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -85,21 +89,29 @@ BATCH_LOG_COLUMNS = {
     "topic_metrics": ("timestamp", "topic", "partition", "offset", "messages_count", "lag", "consumer_group"),
     "error_logs": ("timestamp", "source", "error_type", "error_message", "stack_trace", "context"),
 }
-_LOG_TYPES = {
-    "timestamp": "timestamp_ntz", "collection": "string", "count": "bigint", "duration_ms": "bigint",
-    "topic": "string", "partition": "int", "offset": "bigint", "messages_count": "int", "lag": "bigint",
-    "consumer_group": "string", "source": "string", "error_type": "string", "error_message": "string",
-    "stack_trace": "string", "context": "string",
-}
-
 
-def _log_rows(df: DataFrame, kind: str) -> DataFrame:
-    """Rows of one record kind in the batch log's common shape."""
-    present = set(df.columns)
-    return df.select(
-        F.lit(kind).alias("kind"),
-        *[(F.col(c) if c in present else F.lit(None)).cast(t).alias(c) for c, t in _LOG_TYPES.items()],
-    )
+# One micro-batch's log records, over the batch registered as view {view}:
+# one batch-insert record, one progress record per topic partition and one
+# decode-error record per message that does not hold a JSON object.
+BATCH_LOG_SQL = """
+SELECT 'batch_inserts' AS kind, CAST(:stamp AS TIMESTAMP_NTZ) AS timestamp, 'raw_events' AS collection,
+       CAST(:written AS BIGINT) AS count, CAST(:elapsed AS BIGINT) AS duration_ms,
+       CAST(NULL AS STRING) AS topic, CAST(NULL AS INT) AS partition, CAST(NULL AS BIGINT) AS offset,
+       CAST(NULL AS INT) AS messages_count, CAST(NULL AS BIGINT) AS lag, CAST(NULL AS STRING) AS consumer_group,
+       CAST(NULL AS STRING) AS source, CAST(NULL AS STRING) AS error_type, CAST(NULL AS STRING) AS error_message,
+       CAST(NULL AS STRING) AS stack_trace, CAST(NULL AS STRING) AS context
+UNION ALL
+SELECT 'topic_metrics', CAST(:stamp AS TIMESTAMP_NTZ), NULL, NULL, NULL, topic, partition, max(offset), CAST(count(*) AS INT),
+       NULL, :consumer_group, NULL, NULL, NULL, NULL, NULL
+FROM {view}
+GROUP BY topic, partition
+UNION ALL
+SELECT 'error_logs', CAST(:stamp AS TIMESTAMP_NTZ), NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       'consumer', 'json_decode_error', 'message value is not a JSON object', NULL,
+       to_json(named_struct('topic', topic, 'partition', partition, 'offset', offset))
+FROM {view}
+WHERE NOT {is_object}
+"""
 
 
 def read_batch_log(spark: SparkSession, path: str, kind: str) -> DataFrame:
@@ -122,10 +134,15 @@ def stream_land_raw(spark: SparkSession, topic, raw: str, checkpoint: str, as_of
     progress only after both writes succeeded."""
     prepare(spark)
     messages = stream_topic(spark, topic, max_per_trigger=max_per_trigger, segments_per_trigger=1)
-    stamp = ts_lit(as_of)
+
+    single_task = max_per_trigger <= SINGLE_TASK_BATCH
+    view = f"landing_batch_{uuid.uuid4().hex[:12]}"
+    log_sql = BATCH_LOG_SQL.format(view=view, is_object=ingest.OBJECT_TEXT_SQL.format(col="value"))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
+        if single_task:
+            batch = batch.coalesce(1)
         batch = batch.persist()
         try:
             obs = Observation(f"land_{batch_id}")
@@ -133,23 +150,13 @@ def stream_land_raw(spark: SparkSession, topic, raw: str, checkpoint: str, as_of
             write_batch(docs, raw, batch_id)
             written = obs.get["rows"]
             elapsed = int((time.monotonic() - started) * 1000)
-            inserts = batch.sparkSession.range(1).select(
-                stamp.alias("timestamp"), F.lit("raw_events").alias("collection"),
-                F.lit(written).cast("long").alias("count"), F.lit(elapsed).cast("long").alias("duration_ms"),
-            )
-            progress = batch.groupBy("topic", "partition").agg(
-                F.max("offset").alias("offset"), F.count(F.lit(1)).cast("int").alias("messages_count")
-            ).select(
-                stamp.alias("timestamp"), "topic", "partition", "offset", "messages_count",
-                F.lit(consumer_group).alias("consumer_group"),
-            )
-            log = (
-                _log_rows(inserts, "batch_inserts")
-                .unionByName(_log_rows(progress, "topic_metrics"))
-                .unionByName(_log_rows(ingest.decode_errors(batch, as_of), "error_logs"))
-            )
-            write_batch(log.coalesce(1), batch_log, batch_id)
+            batch.createOrReplaceTempView(view)
+            log = batch.sparkSession.sql(log_sql, args={
+                "stamp": as_of.isoformat(sep=" "), "written": written, "elapsed": elapsed, "consumer_group": consumer_group,
+            })
+            write_batch(log if single_task else log.coalesce(1), batch_log, batch_id)
         finally:
+            batch.sparkSession.catalog.dropTempView(view)
             batch.unpersist()
 
     return _start(messages.writeStream.foreachBatch(land), checkpoint, available_now)
@@ -161,7 +168,7 @@ def stream_clean_documents(spark: SparkSession, topic, sink: str, checkpoint: st
     becomes one cleaned document, appended by the exactly-once file sink."""
     prepare(spark)
     messages = stream_topic(spark, topic)
-    cleaned = messages.where(ingest.is_object_text(F.col("value"))).select(
+    cleaned = messages.where(ingest.is_object_text("value")).select(
         "topic", "partition", "offset",
         ingest.document_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("doc_id"),
         drop_keys(F.try_parse_json("value")).alias("payload"),

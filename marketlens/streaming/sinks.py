@@ -3,20 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a micro-batch's rows under partition ``batch_id=<id>``, replacing
-    what an earlier attempt of the same batch wrote there."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    """Write a micro-batch's rows to the partition folder ``batch_id=<id>`` of
+    ``path``, replacing what an earlier attempt of the same batch wrote
+    there; readers of ``path`` see ``batch_id`` as a partition column."""
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
 
 
 def drain(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
