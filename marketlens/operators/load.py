@@ -41,9 +41,7 @@ def refresh(valid: DataFrame, as_of: dt.datetime) -> DataFrame:
     ``seq``, both audit columns ``as_of``."""
     numbered = assign_ids(valid, ["seq"], 1)
     stamp = ts_lit(as_of)
-    return numbered.select(
-        "id", *CURATED_COLUMNS[0:], stamp.alias("inserted_at"), stamp.alias("updated_at")
-    ).select(*TABLE_COLUMNS)
+    return numbered.select("id", *CURATED_COLUMNS, stamp.alias("inserted_at"), stamp.alias("updated_at"))
 
 
 def conflicting_docs(incoming: DataFrame, target: DataFrame) -> DataFrame:
@@ -62,23 +60,27 @@ def conflicting_docs(incoming: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
+def _merged(column: str, matched) -> F.Column:
+    """A target column after the merge: mutable columns and ``updated_at``
+    take the incoming value on a match, all others keep the target's."""
+    if column in MUTABLE_COLUMNS:
+        return F.when(matched, F.col(f"_u_{column}")).otherwise(F.col(column)).alias(column)
+    if column == "updated_at":
+        return F.when(matched, F.col("_u_stamp")).otherwise(F.col(column)).alias(column)
+    return F.col(column)
+
+
 def merge(target: DataFrame, incoming: DataFrame, first_id: int) -> DataFrame:
-    """Merge accepted incoming rows (curated columns, ``seq`` and a
-    ``_stamp`` column) into the target."""
+    """Merge accepted incoming rows (curated columns, ``seq``, a ``_stamp``
+    and optionally an ``_order`` column ranking batches) into the target;
+    new rows are numbered from ``first_id`` by (``_order``, ``seq``)."""
     updates = incoming.select(
         "doc_id", F.lit(True).alias("_matched"), F.col("_stamp").alias("_u_stamp"),
         *[F.col(c).alias(f"_u_{c}") for c in MUTABLE_COLUMNS],
     )
     merged = target.join(updates, "doc_id", "left")
     matched = F.coalesce(F.col("_matched"), F.lit(False))
-    kept = merged.select(
-        *[
-            F.when(matched, F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c) if c in MUTABLE_COLUMNS
-            else F.when(matched, F.col("_u_stamp")).otherwise(F.col(c)).alias(c) if c == "updated_at"
-            else F.col(c)
-            for c in TABLE_COLUMNS
-        ]
-    )
+    kept = merged.select(*[_merged(c, matched) for c in TABLE_COLUMNS])
     new = incoming.join(target.select("doc_id"), "doc_id", "left_anti")
     numbered = assign_ids(new, ["_order", "seq"] if "_order" in new.columns else ["seq"], first_id)
     inserted = numbered.select(
@@ -99,8 +101,9 @@ def hour_batches(raw: DataFrame) -> DataFrame:
 
 
 def replay(target: DataFrame, checked: DataFrame) -> DataFrame:
-    """The table after applying ``raw`` hour by hour (by ``ingested_at``) as
-    successive upserts, each stamped with its hour + 1 hour.
+    """The table after applying the raw documents hour by hour (by
+    ``ingested_at``) as successive upserts, each stamped with its hour + 1
+    hour.
 
     Document ids are unique in the raw collection, so each document belongs
     to one batch.  The only state carried between batches is condition-id
