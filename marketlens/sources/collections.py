@@ -70,3 +70,25 @@ def append_checked(incoming: DataFrame, existing: DataFrame, path: str, key: str
 
 def read_collection(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A collection exported as JSON lines, one document per line, as
+    ``doc_id, seq, payload``.
+
+    ``doc_id`` is the document's ``_id`` (a string, or the ``$oid`` of an
+    exported object id), else a hash of the line; ``seq`` follows the order
+    of files and lines.  Lines that are not JSON objects are dropped, and
+    the ``_id`` key is removed from the payload."""
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    doc = F.try_parse_json("value")
+    key = F.coalesce(
+        F.try_variant_get(doc, "$._id['$oid']", "string"),
+        F.try_variant_get(doc, "$._id", "string"),
+        F.substring(F.sha2("value", 256), 1, 24),
+    )
+    payload = F.to_json(F.map_filter(doc.try_cast("map<string,variant>"), lambda k, _: k != "_id"))
+    return (
+        lines.select(key.alias("doc_id"), F.monotonically_increasing_id().alias("seq"), payload.alias("payload"))
+        .where(F.col("payload").isNotNull())
+    )

@@ -65,3 +65,25 @@ def test_fan_out_modes(spark, mid_dir):
         out = jobs.fan_out_events(spark, mid_dir, mode=mode)
         assert out.count() == n * factor
         assert {r.destination for r in out.select("destination").distinct().collect()} == set(ingest.DESTINATIONS[mode])
+
+
+def test_read_json_lines(spark):
+    import tempfile
+
+    from marketlens.sources.collections import read_json_lines
+
+    folder = tempfile.mkdtemp(prefix="jsonl-")
+    # Made-up exported documents: an object id, a plain id, no id, and junk.
+    lines = [
+        '{"_id": {"$oid": "65a1b2c3d4e5f60718293a4b"}, "title": "a"}',
+        '{"_id": "d2", "title": "b"}',
+        '{"title": "c"}',
+        "not json",
+        "",
+    ]
+    with open(f"{folder}/part.jsonl", "w") as fh:
+        fh.write("\n".join(lines))
+    rows = read_json_lines(spark, folder).orderBy("seq").collect()
+    assert [r.doc_id for r in rows[:2]] == ["65a1b2c3d4e5f60718293a4b", "d2"]
+    assert len(rows) == 3 and len(rows[2].doc_id) == 24
+    assert [json.loads(r.payload) for r in rows] == [{"title": "a"}, {"title": "b"}, {"title": "c"}]
