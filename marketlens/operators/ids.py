@@ -8,9 +8,10 @@ from the row counts of the partitions before it.
 
 Counts and numbering are one plan over one range shuffle: both branches
 read the same exchange (Spark reuses identical exchanges within a query),
-so they see the same partition contents.  The counts are one row per
-partition; their running sum is a window over those few rows, broadcast
-back to the numbered rows.
+so they see the same partition contents.  (A session that disables
+exchange reuse gets a reliable checkpoint of the ranged rows instead.)  The
+counts are one row per partition; their running sum is a window over those
+few rows, broadcast back to the numbered rows.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import shared_dir
+
 
 def assign_ids(df: DataFrame, order_cols: list[str], start: int = 1, name: str = "id",
                partitions: int | None = None) -> DataFrame:
@@ -32,6 +35,9 @@ def assign_ids(df: DataFrame, order_cols: list[str], start: int = 1, name: str =
         .withColumn("_pid", pid)
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
     )
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        shared_dir(spark)
+        ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

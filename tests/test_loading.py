@@ -117,3 +117,13 @@ def test_load_report_laws(spark, mid_dir):
     assert rows["refresh"].final_count == (rows["refresh"].loaded_count or table)
     upserted = loading.load_curated_upsert(spark, mid_dir).count()
     assert rows["upsert"].final_count == upserted
+
+
+def test_dense_ids_many_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from marketlens.operators.ids import assign_ids
+
+    df = spark.range(0, 50000, 1, 13).select((F.col("id") * 7919 % 100003).alias("seq")).distinct()
+    pairs = sorted((r.seq, r.id) for r in assign_ids(df, ["seq"], 7).collect())
+    assert [i for _, i in pairs] == list(range(7, len(pairs) + 7))
