@@ -27,6 +27,9 @@ from marketlens.operators.ids import assign_ids
 from marketlens.operators.validate import valid_rows
 
 TABLE_COLUMNS = ("id", *CURATED_COLUMNS, "inserted_at", "updated_at")
+# Run type of curated-table loads in the run log, also the source of their
+# error-log rows.
+LOAD_RUN_TYPE = "postgres_load"
 # Columns an upsert changes on an existing row (besides updated_at).
 MUTABLE_COLUMNS = ("title", "description", "volume", "volume_num", "outcome_prices")
 
@@ -188,7 +191,7 @@ def reject_error_log(checked: DataFrame, as_of: dt.datetime) -> DataFrame:
     return checked.where(F.size("_rejects") > 0).select(
         "doc_id",
         ts_lit(as_of).alias("timestamp"),
-        F.lit("postgres_load").alias("source"),
+        F.lit(LOAD_RUN_TYPE).alias("source"),
         F.lit("validation_error").alias("error_type"),
         F.concat(F.lit("rejected: "), F.array_join(failures, ", ")).alias("error_message"),
         F.lit(None).cast("string").alias("stack_trace"),

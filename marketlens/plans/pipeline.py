@@ -59,7 +59,7 @@ def ingest_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return reconcile(messages, staged_checks(spark, ingest.land_documents(messages, as_of)))
 
 
-RUN_TYPE = "postgres_load"
+RUN_TYPE = load.LOAD_RUN_TYPE
 
 
 def run_records(run_id: str, run_type: str, started: dt.datetime, ended: dt.datetime, status: str,
