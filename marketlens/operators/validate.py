@@ -11,7 +11,7 @@ Rules, one reject row per (doc_id, column, rule):
 
 Row rules are narrow expressions.  The unique rule aggregates the smallest
 ``seq`` per condition id (partial aggregation absorbs a hot id) and joins it
-back; adaptive execution splits a skewed join partition.
+back with a salted join, so a hot condition id is split across tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.documents import Field, is_truthy
 from marketlens.operators.curate import NUMBER_KEYS, curate_columns, document_fields
+from marketlens.operators.skew import salted_join
 
 # Column -> the most characters it may hold.
 MAX_LENGTHS = {
@@ -81,7 +82,7 @@ def with_rejects(curated: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Add ``_rejects``: the row rules plus the unique rule, judged within
     ``scope``."""
     holders = first_holders(curated, scope).where(F.col("n_rows") > 1).select(*scope, "condition_id", "_first_seq")
-    joined = curated.join(holders, [*scope, "condition_id"], "left")
+    joined = salted_join(curated, holders, [*scope, "condition_id"], "left", spread_by="doc_id")
     unique = F.when(
         F.col("_first_seq").isNotNull() & (F.col("seq") > F.col("_first_seq")),
         F.array(F.struct(F.lit("condition_id").alias("column"), F.lit("unique").alias("rule"))),

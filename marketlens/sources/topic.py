@@ -73,7 +73,7 @@ def write_topic_log(messages: DataFrame, path: str, records_per_segment: int = 1
     ``records_per_segment`` messages each, in offset order per partition."""
     (
         messages.select("topic", "partition", "offset", "timestamp", "value")
-        .repartition("topic", "partition")
+        .repartitionByRange("topic", "partition", "offset")
         .sortWithinPartitions("topic", "partition", "offset")
         .write.mode("append")
         .option("maxRecordsPerFile", records_per_segment)

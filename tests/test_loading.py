@@ -127,3 +127,22 @@ def test_dense_ids_many_partitions(spark):
     df = spark.range(0, 50000, 1, 13).select((F.col("id") * 7919 % 100003).alias("seq")).distinct()
     pairs = sorted((r.seq, r.id) for r in assign_ids(df, ["seq"], 7).collect())
     assert [i for _, i in pairs] == list(range(7, len(pairs) + 7))
+
+
+def test_salted_join_equals_plain_join(spark):
+    from pyspark.sql import functions as F
+
+    from marketlens.operators.skew import salted_join
+
+    # One hot key holds a third of the rows; some keys are NULL.
+    large = spark.range(0, 3000).select(
+        F.col("id").cast("string").alias("row_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None))
+        .otherwise((F.col("id") % 50).cast("string")).alias("k"),
+    )
+    small = spark.range(0, 40).select((F.col("id")).cast("string").alias("k"), F.col("id").alias("v")).union(
+        spark.createDataFrame([("hot", 999)], "k string, v long"))
+    for how in ("inner", "left"):
+        plain = sorted(map(tuple, large.join(small, ["k"], how).select("row_id", "k", "v").collect()), key=str)
+        salted = sorted(map(tuple, salted_join(large, small, ["k"], how, "row_id").select("row_id", "k", "v").collect()), key=str)
+        assert salted == plain
