@@ -12,7 +12,7 @@
 All matching is an equi-join on ``doc_id`` or ``condition_id``; adaptive
 execution chooses broadcast or sort-merge at run time.  Joins on
 ``condition_id``, where one event's repeated observations can hold a large
-share of the rows, are salted (``operators.skew``).
+share of the rows, split hot keys across tasks (``operators.skew``).
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import ts_lit
 from marketlens.operators.curate import CURATED_COLUMNS
 from marketlens.operators.ids import assign_ids
-from marketlens.operators.skew import salted_join
+from marketlens.operators.skew import skew_join
 from marketlens.operators.validate import valid_rows
 
 TABLE_COLUMNS = ("id", *CURATED_COLUMNS, "inserted_at", "updated_at")
@@ -57,7 +57,7 @@ def conflicting_docs(incoming: DataFrame, target: DataFrame) -> DataFrame:
     )
     rows = incoming.where(F.col("condition_id").isNotNull()).select("doc_id", "condition_id")
     return (
-        salted_join(rows, holders, ["condition_id"], "inner", spread_by="doc_id")
+        skew_join(rows, holders, ["condition_id"], "inner", spread_by="doc_id")
         .where(F.col("_holder") != F.col("doc_id"))
         .select("doc_id")
         .distinct()
@@ -125,8 +125,8 @@ def replay(target: DataFrame, checked: DataFrame) -> DataFrame:
     holders = target.where(F.col("condition_id").isNotNull()).groupBy("condition_id").agg(
         F.min("doc_id").alias("_h_min"), F.max("doc_id").alias("_h_max")
     )
-    cand = salted_join(candidates.join(in_target, "doc_id", "left"), holders, ["condition_id"], "left",
-                       spread_by="doc_id")
+    cand = skew_join(candidates.join(in_target, "doc_id", "left"), holders, ["condition_id"], "left",
+                     spread_by="doc_id")
     target_conflict = F.col("_h_min").isNotNull() & ~(
         (F.col("_h_min") == F.col("doc_id")) & (F.col("_h_max") == F.col("doc_id"))
     )
@@ -139,7 +139,7 @@ def replay(target: DataFrame, checked: DataFrame) -> DataFrame:
         .agg(F.min("_hour").alias("_owner_hour"))
     )
     accepted = (
-        salted_join(cand, first_new_hour, ["condition_id"], "left", spread_by="doc_id")
+        skew_join(cand, first_new_hour, ["condition_id"], "left", spread_by="doc_id")
         .where(
             ~F.col("_target_conflict")
             & (F.col("_owner_hour").isNull() | (F.col("_hour") <= F.col("_owner_hour")))

@@ -11,7 +11,8 @@ Rules, one reject row per (doc_id, column, rule):
 
 Row rules are narrow expressions.  The unique rule aggregates the smallest
 ``seq`` per condition id (partial aggregation absorbs a hot id) and joins it
-back with a salted join, so a hot condition id is split across tasks.
+back with a skew join that splits hot condition ids across tasks (the
+aggregate's row counts tell which ids are hot).
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.documents import Field, is_truthy
 from marketlens.operators.curate import NUMBER_KEYS, curate_columns, document_fields
-from marketlens.operators.skew import salted_join
+from marketlens.operators.skew import skew_join
 
 # Column -> the most characters it may hold.
 MAX_LENGTHS = {
@@ -81,8 +82,11 @@ def first_holders(curated: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
 def with_rejects(curated: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Add ``_rejects``: the row rules plus the unique rule, judged within
     ``scope``."""
-    holders = first_holders(curated, scope).where(F.col("n_rows") > 1).select(*scope, "condition_id", "_first_seq")
-    joined = salted_join(curated, holders, [*scope, "condition_id"], "left", spread_by="doc_id")
+    keys = [*scope, "condition_id"]
+    counts = first_holders(curated, scope)
+    holders = counts.where(F.col("n_rows") > 1).select(*keys, "_first_seq")
+    joined = skew_join(curated, holders, keys, "left", spread_by="doc_id",
+                       key_counts=counts.select(*keys, "n_rows"), count_col="n_rows")
     unique = F.when(
         F.col("_first_seq").isNotNull() & (F.col("seq") > F.col("_first_seq")),
         F.array(F.struct(F.lit("condition_id").alias("column"), F.lit("unique").alias("rule"))),

@@ -129,10 +129,10 @@ def test_dense_ids_many_partitions(spark):
     assert [i for _, i in pairs] == list(range(7, len(pairs) + 7))
 
 
-def test_salted_join_equals_plain_join(spark):
+def test_skew_join_equals_plain_join_and_splits_the_hot_key(spark):
     from pyspark.sql import functions as F
 
-    from marketlens.operators.skew import salted_join
+    from marketlens.operators.skew import hot_keys, skew_join
 
     # One hot key holds a third of the rows; some keys are NULL.
     large = spark.range(0, 3000).select(
@@ -140,9 +140,13 @@ def test_salted_join_equals_plain_join(spark):
         F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None))
         .otherwise((F.col("id") % 50).cast("string")).alias("k"),
     )
-    small = spark.range(0, 40).select((F.col("id")).cast("string").alias("k"), F.col("id").alias("v")).union(
+    small = spark.range(0, 40).select(F.col("id").cast("string").alias("k"), F.col("id").alias("v")).union(
         spark.createDataFrame([("hot", 999)], "k string, v long"))
     for how in ("inner", "left"):
         plain = sorted(map(tuple, large.join(small, ["k"], how).select("row_id", "k", "v").collect()), key=str)
-        salted = sorted(map(tuple, salted_join(large, small, ["k"], how, "row_id").select("row_id", "k", "v").collect()), key=str)
-        assert salted == plain
+        skewed = sorted(map(tuple, skew_join(large, small, ["k"], how, "row_id").select("row_id", "k", "v").collect()),
+                        key=str)
+        assert skewed == plain
+    counts = large.where("k IS NOT NULL").groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    hot = {r.k: r._splits for r in hot_keys(counts, ["k"], "n", 8).collect()}
+    assert set(hot) == {"hot"} and hot["hot"] > 8
