@@ -10,9 +10,11 @@
   computed in one set-based plan instead of one job per hour.
 
 All matching is an equi-join on ``doc_id`` or ``condition_id``; adaptive
-execution chooses broadcast or sort-merge at run time.  Joins on
-``condition_id``, where one event's repeated observations can hold a large
-share of the rows, split hot keys across tasks (``operators.skew``).
+execution chooses broadcast or sort-merge at run time.  The joins here need
+no skew handling: ``doc_id`` is unique, and validation has already removed
+every row but the first of each condition id (per batch for the replay), so
+a condition id has at most one incoming row per batch however hot its
+event is.  The hot-key work happens once, in validation's unique rule.
 """
 
 from __future__ import annotations
@@ -25,7 +27,6 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import ts_lit
 from marketlens.operators.curate import CURATED_COLUMNS
 from marketlens.operators.ids import assign_ids
-from marketlens.operators.skew import skew_join
 from marketlens.operators.validate import valid_rows
 
 TABLE_COLUMNS = ("id", *CURATED_COLUMNS, "inserted_at", "updated_at")
@@ -57,7 +58,7 @@ def conflicting_docs(incoming: DataFrame, target: DataFrame) -> DataFrame:
     )
     rows = incoming.where(F.col("condition_id").isNotNull()).select("doc_id", "condition_id")
     return (
-        skew_join(rows, holders, ["condition_id"], "inner", spread_by="doc_id")
+        rows.join(holders, "condition_id")
         .where(F.col("_holder") != F.col("doc_id"))
         .select("doc_id")
         .distinct()
@@ -125,8 +126,7 @@ def replay(target: DataFrame, checked: DataFrame) -> DataFrame:
     holders = target.where(F.col("condition_id").isNotNull()).groupBy("condition_id").agg(
         F.min("doc_id").alias("_h_min"), F.max("doc_id").alias("_h_max")
     )
-    cand = skew_join(candidates.join(in_target, "doc_id", "left"), holders, ["condition_id"], "left",
-                     spread_by="doc_id")
+    cand = candidates.join(in_target, "doc_id", "left").join(holders, "condition_id", "left")
     target_conflict = F.col("_h_min").isNotNull() & ~(
         (F.col("_h_min") == F.col("doc_id")) & (F.col("_h_max") == F.col("doc_id"))
     )
@@ -139,7 +139,7 @@ def replay(target: DataFrame, checked: DataFrame) -> DataFrame:
         .agg(F.min("_hour").alias("_owner_hour"))
     )
     accepted = (
-        skew_join(cand, first_new_hour, ["condition_id"], "left", spread_by="doc_id")
+        cand.join(first_new_hour, "condition_id", "left")
         .where(
             ~F.col("_target_conflict")
             & (F.col("_owner_hour").isNull() | (F.col("_hour") <= F.col("_owner_hour")))
