@@ -73,6 +73,18 @@ def test_reconciliation_laws(spark, root, folder):
 
 
 def test_hourly_run_records_steps(spark, small_dir):
-    steps = {r.step: r.row_count for r in pipeline.hourly_refresh_run(spark, small_dir).collect()}
+    from marketlens.session import run_dir
+
+    work = run_dir(spark, "hourly_test")
+    steps = {r.step: r.row_count for r in pipeline.hourly_refresh_run(spark, small_dir, work=work).collect()}
     assert set(steps) == {"polled", "landed", "cleaned", "loaded"}
-    assert steps["loaded"] >= spark.read.parquet(f"{small_dir}/market_events.parquet").count()
+    before = spark.read.parquet(f"{small_dir}/market_events.parquet")
+    table = spark.read.parquet(f"{work}/market_events")
+    assert steps["loaded"] == table.count() >= before.count()
+    assert table.select("doc_id").distinct().count() == table.count()
+    assert table.select("id").distinct().count() == table.count()
+    runs = {r.record_type: r for r in spark.read.parquet(f"{work}/run_events").collect()}
+    assert runs["start"].status == "running" and runs["end"].status == "success"
+    assert runs["end"].records_processed == steps["loaded"]
+    raw = spark.read.parquet(f"{small_dir}/raw_documents.parquet").count()
+    assert steps["cleaned"] == raw + steps["landed"]
