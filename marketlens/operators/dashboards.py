@@ -148,9 +148,9 @@ def comparison_dashboard(events: DataFrame, stats: DataFrame, as_of: dt.datetime
     agg = _materialise(agg)
     total = _sets(agg, "total")
     cats = _sets(agg, "category").where(F.col("category").isNotNull())
-    unique = cats.agg(F.count(F.lit(1)).alias("unique_categories"))
-    quality = total.crossJoin(unique).select(
-        "n", "unique_categories", "with_images", "with_icons", "with_series",
+    unique = cats.agg(F.count(F.lit(1))).scalar()
+    quality = total.select(
+        "n", unique.alias("unique_categories"), "with_images", "with_icons", "with_series",
         pct_rounded("both", "n").alias("quality_pct"),
     )
     raw = recent_raw_count(stats, as_of)

@@ -159,9 +159,9 @@ def load_counts(checked: DataFrame, target: DataFrame, mode: str) -> DataFrame:
             F.count(F.lit(1)).alias("source_count"),
             F.count_if(F.size("_rejects") > 0).alias("rejected_count"),
         )
-        old = target.agg(F.count(F.lit(1)).alias("_old"))
+        old = target.agg(F.count(F.lit(1))).scalar()
         loaded = F.col("source_count") - F.col("rejected_count")
-        final = F.when(loaded > 0, loaded).otherwise(F.col("_old"))
+        final = F.when(loaded > 0, loaded).otherwise(old)
     elif mode == "upsert":
         valid = valid_rows(checked)
         conflicts = conflicting_docs(valid, target).select("doc_id", F.lit(True).alias("_conflict"))
@@ -173,12 +173,12 @@ def load_counts(checked: DataFrame, target: DataFrame, mode: str) -> DataFrame:
             F.count_if(bad).alias("rejected_count"),
             F.count_if(~bad & F.col("_exists").isNull()).alias("_new"),
         )
-        old = target.agg(F.count(F.lit(1)).alias("_old"))
+        old = target.agg(F.count(F.lit(1))).scalar()
         loaded = F.col("source_count") - F.col("rejected_count")
-        final = F.col("_old") + F.col("_new")
+        final = old + F.col("_new")
     else:
         raise ValueError(f"unknown load mode {mode!r}")
-    return agg.crossJoin(old).select(
+    return agg.select(
         F.lit(mode).alias("mode"),
         "source_count",
         loaded.alias("loaded_count"),

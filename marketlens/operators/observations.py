@@ -65,16 +65,15 @@ def approx_distinct_events_by_category(raw: DataFrame, rsd: float = DISTINCT_RSD
 def frequent_events(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Event ids holding at least ``min_share`` of the documents with an id.
 
-    Counts are exact; the total comes from a one-row aggregate of the
-    per-event counts, joined as a single broadcast row."""
+    Counts are exact; the total is a scalar subquery over the per-event
+    counts, which reuses their shuffle."""
     counts = observations(raw).where(F.col("event_id").isNotNull()).groupBy("event_id").agg(
         F.count(F.lit(1)).alias("est_count")
     )
-    total = counts.agg(F.sum("est_count").alias("_n"))
+    total = counts.agg(F.sum("est_count")).scalar()
     return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("est_count") >= F.col("_n") * F.lit(min_share))
-        .select("event_id", "est_count", (F.col("est_count") * F.lit(100.0) / F.col("_n")).alias("share_pct"))
+        counts.where(F.col("est_count") >= total * F.lit(min_share))
+        .select("event_id", "est_count", (F.col("est_count") * F.lit(100.0) / total).alias("share_pct"))
         .orderBy(F.col("est_count").desc(), "event_id")
     )
 

@@ -34,11 +34,9 @@ def hot_keys(counts: DataFrame, keys: list[str], count_col: str, parallelism: in
     """``keys`` and ``_splits`` for the keys holding more than
     ``1 / (HOT_FACTOR * parallelism)`` of all counted rows."""
     slots = HOT_FACTOR * parallelism
-    total = counts.agg(F.sum(count_col).alias("_total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col(count_col) * F.lit(slots) > F.col("_total"))
-        .select(*keys, F.ceil(F.col(count_col) * F.lit(slots) / F.col("_total")).cast("int").alias("_splits"))
+    total = counts.agg(F.sum(count_col)).scalar()
+    return counts.where(F.col(count_col) * F.lit(slots) > total).select(
+        *keys, F.ceil(F.col(count_col) * F.lit(slots) / total).cast("int").alias("_splits")
     )
 
 

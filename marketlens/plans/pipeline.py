@@ -33,9 +33,8 @@ def reconcile(messages: DataFrame, checked: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.count_if(ingest.is_object_text("value")).alias("landed"),
     )
-    outcome = checked.agg(
-        F.count_if(F.size("_rejects") == 0).alias("valid"), F.count_if(F.size("_rejects") > 0).alias("rejected")
-    )
+    valid = checked.agg(F.count_if(F.size("_rejects") == 0)).scalar()
+    rejected = checked.agg(F.count_if(F.size("_rejects") > 0)).scalar()
     stages = F.array(
         *[
             F.struct(F.lit(name).alias("stage"), expr.cast("bigint").alias("row_count"))
@@ -44,12 +43,12 @@ def reconcile(messages: DataFrame, checked: DataFrame) -> DataFrame:
                 ("undecodable", F.col("messages") - F.col("landed")),
                 ("landed", F.col("landed")),
                 ("cleaned", F.col("landed")),
-                ("valid", F.col("valid")),
-                ("rejected", F.col("rejected")),
+                ("valid", valid),
+                ("rejected", rejected),
             )
         ]
     )
-    return totals.crossJoin(outcome).select(F.inline(stages))
+    return totals.select(F.inline(stages))
 
 
 def ingest_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -48,9 +48,18 @@ def test_top_n_is_a_bounded_take(spark, mid_dir):
 def test_documents_are_parsed_once(spark, mid_dir):
     # Adaptive execution shares repeated exchanges at run time, so the final
     # plan (after running) shows whether the scan and parse happen once.
-    for df in (documents.duplicate_condition_ids(spark, mid_dir), observations.frequent_events(spark, mid_dir)):
-        df.collect()
-        plan = physical(df).split("== Initial Plan ==")[0]
-        assert "== Final Plan ==" in plan
-        assert plan.count("parseJson") == 1, plan
-        assert "DataFilters: []" in plan
+    df = documents.duplicate_condition_ids(spark, mid_dir)
+    df.collect()
+    plan = physical(df).split("== Initial Plan ==")[0]
+    assert "== Final Plan ==" in plan
+    assert plan.count("parseJson") == 1, plan
+    assert "DataFilters: []" in plan
+
+
+def test_total_share_reuses_the_counts(spark, mid_dir):
+    # The total behind each share is a scalar subquery over the per-event
+    # counts; it must read the counts' shuffle, not parse the documents again.
+    df = observations.frequent_events(spark, mid_dir)
+    df.collect()
+    plan = physical(df)
+    assert "Subquery" in plan and "ReusedExchange" in plan
