@@ -110,7 +110,7 @@ def _cut_documents(tokenizer_file: str | None, capacity: int):
         for batch in batches:
             documents = batch.column(0).to_pylist()
             rows = []
-            for document, ids in zip(documents, encoder.encode([text or "" for text in batch.column(1).to_pylist()])):
+            for document, ids in zip(documents, encoder.encode(batch.column(1))):
                 ids = np.append(ids, np.uint16(END_OF_DOCUMENT)).astype("<u4")
                 begin = 0
                 end = len(ids) % capacity or capacity

@@ -2,18 +2,26 @@
 
 In such a vocabulary a single space before a visible character always begins
 a new piece, so a text's ids are those of its space-separated parts in a row.
-Corpora repeat their words, and a cache of parts spares most of the merging.
+Corpora repeat their words: each different part of a block of texts is looked
+up once, and only parts that the process has not met are merged from bytes.
 """
 
 from __future__ import annotations
 
 import os
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+
+from marketlens.llm.words import WHITE_SPACE, find_words, text_blocks
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
-CACHED_PARTS = 400_000
+KNOWN_PARTS = 1_500_000
+"""Parts remembered per process, about 150 MB; beyond it the memory starts anew."""
+
+BLOCK_BYTES = 4 << 20
+SPACE = np.zeros(256, dtype=bool)
+SPACE[0x20] = True
 
 
 class SubwordEncoder:
@@ -25,39 +33,83 @@ class SubwordEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._parts: dict[str, bytes | None] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(one.ids, np.uint16).tobytes() for one in found]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text."""
+        pieces = [self._tokenizer.id_to_token(number) or "" for number in range(self._tokenizer.get_vocab_size())]
+        self.after_space = np.array([piece.startswith("Ġ") for piece in pieces])
+        """Whether a token begins with a space."""
+        self.blank = np.array([len(piece) > 0 and piece != "Ġ" and not piece.strip("ĠĉĊċČč") for piece in pieces])
+        """Whether a token is white space only, other than one space."""
+        self.end = self._tokenizer.token_to_id("<|endoftext|>")
+        self._forget()
+
+    def _forget(self) -> None:
+        self._places: dict[int, int] = {}
+        self._begins = np.zeros(1, np.int64)
+        self._ids = np.zeros(0, np.uint16)
+
+    def encode_text(self, text: str) -> np.ndarray:
+        """Ids of one text."""
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint16)
+
+    def _learn(self, hashes: list[int], parts: list[str]) -> None:
+        """Remember the ids of parts, each after a space.  They are encoded as one text,
+        in which every part begins at the only token of it that holds a space."""
+        ids = [self.encode_text(" " + " ".join(parts[first : first + 5_000])) for first in range(0, len(parts), 5_000)]
+        ids = np.concatenate(ids)
+        self._places.update(zip(hashes, range(len(self._places), len(self._places) + len(hashes))))
+        self._begins = np.concatenate([self._begins, len(self._ids) + np.append(np.flatnonzero(self.after_space[ids])[1:], len(ids))])
+        self._ids = np.concatenate([self._ids, ids])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text of a string column; a null has none."""
         out: list[np.ndarray] = []
-        for begin in range(0, len(texts), 500):
-            out += self._encode_some(texts[begin : begin + 500])
+        for block in text_blocks(texts, BLOCK_BYTES):
+            out += self._encode_block(block)
         return out
 
-    def _encode_some(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self._parts) > CACHED_PARTS:
-            self._parts.clear()
-        split = [text.split(" ") for text in texts]
-        heads = self._encode([parts[0] for parts in split])
-        fresh = [part for part in set(chain.from_iterable(split)) if part not in self._parts]
-        # White space after a space joins it to one piece: such texts are encoded whole.
-        plain = [part for part in fresh if part and not part[0].isspace()]
-        self._parts.update(dict.fromkeys(fresh))
-        for first in range(0, len(plain), 20_000):
-            some = plain[first : first + 20_000]
-            self._parts.update(zip(some, self._encode([" " + part for part in some])))
+    def _encode_block(self, block) -> list[np.ndarray]:
+        data, offsets = block.data, block.offsets
+        parts = find_words(block, separators=SPACE)
+        before = np.concatenate([[0], np.cumsum(SPACE[data])])
+        # White space after a space, or a space at the end, joins other pieces, and the
+        # first part has no space before it: such texts and parts are encoded as they are.
+        texts = np.arange(len(block))
+        odd = np.diff(before[offsets]) != np.maximum(parts.counts - 1, 0)
+        owners = np.repeat(texts, parts.counts)
+        first_bytes = data[parts.starts]
+        odd[owners[WHITE_SPACE[first_bytes] | (first_bytes >= 0xC2) & self._odd_space(data, parts.starts)]] = True
+        odd |= (parts.counts > 0) & SPACE[data[np.minimum(offsets[:-1], max(len(data) - 1, 0))]] if len(data) else False
+        inner = ~odd[owners]
+        inner[parts.bounds[:-1][parts.counts > 0]] = False
+        chosen = np.flatnonzero(inner)
+        hashes, firsts, numbers = np.unique(parts.hashes[chosen], return_index=True, return_inverse=True)
+        if len(self._places) + len(hashes) > KNOWN_PARTS:
+            self._forget()
+        keys = hashes.tolist()
+        fresh = [number for number, key in enumerate(keys) if key not in self._places]
+        raw = data.tobytes()
+        cut = lambda place: raw[parts.starts[place] : parts.ends[place]].decode()
+        if fresh:
+            self._learn([keys[number] for number in fresh], [cut(chosen[firsts[number]]) for number in fresh])
+        places = np.fromiter(map(self._places.__getitem__, keys), np.int64, len(keys))[numbers]
+        lengths = self._begins[places + 1] - self._begins[places]
+        ends = np.cumsum(lengths)
+        ids = self._ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self._begins[places] - ends + lengths, lengths)]
+        borders = np.concatenate([[0], ends])[np.searchsorted(chosen, parts.bounds)]
         out = []
-        lookup = self._parts.__getitem__
-        for text, parts, head in zip(texts, split, heads):
-            ids = list(map(lookup, parts))
-            ids[0] = head
-            out.append(np.frombuffer(self._encode([text])[0] if None in ids else b"".join(ids), np.uint16))
+        for text in texts.tolist():
+            if odd[text]:
+                out.append(self.encode_text(raw[offsets[text] : offsets[text + 1]].decode()))
+            elif parts.bounds[text] == parts.bounds[text + 1]:
+                out.append(np.zeros(0, np.uint16))
+            else:
+                out.append(np.concatenate([self.encode_text(cut(parts.bounds[text])), ids[borders[text] : borders[text + 1]]]))
         return out
 
+    @staticmethod
+    def _odd_space(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Whether a character that may be white space beyond ASCII begins at ``starts``."""
+        return np.isin(data[starts], [0xC2, 0xE1, 0xE2, 0xE3])
+
 
 _encoders: dict[str, SubwordEncoder] = {}
 

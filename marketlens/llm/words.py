@@ -83,12 +83,14 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Blo
         first = last
 
 
-def find_words(block: Block, fold_case: bool = False) -> Words:
-    """Locate and hash the words of a block; ``fold_case`` treats A-Z as a-z."""
+def find_words(block: Block, fold_case: bool = False, separators: np.ndarray = WHITE_SPACE) -> Words:
+    """Locate and hash the words of a block; ``fold_case`` treats A-Z as a-z.
+
+    ``separators`` marks the bytes between words and includes all white space."""
     data, offsets = block.data, block.offsets
     inside = np.empty(len(data) + 2, dtype=bool)
     inside[0] = inside[-1] = False
-    inside[1:-1] = ~WHITE_SPACE[data]
+    inside[1:-1] = ~separators[data]
     begins = inside[1:-1] & ~inside[:-2]
     finishes = inside[1:-1] & ~inside[2:]
     edges = offsets[1:-1]
@@ -99,9 +101,11 @@ def find_words(block: Block, fold_case: bool = False) -> Words:
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
         return Words(starts, ends, np.zeros(0, np.uint64), bounds)
-    data = data[starts[0] :]
+    data, inside = data[starts[0] :], inside[1 + starts[0] : -1]
     places = np.arange(len(data)) - np.repeat(starts - starts[0], np.diff(np.append(starts - starts[0], len(data))))
     values = (_FOLDED_VALUES if fold_case else _BYTE_VALUES)[data] * _POWERS[places & (_PLACES - 1)]
+    if separators is not WHITE_SPACE:
+        values *= inside
     return Words(starts, ends, mix(np.add.reduceat(values, starts - starts[0])), bounds)
 
 
