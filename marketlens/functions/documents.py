@@ -32,6 +32,15 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(col_of(text))
 
 
+def parse_whole(text: Column | str) -> Column:
+    """JSON text to VARIANT; NULL also where other text follows the value.
+
+    The parser stops after the first value, so the text is parsed as the one
+    element of an array, which must close behind it."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit("]"))).try_cast("array<variant>")
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0)))
+
+
 def with_doc(df: DataFrame, column: str = "payload", name: str = "_doc") -> DataFrame:
     """Add the parsed document of ``column`` as ``name``, parsed exactly once.
 
@@ -141,15 +150,13 @@ def json_or_null(f: Field) -> Column:
 def to_number(f: Field, precision: int, places: int) -> Column:
     """A JSON number or numeric string as ``DECIMAL(precision, places)``,
     rounded half away from zero; NULL for anything else or out of range."""
-    exact = F.when(f.k.isin("number", "string"), f.t).try_cast("decimal(38,18)")
-    return F.round(exact, places).try_cast(f"decimal({precision},{places})")
+    return F.when(f.k.isin("number", "string"), f.t).try_cast(f"decimal({precision},{places})")
 
 
 def to_integer(f: Field, sql_type: str) -> Column:
     """A JSON number or numeric string rounded half away from zero to a whole
     number of ``sql_type`` (int or bigint); NULL otherwise or out of range."""
-    exact = F.when(f.k.isin("number", "string"), f.t).try_cast("decimal(38,18)")
-    return F.round(exact, 0).try_cast(sql_type)
+    return F.when(f.k.isin("number", "string"), f.t).try_cast("decimal(38,0)").try_cast(sql_type)
 
 
 # Date strings the loaders accept: an ISO date, optionally with a time of day

@@ -1,17 +1,11 @@
 """Dense, ordered ids at scale.
 
 A global ``row_number()`` over one ordering moves every row into a single
-task.  Instead the rows are range-partitioned on the ordering columns and
-sorted within each partition; a row's position inside its partition comes
-from ``monotonically_increasing_id``, and each partition's starting offset
-from the row counts of the partitions before it.
-
-Counts and numbering are one plan over one range shuffle: both branches
-read the same exchange (Spark reuses identical exchanges within a query),
-so they see the same partition contents.  (A session that disables
-exchange reuse gets a reliable checkpoint of the ranged rows instead.)  The
-counts are one row per partition; their running sum is a window over those
-few rows, broadcast back to the numbered rows.
+task.  Instead the rows are range-partitioned on the ordering columns, sorted
+within each partition and written once with their partition and position.
+Counting and numbering both read that stored copy, so they agree whatever
+each of them selects.  The counts are one row per partition; their running
+sum gives each partition's first id.
 """
 
 from __future__ import annotations
@@ -19,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.session import shared_dir
+from marketlens.session import run_dir
 
 
 def assign_ids(df: DataFrame, order_cols: list[str], start: int = 1, name: str = "id",
@@ -35,14 +29,14 @@ def assign_ids(df: DataFrame, order_cols: list[str], start: int = 1, name: str =
         .withColumn("_pid", pid)
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
     )
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        shared_dir(spark)
-        ranged = ranged.checkpoint(eager=True)
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    path = run_dir(spark, "ordered_rows")
+    ranged.write.parquet(path)
+    stored = spark.read.schema(ranged.schema).parquet(path)
+    counts = stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (
-        ranged.join(F.broadcast(offsets), "_pid")
+        stored.join(F.broadcast(offsets), "_pid")
         .withColumn(name, F.col("_offset") + F.col("_pos") + F.lit(start).cast("long"))
         .drop("_pid", "_pos", "_offset")
     )

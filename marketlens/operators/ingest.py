@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ts_lit
+from marketlens.functions.documents import parse_whole
 
 # seq = offset * PARTITION_SLOTS + partition; partitions must be fewer.
 PARTITION_SLOTS = 1 << 20
@@ -30,7 +31,7 @@ FORMAT_ERROR = "unexpected_format"
 def page_array(body: Column) -> Column:
     """The page body's elements as ``array<variant>``; NULL unless the body is
     a JSON array."""
-    return F.try_parse_json(body).try_cast("array<variant>")
+    return parse_whole(body).try_cast("array<variant>")
 
 
 def usable_page(status: Column, elements: Column) -> Column:
@@ -72,8 +73,11 @@ def landing_seq(partition: Column, offset: Column) -> Column:
     return offset * F.lit(PARTITION_SLOTS) + partition.cast("long")
 
 
-# SQL for "the text column {col} parses as a JSON object" (never NULL).
-OBJECT_TEXT_SQL = "coalesce(`{col}` RLIKE '^\\\\s*\\\\{{' AND try_parse_json(`{col}`) IS NOT NULL, false)"
+# SQL for "the text column {col} is one JSON object and nothing else" (never NULL).
+OBJECT_TEXT_SQL = (
+    "coalesce(`{col}` RLIKE '^\\\\s*\\\\{{' AND `{col}` RLIKE '\\\\}}\\\\s*$' AND "
+    "size(try_cast(try_parse_json(concat('[', `{col}`, ']')) AS array<variant>)) = 1, false)"
+)
 
 
 def is_object_text(column: str = "value") -> Column:

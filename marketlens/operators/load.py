@@ -65,6 +65,18 @@ def conflicting_docs(incoming: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
+def with_conflicts(checked: DataFrame, target: DataFrame) -> DataFrame:
+    """Checked rows where those whose condition id another document of the
+    target table holds are rejected too, under the ``unique`` rule."""
+    conflicts = conflicting_docs(valid_rows(checked), target).select("doc_id", F.lit(True).alias("_conflict"))
+    reject = F.array(F.struct(F.lit("condition_id").alias("column"), F.lit("unique").alias("rule")))
+    return (
+        checked.join(conflicts, "doc_id", "left")
+        .withColumn("_rejects", F.when(F.col("_conflict"), F.concat("_rejects", reject)).otherwise(F.col("_rejects")))
+        .drop("_conflict")
+    )
+
+
 def _merged(column: str, matched) -> F.Column:
     """A target column after the merge: mutable columns and ``updated_at``
     take the incoming value on a match, all others keep the target's."""
@@ -121,6 +133,9 @@ def replay(target: DataFrame, checked: DataFrame) -> DataFrame:
     unique rule judged per ``_hour`` and ``_hour`` kept.
     """
     candidates = valid_rows(checked)
+    # Rows without a condition id conflict with none and skip the joins on it.
+    free = candidates.where(F.col("condition_id").isNull())
+    candidates = candidates.where(F.col("condition_id").isNotNull())
 
     in_target = target.select("doc_id", F.lit(True).alias("_in_target"))
     holders = target.where(F.col("condition_id").isNotNull()).groupBy("condition_id").agg(
@@ -144,6 +159,8 @@ def replay(target: DataFrame, checked: DataFrame) -> DataFrame:
             ~F.col("_target_conflict")
             & (F.col("_owner_hour").isNull() | (F.col("_hour") <= F.col("_owner_hour")))
         )
+        .select(*free.columns)
+        .unionByName(free)
         .withColumn("_stamp", F.col("_hour") + F.expr("INTERVAL 1 HOUR"))
         .withColumn("_order", F.col("_hour"))
         .select(*CURATED_COLUMNS, "seq", "_stamp", "_order")

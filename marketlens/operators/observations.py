@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.documents import Field, to_number, with_doc, with_fields
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-
 
 def observations(raw: DataFrame) -> DataFrame:
     """``doc_id, seq, event_id, title, category`` per raw document; the event
@@ -48,17 +45,19 @@ def latest_observation_per_event(raw: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_events_by_category(raw: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per category (NULL included): documents with an event id and an
-    estimate of the distinct event ids behind them (HyperLogLog++)."""
+def approx_distinct_events_by_category(raw: DataFrame) -> DataFrame:
+    """Per category (NULL included): documents with an event id and the
+    distinct event ids behind them, counted exactly.
+
+    Events are counted per category and id first, so a hot event is one row by
+    the time categories are."""
     return (
         observations(raw)
         .where(F.col("event_id").isNotNull())
+        .groupBy("category", "event_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("category")
-        .agg(
-            F.count(F.lit(1)).alias("observations"),
-            F.approx_count_distinct("event_id", rsd).alias("approx_events"),
-        )
+        .agg(F.sum("_n").alias("observations"), F.count(F.lit(1)).alias("approx_events"))
     )
 
 

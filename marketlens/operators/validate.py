@@ -85,8 +85,11 @@ def with_rejects(curated: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     keys = [*scope, "condition_id"]
     counts = first_holders(curated, scope)
     holders = counts.where(F.col("n_rows") > 1).select(*keys, "_first_seq")
-    joined = skew_join(curated, holders, keys, "left", spread_by="doc_id",
+    # Rows without a condition id cannot break the rule and skip the join.
+    free = curated.where(F.col("condition_id").isNull()).withColumn("_first_seq", F.lit(None).cast("bigint"))
+    joined = skew_join(curated.where(F.col("condition_id").isNotNull()), holders, keys, "left", spread_by="doc_id",
                        key_counts=counts.select(*keys, "n_rows"), count_col="n_rows")
+    joined = joined.select(*free.columns).unionByName(free)
     unique = F.when(
         F.col("_first_seq").isNotNull() & (F.col("seq") > F.col("_first_seq")),
         F.array(F.struct(F.lit("condition_id").alias("column"), F.lit("unique").alias("rule"))),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +11,14 @@ from marketlens.operators import ingest
 from marketlens.operators.ids import assign_ids
 from marketlens.plans.reference_time import resolve
 from marketlens.session import prepare, run_dir
-from marketlens.sources.collections import append_rows, read_collection
-from marketlens.sources.tables import read_table, spread
+from marketlens.sources.collections import append_rows, read_collection, read_or_empty
+from marketlens.sources.tables import read_table
 from marketlens.sources.topic import write_topic
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     prepare(spark)
-    return spread(read_table(spark, base_dir, name))
+    return read_table(spark, base_dir, name)
 
 
 def feed_to_topic(spark: SparkSession, base_dir: str, topic=None, errors: str | None = None) -> DataFrame:
@@ -40,21 +39,16 @@ def land_raw_documents(spark: SparkSession, base_dir: str, as_of: dt.datetime |
     the documents this run landed."""
     messages = _table(spark, base_dir, "feed_messages").withColumnRenamed("msg_ts", "timestamp")
     as_of = resolve(as_of, messages, "timestamp")
-    if target is None:
-        target = run_dir(spark, "raw_documents")
-        pending = messages
-    else:
-        pending = ingest.not_landed(messages, read_collection(spark, target))
-    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        docs = ingest.land_documents(pending, as_of)
-        batch = run_dir(spark, "landing")
-        append_rows(docs, batch, "land_raw_documents")
-        append_rows(read_collection(spark, batch), target, "land_raw_append")
-        append_rows(ingest.decode_errors(pending, as_of), errors or run_dir(spark, "error_logs"), "decode_errors")
-        return read_collection(spark, batch)
-    finally:
-        pending.unpersist()
+    target, errors = target or run_dir(spark, "raw_documents"), errors or run_dir(spark, "error_logs")
+    position = "topic string, partition int, offset bigint"
+    pending = ingest.not_landed(messages, read_or_empty(spark, target, position))
+    batch = run_dir(spark, "landing")
+    append_rows(ingest.land_documents(pending, as_of), batch, "land_raw_documents")
+    logged = read_or_empty(spark, errors, "error_type string, context string").where(F.col("error_type") == ingest.DECODE_ERROR)
+    unlogged = ingest.not_landed(messages, logged.select(F.from_json("context", position).alias("_at")).select("_at.*"))
+    append_rows(ingest.decode_errors(unlogged, as_of), errors, "decode_errors")
+    append_rows(read_collection(spark, batch), target, "land_raw_append")
+    return read_collection(spark, batch)
 
 
 # Fan-out modes: send to the topic, the raw collection, or both.
@@ -79,10 +73,12 @@ def fan_out_events(spark: SparkSession, base_dir: str, mode: str = FAN_OUT_MODE,
     if "collection" in destinations:
         stamp = F.current_timestamp().cast("timestamp_ntz")
         token = staged.rsplit("-", 1)[-1]
-        numbered = assign_ids(elements, ["page_id", "position"], 1, name="seq")
+        collection = collection or run_dir(spark, "raw_documents")
+        last = read_or_empty(spark, collection, "seq bigint").agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
+        numbered = assign_ids(elements, ["page_id", "position"], last + 1, name="seq")
         docs = numbered.select(
             F.substring(F.sha2(F.concat_ws("/", F.lit(token), "page_id", "position"), 256), 1, 24).alias("doc_id"),
             "seq", stamp.alias("ingested_at"), F.col("value").alias("payload"),
         )
-        append_rows(docs, collection or run_dir(spark, "raw_documents"), "fan_out_collection")
+        append_rows(docs, collection, "fan_out_collection")
     return ingest.fan_out(elements, mode)

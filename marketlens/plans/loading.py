@@ -19,14 +19,14 @@ from marketlens.plans.documents import raw_as_of
 from marketlens.session import prepare, run_dir
 from marketlens.sources.collections import append_rows, read_collection, replace_collection
 from marketlens.plans.staging import staged_checks
-from marketlens.sources.tables import read_table, spread
+from marketlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
 def _inputs(spark: SparkSession, base_dir: str):
     prepare(spark)
-    return spread(read_table(spark, base_dir, "raw_documents")), read_table(spark, base_dir, "market_events")
+    return read_table(spark, base_dir, "raw_documents"), read_table(spark, base_dir, "market_events")
 
 
 def _write_table(spark, table: DataFrame, target: str | None, name: str) -> DataFrame:
@@ -57,7 +57,7 @@ def load_curated_upsert(spark: SparkSession, base_dir: str, as_of: dt.datetime |
     """Merge valid rows into the curated table by ``doc_id``."""
     raw, current = _inputs(spark, base_dir)
     as_of = raw_as_of(raw, as_of)
-    checked = staged_checks(spark, raw)
+    checked = load.with_conflicts(staged_checks(spark, raw), current)
     append_rows(load.reject_error_log(checked, as_of), errors or run_dir(spark, "error_logs"), "load_errors")
     merged = load.upsert(current, validate.valid_rows(checked), as_of)
     result = _write_table(spark, merged, target, "load_curated_upsert")

@@ -74,7 +74,7 @@ def partition_offsets(spark: SparkSession, base_dir: str, as_of: dt.datetime | N
     progress = result.select(
         F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz").alias("timestamp"),
         "topic", "partition", F.col("max_offset").alias("offset"),
-        F.col("messages_count").cast("int").alias("messages_count"),
+        "messages_count",
         F.lit(None).cast("bigint").alias("lag"), F.lit(CONSUMER_GROUP).alias("consumer_group"),
     )
     append_rows(progress, target or run_dir(spark, "topic_metrics"), "partition_offsets")

@@ -15,23 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import cleaning, ingest, load, validate
+from marketlens.operators.ids import assign_ids
 from marketlens.plans.reference_time import resolve
 from marketlens.session import prepare, run_dir
 from marketlens.sources.collections import append_rows, read_collection, replace_collection
 from marketlens.plans.staging import staged_checks
-from marketlens.sources.tables import read_table, spread
-from marketlens.sources.topic import write_topic
+from marketlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
-def reconcile(messages: DataFrame, checked: DataFrame) -> DataFrame:
+def reconcile(messages: DataFrame, landed: DataFrame, cleaned: DataFrame, checked: DataFrame) -> DataFrame:
     """Counts per stage from topic to curated rows: messages, undecodable,
-    landed, cleaned, valid and rejected; ``checked`` holds the checked rows
-    of the documents landed from ``messages``."""
+    landed, cleaned, valid and rejected, each counted on the rows of its own
+    stage, so that a row lost between two stages shows."""
     totals = messages.agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_if(ingest.is_object_text("value")).alias("landed"),
+        F.count_if(~ingest.is_object_text("value")).alias("undecodable"),
     )
     valid = checked.agg(F.count_if(F.size("_rejects") == 0)).scalar()
     rejected = checked.agg(F.count_if(F.size("_rejects") > 0)).scalar()
@@ -40,9 +40,9 @@ def reconcile(messages: DataFrame, checked: DataFrame) -> DataFrame:
             F.struct(F.lit(name).alias("stage"), expr.cast("bigint").alias("row_count"))
             for name, expr in (
                 ("messages", F.col("messages")),
-                ("undecodable", F.col("messages") - F.col("landed")),
-                ("landed", F.col("landed")),
-                ("cleaned", F.col("landed")),
+                ("undecodable", F.col("undecodable")),
+                ("landed", landed.agg(F.count(F.lit(1))).scalar()),
+                ("cleaned", cleaned.agg(F.count(F.lit(1))).scalar()),
                 ("valid", valid),
                 ("rejected", rejected),
             )
@@ -53,9 +53,14 @@ def reconcile(messages: DataFrame, checked: DataFrame) -> DataFrame:
 
 def ingest_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
-    messages = spread(read_table(spark, base_dir, "feed_messages")).withColumnRenamed("msg_ts", "timestamp")
+    messages = read_table(spark, base_dir, "feed_messages").withColumnRenamed("msg_ts", "timestamp")
     as_of = resolve(None, messages, "timestamp")
-    return reconcile(messages, staged_checks(spark, ingest.land_documents(messages, as_of)))
+    work = run_dir(spark, "reconciliation")
+    append_rows(ingest.land_documents(messages, as_of), f"{work}/landed", "landed")
+    landed = read_collection(spark, f"{work}/landed")
+    replace_collection(cleaning.clean_documents(landed), f"{work}/cleaned", "cleaned")
+    cleaned = read_collection(spark, f"{work}/cleaned")
+    return reconcile(messages, landed, cleaned, staged_checks(spark, cleaned))
 
 
 RUN_TYPE = load.LOAD_RUN_TYPE
@@ -77,8 +82,8 @@ def run_records(run_id: str, run_type: str, started: dt.datetime, ended: dt.date
 
 def hourly_refresh_run(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None,
                        work: str | None = None) -> DataFrame:
-    """Poll the feed into the topic, land messages not yet in the raw
-    collection, clean the raw collection, upsert the curated table and
+    """Poll the feed, land its events and the topic's messages that are not yet
+    in the raw collection, clean the raw collection, upsert the curated table and
     record the run.  Returns one row per step with its row count.
 
     Every output goes to a new folder under ``work``; the inputs are left
@@ -86,8 +91,8 @@ def hourly_refresh_run(spark: SparkSession, base_dir: str, as_of: dt.datetime |
     prepare(spark)
     work = work or run_dir(spark, "hourly_run")
     pages = read_table(spark, base_dir, "feed_pages")
-    messages = spread(read_table(spark, base_dir, "feed_messages")).withColumnRenamed("msg_ts", "timestamp")
-    raw = spread(read_table(spark, base_dir, "raw_documents"))
+    messages = read_table(spark, base_dir, "feed_messages").withColumnRenamed("msg_ts", "timestamp")
+    raw = read_table(spark, base_dir, "raw_documents")
     table = read_table(spark, base_dir, "market_events")
     as_of = resolve(as_of, messages, "timestamp")
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -96,11 +101,16 @@ def hourly_refresh_run(spark: SparkSession, base_dir: str, as_of: dt.datetime |
     status, error = "success", None
     try:
         polled = ingest.feed_messages(pages)
-        write_topic(polled, f"{work}/topic")
-        steps.append(("polled", spark.read.parquet(f"{work}/topic").count()))
-
-        landed_docs = ingest.land_documents(messages, as_of)
-        new_docs = landed_docs.join(raw.select("doc_id"), "doc_id", "left_anti").select(
+        steps.append(("polled", append_rows(polled, f"{work}/polled", "polled")["rows"]))
+
+        # A polled event has no topic position: its page and place name it.
+        events = read_collection(spark, f"{work}/polled").select(
+            F.lit("feed_pages").alias("topic"), F.col("position").alias("partition"), F.col("page_id").alias("offset"), "value")
+        waiting = messages.select("topic", "partition", "offset", "value").unionByName(events)
+        landed_docs = ingest.land_documents(waiting, as_of)
+        new_docs = landed_docs.join(raw.select("doc_id"), "doc_id", "left_anti")
+        last = raw.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
+        new_docs = assign_ids(new_docs.drop("seq"), ["topic", "offset", "partition"], last + 1, name="seq").select(
             "doc_id", "seq", "ingested_at", "payload"
         )
         steps.append(("landed", append_rows(new_docs, f"{work}/raw_new", "landed")["rows"]))
@@ -111,12 +121,13 @@ def hourly_refresh_run(spark: SparkSession, base_dir: str, as_of: dt.datetime |
         cleaned = cleaning.clean_documents(collection)
         steps.append(("cleaned", replace_collection(cleaned, f"{work}/cleaned", "cleaned")["rows"]))
 
-        checked = staged_checks(spark, read_collection(spark, f"{work}/cleaned"), path=f"{work}/checks")
+        checked = load.with_conflicts(
+            staged_checks(spark, read_collection(spark, f"{work}/cleaned"), path=f"{work}/checks"), table)
         append_rows(load.reject_error_log(checked, as_of), f"{work}/error_logs", "rejects")
         merged = load.upsert(table, validate.valid_rows(checked), as_of)
         steps.append(("loaded", replace_collection(merged, f"{work}/market_events", "loaded")["rows"]))
     except Exception as exc:  # recorded in the run log, then raised
-        status, error = "failed", str(exc)[:1000]
+        status, error = "failed", str(exc)
         raise
     finally:
         ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

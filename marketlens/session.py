@@ -10,13 +10,12 @@ Two settings matter for correctness:
   consumers do.  Without it such documents parse as NULL.
 
 Work folders (written tables, checkpoints) live under the folder the cluster
-names in ``spark.checkpoint.dir``.  Only when no folder is configured, as in a
-local test session, a fresh temporary folder is created and registered.
+names in ``spark.checkpoint.dir``.  A session that names none uses a folder in
+its warehouse, which all executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,8 +34,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  If
-    neither is set, a new local folder is created and registered; that only
-    happens in local sessions, which have no shared storage to name.
+    neither is set, a folder in the warehouse is registered.
     """
     conf_dir = spark.conf.get(CHECKPOINT_CONF, None)
     if conf_dir:
@@ -48,10 +46,10 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # The context appends a unique sub-folder; use its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
-    local = tempfile.mkdtemp(prefix="marketlens-")
-    spark.conf.set(CHECKPOINT_CONF, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/marketlens-work"
+    spark.conf.set(CHECKPOINT_CONF, folder)
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

@@ -30,19 +30,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Lazily read one named table."""
     return spark.read.parquet(table_path(base_dir, name))
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Redistribute an input that has fewer partitions than the cluster has
-    cores, so that per-row work (JSON parsing) runs on all of them.
-
-    Large inputs already arrive in many file splits and pass through
-    unchanged; a small input, such as a single Parquet row group, is spread
-    by one round-robin shuffle."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the input as it is
-        return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df

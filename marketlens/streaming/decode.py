@@ -6,13 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.ingest import is_object_text
+
 # The fields the streaming consumer reads from each message.
 EVENT_SCHEMA = (
     "id string, title string, category string, active string, closed string, volume double, liquidity double"
 )
-# Exact accumulator for volume sums, so totals do not depend on the order
-# in which micro-batches add them up.
-SUM_TYPE = "decimal(38,12)"
 
 
 def decode_events(messages: DataFrame) -> DataFrame:
@@ -21,8 +20,13 @@ def decode_events(messages: DataFrame) -> DataFrame:
     Strings keep their text (a boolean becomes "true"/"false", a number,
     object or array its JSON text); volume and liquidity accept JSON numbers
     only.  A value that is not a JSON object gives NULL in all seven."""
-    data = F.from_json(F.col("value").cast("string"), EVENT_SCHEMA)
-    return messages.select("partition", "offset", data.alias("_e")).select("partition", "offset", "_e.*")
+    texts = messages.select("partition", "offset", F.col("value").cast("string").alias("value"))
+    data = F.when(is_object_text("value"), F.from_json("value", EVENT_SCHEMA))
+    events = texts.select("partition", "offset", data.alias("_e")).select("partition", "offset", "_e.*")
+    # The parser also reads texts such as "NaN" as doubles; JSON numbers are finite.
+    return events.withColumns({
+        name: F.when(F.abs(name) < F.lit(float("inf")), F.col(name)) for name in ("volume", "liquidity")
+    })
 
 
 def category_totals(events: DataFrame) -> DataFrame:
@@ -31,15 +35,10 @@ def category_totals(events: DataFrame) -> DataFrame:
     category, no watermark since totals never close) or on a batch."""
     agg = events.groupBy("category").agg(
         F.count(F.lit(1)).alias("event_count"),
-        F.sum(F.col("volume").try_cast(SUM_TYPE)).alias("_vsum"),
-        F.count("volume").alias("_vcnt"),
-    )
-    return agg.select(
-        "category",
-        "event_count",
-        F.when(F.col("_vcnt") > 0, F.col("_vsum").cast("double") / F.col("_vcnt")).alias("avg_volume"),
-        F.col("_vsum").cast("double").alias("total_volume"),
+        F.avg("volume").alias("avg_volume"),
+        F.sum("volume").alias("total_volume"),
     )
+    return agg.select("category", "event_count", "avg_volume", "total_volume")
 
 
 def newest_totals(table: DataFrame) -> DataFrame:

@@ -26,9 +26,6 @@ log = logging.getLogger(__name__)
 
 # Messages per landing batch.
 BATCH_SIZE = 100
-# Batches capped at this many messages are processed as one partition: one
-# task, one file per batch and no shuffle for the per-partition records.
-SINGLE_TASK_BATCH = 10_000
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -37,6 +34,12 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _print_rows(batch: DataFrame, batch_id: int) -> None:
+    """Print every row of a micro-batch as JSON, one partition at a time."""
+    for row in batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+        print(batch_id, row[0])
+
+
 def stream_decode_events(spark: SparkSession, topic, sink: str | None, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Stateless decode of every message into the seven fields, appended to
@@ -45,7 +48,7 @@ def stream_decode_events(spark: SparkSession, topic, sink: str | None, checkpoin
     prepare(spark)
     decoded = decode_events(stream_topic(spark, topic))
     if sink is None:
-        writer = decoded.writeStream.format("console").option("truncate", "false").option("numRows", 1000)
+        writer = decoded.writeStream.foreachBatch(_print_rows)
     else:
         writer = decoded.writeStream.format("parquet").option("path", sink)
     return _start(writer.outputMode("append"), checkpoint, available_now)
@@ -97,11 +100,11 @@ BATCH_LOG_SQL = """
 SELECT 'batch_inserts' AS kind, CAST(:stamp AS TIMESTAMP_NTZ) AS timestamp, 'raw_events' AS collection,
        CAST(:written AS BIGINT) AS count, CAST(:elapsed AS BIGINT) AS duration_ms,
        CAST(NULL AS STRING) AS topic, CAST(NULL AS INT) AS partition, CAST(NULL AS BIGINT) AS offset,
-       CAST(NULL AS INT) AS messages_count, CAST(NULL AS BIGINT) AS lag, CAST(NULL AS STRING) AS consumer_group,
+       CAST(NULL AS BIGINT) AS messages_count, CAST(NULL AS BIGINT) AS lag, CAST(NULL AS STRING) AS consumer_group,
        CAST(NULL AS STRING) AS source, CAST(NULL AS STRING) AS error_type, CAST(NULL AS STRING) AS error_message,
        CAST(NULL AS STRING) AS stack_trace, CAST(NULL AS STRING) AS context
 UNION ALL
-SELECT 'topic_metrics', CAST(:stamp AS TIMESTAMP_NTZ), NULL, NULL, NULL, topic, partition, max(offset), CAST(count(*) AS INT),
+SELECT 'topic_metrics', CAST(:stamp AS TIMESTAMP_NTZ), NULL, NULL, NULL, topic, partition, max(offset), count(*),
        NULL, :consumer_group, NULL, NULL, NULL, NULL, NULL
 FROM {view}
 GROUP BY topic, partition
@@ -135,14 +138,11 @@ def stream_land_raw(spark: SparkSession, topic, raw: str, checkpoint: str, as_of
     prepare(spark)
     messages = stream_topic(spark, topic, max_per_trigger=max_per_trigger, segments_per_trigger=1)
 
-    single_task = max_per_trigger <= SINGLE_TASK_BATCH
     view = f"landing_batch_{uuid.uuid4().hex[:12]}"
     log_sql = BATCH_LOG_SQL.format(view=view, is_object=ingest.OBJECT_TEXT_SQL.format(col="value"))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
-        if single_task:
-            batch = batch.coalesce(1)
         batch = batch.persist()
         try:
             obs = Observation(f"land_{batch_id}")
@@ -154,7 +154,7 @@ def stream_land_raw(spark: SparkSession, topic, raw: str, checkpoint: str, as_of
             log = batch.sparkSession.sql(log_sql, args={
                 "stamp": as_of.isoformat(sep=" "), "written": written, "elapsed": elapsed, "consumer_group": consumer_group,
             })
-            write_batch(log if single_task else log.coalesce(1), batch_log, batch_id)
+            write_batch(log, batch_log, batch_id)
         finally:
             batch.sparkSession.catalog.dropTempView(view)
             batch.unpersist()
@@ -186,7 +186,7 @@ def stream_topic_metrics(spark: SparkSession, topic, table: str, checkpoint: str
 
     def record(batch: DataFrame, batch_id: int) -> None:
         rows = batch.groupBy("topic", "partition").agg(
-            F.count(F.lit(1)).cast("int").alias("messages_count"), F.max("offset").alias("offset")
+            F.count(F.lit(1)).alias("messages_count"), F.max("offset").alias("offset")
         ).select(
             ts_lit(as_of).alias("timestamp"), "topic", "partition", "offset", "messages_count",
             F.lit(None).cast("bigint").alias("lag"), F.lit(consumer_group).alias("consumer_group"),
