@@ -87,3 +87,44 @@ def test_read_json_lines(spark):
     assert [r.doc_id for r in rows[:2]] == ["65a1b2c3d4e5f60718293a4b", "d2"]
     assert len(rows) == 3 and len(rows[2].doc_id) == 24
     assert [json.loads(r.payload) for r in rows] == [{"title": "a"}, {"title": "b"}, {"title": "c"}]
+
+
+def test_second_landing_adds_nothing(spark, mid_dir, tmp_path):
+    from marketlens.plans import ingest as jobs
+
+    target, errors = str(tmp_path / "raw"), str(tmp_path / "errors")
+    first = jobs.land_raw_documents(spark, mid_dir, target=target, errors=errors).count()
+    logged = spark.read.parquet(errors).count()
+    assert first > 0 and logged > 0
+    assert jobs.land_raw_documents(spark, mid_dir, target=target, errors=errors).count() == 0
+    assert spark.read.parquet(target).count() == first
+    assert spark.read.parquet(errors).count() == logged
+
+
+def test_text_after_an_object_is_refused(spark):
+    from marketlens.operators.ingest import is_object_text
+
+    texts = ['{"a":1}', ' {"a":{}} ', '{"a":1} junk', '{"a":1},{"b":2}', '{"a":1', "[]", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string")
+    assert [r.i for r in rows.where(is_object_text("value")).orderBy("i").collect()] == [0, 1]
+
+
+def test_fan_out_continues_the_order_of_the_collection(spark, mid_dir, tmp_path):
+    from marketlens.plans import ingest as jobs
+
+    collection = str(tmp_path / "raw")
+    for _ in range(2):
+        jobs.fan_out_events(spark, mid_dir, "collection", collection=collection)
+    seqs = sorted(r.seq for r in spark.read.parquet(collection).select("seq").collect())
+    assert seqs == list(range(1, len(seqs) + 1))
+
+
+def test_polled_events_reach_the_curated_table(spark, mid_dir, tmp_path):
+    from marketlens.plans.pipeline import hourly_refresh_run
+
+    steps = {r.step: r.row_count for r in hourly_refresh_run(spark, mid_dir, work=str(tmp_path)).collect()}
+    landed = spark.read.parquet(f"{tmp_path}/raw_new")
+    assert steps["landed"] >= steps["polled"] > 0
+    assert landed.select("seq").distinct().count() == landed.count()
+    table = spark.read.parquet(f"{tmp_path}/market_events")
+    assert table.join(landed, "doc_id").count() > 0

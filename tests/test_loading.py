@@ -150,3 +150,24 @@ def test_skew_join_equals_plain_join_and_splits_the_hot_key(spark):
     counts = large.where("k IS NOT NULL").groupBy("k").agg(F.count(F.lit(1)).alias("n"))
     hot = {r.k: r._splits for r in hot_keys(counts, ["k"], "n", 8).collect()}
     assert set(hot) == {"hot"} and hot["hot"] > 8
+
+
+def test_dense_ids_on_wide_rows_from_several_files(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from marketlens.operators.ids import assign_ids
+
+    path = str(tmp_path / "rows")
+    spark.range(0, 150_000, 1, 9).select(
+        (F.col("id") * 7919 % 150_001).alias("seq"), F.sha2(F.col("id").cast("string"), 256).alias("text"),
+        F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("more")).write.parquet(path)
+    numbered = assign_ids(spark.read.parquet(path), ["seq"]).select("seq", "id", "text").toPandas().sort_values("seq")
+    assert numbered["id"].tolist() == list(range(1, 150_001))
+
+
+def test_upsert_logs_every_rejected_document_once(spark, mid_dir, tmp_path):
+    errors = str(tmp_path / "errors")
+    loading.load_curated_upsert(spark, mid_dir, errors=errors)
+    rejected = {r.mode: r.rejected_count for r in loading.load_report(spark, mid_dir).collect()}["upsert"]
+    logged = spark.read.parquet(errors)
+    assert logged.count() == logged.select("doc_id").distinct().count() == rejected
