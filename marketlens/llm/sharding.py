@@ -23,17 +23,22 @@ UNITS = 16_384
 """Units that small groups are gathered into, and the bound on single ones."""
 
 
+LEAST_LAG = 0.001
+"""Part of a shard's share of bytes by which shards may always differ."""
+
+
 def place_units(units: np.ndarray, shards: int) -> np.ndarray:
     """A shard for each row of ``units`` (bytes, tokens, rows), largest units first.
 
-    Bytes weigh most, so that shards end near equal in bytes; tokens and rows
-    decide among shards that are alike."""
-    weights = np.array([1.0, 0.1, 0.1])
+    Shards that lag behind the emptiest in bytes by no more than the unit's own
+    bytes are open to it, and the largest dot product decides among them.  Units
+    shrink, so the shards end near equal in bytes even if one text fills many rows."""
     shares = units / np.maximum(units.sum(axis=0), 1)
     residual = np.full((shards, units.shape[1]), 1 / shards)
     chosen = np.zeros(len(units), np.int64)
     for unit in np.argsort(-units[:, 0], kind="stable"):
-        chosen[unit] = np.argmax(residual @ (shares[unit] * weights))
+        is_open = residual[:, 0] >= residual[:, 0].max() - max(shares[unit, 0], LEAST_LAG / shards)
+        chosen[unit] = np.argmax(np.where(is_open, residual @ shares[unit], -np.inf))
         residual[chosen[unit]] -= shares[unit]
     return chosen
 
