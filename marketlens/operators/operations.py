@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import pct_rounded, since, ts_lit
@@ -139,6 +139,24 @@ def snapshot_history(stats: DataFrame) -> DataFrame:
     ).orderBy(F.col("collection_name").asc_nulls_last())
 
 
+def collection_growth(stats: DataFrame) -> DataFrame:
+    """Per collection and day: the last snapshot's document count, its size in
+    megabytes, and the documents added since the collection's previous day.
+
+    Only rows that record ``size_bytes`` as a number are snapshots."""
+    size = F.try_variant_get(F.try_parse_json("metadata"), "$.size_bytes", "variant")
+    is_number = F.schema_of_variant(size).rlike("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)")
+    snapshots = stats.where(is_number).select(
+        "collection_name", F.date_trunc("day", "timestamp").cast("timestamp_ntz").alias("day"), "timestamp", "id",
+        "document_count", F.try_variant_get(size, "$", "double").alias("size_bytes"))
+    last = F.max_by(F.struct("document_count", "size_bytes"), F.struct("timestamp", "id"))
+    days = snapshots.groupBy("collection_name", "day").agg(last.alias("_last")).select("collection_name", "day", "_last.*")
+    previous = F.lag("document_count").over(Window.partitionBy("collection_name").orderBy("day"))
+    return days.select(
+        "collection_name", "day", "document_count", F.round(F.col("size_bytes") / 1048576, 2).alias("size_mb"),
+        (F.col("document_count") - previous).alias("documents_added"))
+
+
 def collection_health(stats: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per collection, over rows since midnight of ``as_of``'s day: the last
     time, minutes since it (fractional) and the number of rows."""

@@ -101,6 +101,10 @@ def volume_quantiles_by_category(spark: SparkSession, base_dir: str) -> DataFram
     return reports.volume_quantiles_by_category(_events(spark, base_dir))
 
 
+def preview(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    return rankings.preview(_events(spark, base_dir), n)
+
+
 def top_volume(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:
     return rankings.top_volume(_events(spark, base_dir), n)
 

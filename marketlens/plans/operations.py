@@ -85,6 +85,10 @@ def batch_write_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return operations.batch_write_summary(_table(spark, base_dir, "batch_inserts"))
 
 
+def collection_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    return operations.collection_growth(_table(spark, base_dir, "collection_stats"))
+
+
 def snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return operations.snapshot_history(_table(spark, base_dir, "collection_stats"))
 

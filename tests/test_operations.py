@@ -144,3 +144,23 @@ def test_event_volume_history(spark, root, folder):
         assert (r.min_volume, r.max_volume) == ((min(vols), max(vols)) if vols else (None, None))
         checked += 1
     assert checked >= len(per_event) - 5
+
+
+def test_collection_growth(spark):
+    from marketlens.operators.operations import collection_growth
+
+    rows = spark.sql("""
+        SELECT id, timestamp_ntz'2026-05-01 00:00:00' + make_interval(0, 0, 0, d, h) AS timestamp, name AS collection_name, n AS document_count, m AS metadata
+        FROM VALUES (1L, 0, 1, 'a', 5L, '{"size_bytes": 1048576}'), (2L, 0, 1, 'a', 7L, '{"size_bytes": 1572864}'),
+                    (3L, 2, 0, 'a', 4L, '{"size_bytes": 5243}'), (4L, 3, 0, 'a', 9L, '{"size_bytes": "8"}'), (5L, 0, 0, NULL, NULL, '{"size_bytes": 0}')
+             AS t(id, d, h, name, n, m)""")
+    found = {(r.collection_name, r.day.day): (r.document_count, r.size_mb, r.documents_added) for r in collection_growth(rows).collect()}
+    assert found == {("a", 1): (7, 1.5, None), ("a", 3): (4, 0.01, -3), (None, 1): (None, 0.0, None)}
+
+
+def test_preview_returns_rows_of_the_table(spark, mid_dir):
+    from marketlens.plans.curated_reports import preview
+
+    table = spark.read.parquet(f"{mid_dir}/market_events.parquet")
+    shown = preview(spark, mid_dir)
+    assert shown.columns == table.columns and shown.count() == 10 and shown.exceptAll(table).count() == 0
