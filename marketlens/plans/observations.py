@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import observations
-from marketlens.session import prepare
+from marketlens.operators import event_history, observations
+from marketlens.session import prepare, run_dir
+from marketlens.sources.collections import append_rows, read_collection
 from marketlens.sources.tables import read_table
 
 
@@ -28,3 +31,26 @@ def frequent_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def event_volume_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return observations.event_volume_history(_raw(spark, base_dir))
+
+
+def category_volume_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return event_history.category_volume_trend(_raw(spark, base_dir))
+
+
+def event_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each event's change history; the runs it is joined from are stored once."""
+    runs = run_dir(spark, "unchanged_runs")
+    append_rows(event_history.unchanged_runs(_raw(spark, base_dir)), runs, "unchanged_runs")
+    return event_history.event_versions(read_collection(spark, runs))
+
+
+def outcome_price_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    return event_history.outcome_price_bars(_raw(spark, base_dir))
+
+
+# Volumes from here on are forecast unless the caller names another time.
+FORECAST_CUT = dt.datetime(2026, 7, 1)
+
+
+def forecast_event_volume(spark: SparkSession, base_dir: str, cut: dt.datetime = FORECAST_CUT) -> DataFrame:
+    return event_history.forecast_event_volume(_raw(spark, base_dir), cut)

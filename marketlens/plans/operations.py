@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import census, operations, reports
+from marketlens.operators import census, operations, reports, tracing
 from marketlens.plans.reference_time import resolve
 from marketlens.session import prepare, run_dir
 from marketlens.sources.collections import append_rows, read_collection, replace_collection
@@ -48,6 +48,14 @@ def latest_runs(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     return operations.latest_runs(_runs(spark, base_dir), n)
 
 
+def attribute_errors_to_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tracing.attribute_errors_to_runs(_table(spark, base_dir, "error_logs"), _runs(spark, base_dir))
+
+
+def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tracing.consumer_lag(_table(spark, base_dir, "topic_metrics"), _table(spark, base_dir, "feed_messages"))
+
+
 def latest_errors(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     return operations.latest(_table(spark, base_dir, "error_logs"), "timestamp", "id", n)
 

@@ -138,3 +138,55 @@ def hourly_refresh_run(spark: SparkSession, base_dir: str, as_of: dt.datetime |
     return spark.createDataFrame(
         [(run_id, step, n) for step, n in steps], "run_id string, step string, row_count bigint"
     )
+
+
+# Topic under which a backfill sends the events of stored feed pages.
+BACKFILL_TOPIC = "feed_pages"
+
+
+def _backfill(spark: SparkSession, pages: DataFrame, work: str) -> int:
+    """Fill the folders of ``work``, each from the one before it; returns the rows loaded."""
+    # A polled event's page and place in it are its position in the topic.
+    events = ingest.feed_messages(pages).join(pages.select("page_id", F.col("fetched_at").alias("timestamp")), "page_id").select(
+        F.lit(BACKFILL_TOPIC).alias("topic"), F.col("position").alias("partition"), F.col("page_id").alias("offset"), "timestamp", "value")
+    replace_collection(events, f"{work}/topic", "backfill_topic")
+    messages = read_collection(spark, f"{work}/topic")
+    as_of = resolve(None, pages, "fetched_at")
+    landed = assign_ids(ingest.land_documents(messages, as_of).drop("seq"), ["offset", "partition"], 1, name="seq")
+    replace_collection(landed, f"{work}/raw_documents", "backfill_raw")
+    replace_collection(cleaning.clean_documents(read_collection(spark, f"{work}/raw_documents")), f"{work}/cleaned", "backfill_cleaned")
+    checked = staged_checks(spark, read_collection(spark, f"{work}/cleaned"), path=f"{work}/checks")
+    loaded = replace_collection(load.refresh(validate.valid_rows(checked), as_of), f"{work}/market_events", "backfill_loaded")["rows"]
+    errors = ingest.rejected_pages(pages).unionByName(ingest.decode_errors(messages, as_of)).unionByName(
+        load.reject_error_log(checked, as_of).drop("doc_id"))
+    replace_collection(errors, f"{work}/error_logs", "backfill_errors")
+    return loaded
+
+
+def backfill_from_feed(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Fill an empty curated table from the stored feed pages and tell what became
+    of every polled event: loaded, rejected (with the broken rules) or not landed.
+
+    The topic, both collections, the table and the error log under ``work`` are
+    rebuilt from the pages, so a second run adds nothing to them; the run log grows."""
+    prepare(spark)
+    work = work or run_dir(spark, "backfill")
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    status, error, loaded = "success", None, 0
+    try:
+        loaded = _backfill(spark, read_table(spark, base_dir, "feed_pages"), work)
+    except Exception as exc:  # recorded in the run log, then raised
+        status, error = "failed", str(exc)
+        raise
+    finally:
+        ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        append_rows(run_records(uuid.uuid4().hex[:24], RUN_TYPE, started, ended, status, loaded, error, spark),
+                    f"{work}/run_events", "run_log")
+    events = read_collection(spark, f"{work}/topic").select(
+        F.col("offset").alias("page_id"), F.col("partition").alias("position"),
+        ingest.document_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("doc_id"))
+    rules = F.array_sort(F.array_distinct(F.transform("_rejects", lambda r: r["rule"])))
+    fate = F.when(F.col("_rejects").isNull(), "not_landed").when(F.size("_rejects") > 0, "rejected").otherwise("loaded")
+    return events.join(read_collection(spark, f"{work}/checks/checked"), "doc_id", "left").select(
+        "page_id", "position", fate.alias("fate"), F.when(F.size("_rejects") > 0, rules).alias("broken_rules"),
+        "condition_id", "title", "category", "volume_num", "end_date")

@@ -19,7 +19,7 @@ from marketlens.operators import ingest
 from marketlens.operators.cleaning import drop_keys
 from marketlens.session import prepare
 from marketlens.sources.topic import stream_topic
-from marketlens.streaming.decode import category_totals, decode_events
+from marketlens.streaming.decode import category_totals, decode_events, hourly_quality, quality_alerts
 from marketlens.streaming.sinks import write_batch
 
 log = logging.getLogger(__name__)
@@ -59,14 +59,24 @@ def stream_category_totals(spark: SparkSession, topic, sink: str, checkpoint: st
     """Running all-time totals per category; after each micro-batch the
     complete totals replace the Parquet folder ``sink``."""
     prepare(spark)
-    totals = category_totals(decode_events(stream_topic(spark, topic)))
+    return _replace_each_batch(category_totals(decode_events(stream_topic(spark, topic))), sink, checkpoint, available_now)
+
 
+def _replace_each_batch(totals: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(sink)
 
     return _start(totals.writeStream.outputMode("complete").foreachBatch(replace), checkpoint, available_now)
 
 
+def stream_hourly_quality(spark: SparkSession, topic, sink: str, checkpoint: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """Share of events with image and icon per hour of message time, with an
+    alert where it is low; each micro-batch replaces the Parquet folder ``sink``."""
+    prepare(spark)
+    return _replace_each_batch(quality_alerts(hourly_quality(stream_topic(spark, topic))), sink, checkpoint, available_now)
+
+
 def stream_totals_to_table(spark: SparkSession, topic, table: str, checkpoint: str,
                            available_now: bool = True, on_batch=None) -> StreamingQuery:
     """Append, per micro-batch, the running totals of the categories that

@@ -34,6 +34,8 @@ JOBS = {
     "expire_old_events": False,
     "expire_old_stats": False,
     "run_failure_rate": True,
+    "consumer_lag": False,
+    "attribute_errors_to_runs": False,
 }
 
 
