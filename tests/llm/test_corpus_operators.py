@@ -10,6 +10,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from marketlens.llm import (
     url_rules,
     warc,
 )
+from marketlens.llm.words import find_words, text_blocks
 
 WORDS = "time river stone garden window paper light north street music winter bread letter silver market " \
         "cloud engine forest island mirror".split()
@@ -254,3 +256,18 @@ def test_text_scores(documents, empty):
         assert (row.n_tokens, row.n_known) == (len(words), sum(counts[word] > 0 for word in words))
         assert row.base_score == pytest.approx(sum(np.log10((counts[word] + 1) / (total + len(counts) + 1)) for word in words))
     assert text_scores.score_texts(empty, held).count() == 0
+
+
+def test_case_and_white_space_do_not_change_a_score(spark, monkeypatch):
+    train = text_scores.train
+    monkeypatch.setattr(text_scores, "train", lambda windows, counts: train(windows, counts, steps=30))
+    rows = [(1, "One river, two rivers"), (3, " one  river,\nTWO\trivers ")]
+    rows += [(2 * i, prose(i, 80)) for i in range(1, 20)]
+    found = text_scores.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 2 == 1)
+    one, other = [r.score for r in found.where("held_out").collect()]
+    assert one == pytest.approx(other, rel=1e-5)
+
+
+def test_repetition_is_the_share_of_the_words_before():
+    block = next(text_blocks(pa.array(["a b a a", "", "b a b"])))
+    assert text_scores.repetition(find_words(block)).tolist() == pytest.approx([0, 0, 1 / 2, 2 / 3, 0, 0, 1 / 2])
