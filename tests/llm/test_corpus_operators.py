@@ -271,3 +271,17 @@ def test_case_and_white_space_do_not_change_a_score(spark, monkeypatch):
 def test_repetition_is_the_share_of_the_words_before():
     block = next(text_blocks(pa.array(["a b a a", "", "b a b"])))
     assert text_scores.repetition(find_words(block)).tolist() == pytest.approx([0, 0, 1 / 2, 2 / 3, 0, 0, 1 / 2])
+
+
+def test_the_model_learns_from_every_token(spark, monkeypatch):
+    train = text_scores.train
+    monkeypatch.setattr(text_scores, "train", lambda windows, counts: train(windows, counts, steps=5))
+    monkeypatch.setattr(text_scores, "TRAINING_DOCUMENTS", 1)
+    texts = [prose(i, 30 * i) for i in range(1, 30)] + ["", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3)
+    encoder = tokens.subword_encoder()
+    ids = encoder.encode(pa.array(texts))
+    counts = np.bincount(np.concatenate([np.append(one, encoder.end) for one in ids]), minlength=len(encoder.after_space))
+    model = text_scores.train_attention(rows)
+    assert model.emissions[:, 0] == pytest.approx((counts + 1) / (counts.sum() + len(counts)), rel=1e-4)
+    assert model.emissions.sum(axis=0, dtype=np.float64) == pytest.approx(1, rel=1e-5)
