@@ -1,8 +1,8 @@
 """Main text of web pages by composite text density.
 
 A node's density is its characters per tag, lowered where the characters are
-links.  Text nodes of an article are dense and lie side by side, so the node
-whose children's densities have the largest sum holds the article.
+links.  Text nodes of an article are dense and lie side by side, so the nodes
+whose children's densities have the largest sums hold the article.
 """
 
 from __future__ import annotations
@@ -150,23 +150,52 @@ def measure(nodes: list[Node]) -> None:
             node.parent.density_sum += node.density
 
 
-def main_node(nodes: list[Node]) -> Node:
-    """The subtree with the largest density sum among those at least as dense as the
-    sparsest node between that maximum and the body.  An article that contains it is
-    taken whole."""
-    best = max(nodes, key=lambda node: 0.0 if node.dropped else node.density_sum)
-    path = [best]
-    while path[-1].parent is not None:
-        path.append(path[-1].parent)
-    threshold = min(node.density for node in path)
-    dense = [node for node in nodes if not node.dropped and node.density >= threshold and node.density_sum > 0]
-    best = max(dense, key=lambda node: node.density_sum, default=best)
-    node = best
+def main_nodes(nodes: list[Node]) -> list[Node]:
+    """The subtrees that hold the article, in page order; none lies in another.
+
+    The sparsest node from the one with the page's largest density sum up to the body
+    sets a threshold.  From the body down, every node that reaches it gives the part of
+    it with the largest sum, so an article spread over several blocks is found whole.
+    An ``article`` or ``main`` around such a part is taken whole, and if the page's
+    largest sum lies in one, nothing outside of them is."""
+    value = lambda node: max(node.density_sum, node.density)
+    largest = {node: node for node in nodes}
+    for node in reversed(nodes):
+        if node.parent is not None and not node.dropped and value(largest[node]) > value(largest[node.parent]):
+            largest[node.parent] = largest[node]
+    best = node = largest[nodes[0]]
+    threshold = best.density
+    while node is not None:
+        threshold = min(threshold, node.density)
+        node = node.parent
+
+    is_marked = _marked(best) is not None
+    dense, chosen = set(), set()
+    for node in nodes:
+        if not node.dropped and node.density >= threshold and (node.parent is None or node.parent in dense):
+            dense.add(node)
+            part = largest[node]
+            marked = _marked(part)
+            if marked is not None or not is_marked:
+                chosen.add(marked or part)
+    inside, tops = set(), []
+    for node in nodes:
+        if node.parent in inside:
+            inside.add(node)
+        elif node in chosen:
+            inside.add(node)
+            tops.append(node)
+    return tops
+
+
+def _marked(node: Node | None) -> Node | None:
+    """The outermost ``article`` or ``main`` that a node is or lies in."""
+    found = None
     while node is not None:
         if node.tag in ("article", "main"):
-            best = node
+            found = node
         node = node.parent
-    return best
+    return found
 
 
 def block_texts(top: Node) -> list[str]:
@@ -203,7 +232,7 @@ def main_text(html: str | None) -> str:
     builder.close()
     nodes = [node for node in builder.nodes if not _under_dropped(node)]
     measure(nodes)
-    return "\n".join(block_texts(main_node(nodes)))
+    return "\n".join(text for node in main_nodes(nodes) for text in block_texts(node))
 
 
 def _under_dropped(node: Node) -> bool:

@@ -200,6 +200,14 @@ def test_main_text():
     assert [html_text.main_text(one) for one in (None, "", "<nav>x</nav>", "plain")] == ["", "", "", "plain"]
 
 
+def test_an_article_in_several_blocks_is_whole():
+    blocks = [[prose(10 * i + j, 60) for j in range(5)] for i in range(3)]
+    sections = "".join("<section>" + "".join(f"<p>{text}</p>" for text in block) + "</section>" for block in blocks)
+    links = "<div>" + "".join(f"<p><a href=/{i}>Page {i}</a></p>" for i in range(9)) + "</div>"
+    page = f"<html><body>{links}<div>{sections}</div>{links}</body></html>"
+    assert html_text.main_text(page).split("\n") == [" ".join(text.split()) for block in blocks for text in block]
+
+
 def test_url_rules(spark):
     urls = ["http://x.NET/a", "https://www.example.net/en/1", "http://example.com/de/", "http://notexample.com/de/", "http://a.org/fr/x?y", "a.net/x", None, ""]
     seen = [(i, f"http://{'win' if i % 3 == 0 else 'ok'}{i % 7}.a.org/{'play' if i % 2 else 'x'}/{i}", i % 3 == 0 and i % 2 == 1) for i in range(2000)]
