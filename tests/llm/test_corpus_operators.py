@@ -293,3 +293,16 @@ def test_the_model_learns_from_every_token(spark, monkeypatch):
     model = text_scores.train_attention(rows)
     assert model.emissions[:, 0] == pytest.approx((counts + 1) / (counts.sum() + len(counts)), rel=1e-4)
     assert model.emissions.sum(axis=0, dtype=np.float64) == pytest.approx(1, rel=1e-5)
+
+
+def test_long_words_have_no_least_probability(spark, monkeypatch):
+    train = text_scores.train
+    monkeypatch.setattr(text_scores, "train", lambda windows, counts: train(windows, counts, steps=30))
+    # Made-up runs of characters without white space, the second twice as long.
+    pick = random.Random(4)
+    signs = "".join(chr(pick.randrange(0x4E00, 0x9000)) for _ in range(800))
+    rows = [(1, signs[:400]), (3, signs)] + [(2 * i, prose(i, 80)) for i in range(1, 20)]
+    found = text_scores.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 2 == 1)
+    scores = {row.doc_id: row.score for row in found.where("held_out").collect()}
+    assert scores[1] < -1000
+    assert scores[3] / scores[1] == pytest.approx(2, rel=0.1)
