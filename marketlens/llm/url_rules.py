@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from marketlens.sources.tables import read_table
 
 BAD = "bad page"
-LEAST_SUPPORT = 0.002
 LEAST_CONFIDENCE = 0.6
 LEAST_PAGES = 20
 
@@ -66,17 +65,16 @@ def stated_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...])
     return F.coalesce(*fits) if fits else F.lit(None).cast("string")
 
 
-def mine_rules(labelled: DataFrame, least_support: float = LEAST_SUPPORT, least_confidence: float = LEAST_CONFIDENCE,
-               least_pages: int = LEAST_PAGES) -> DataFrame:
+def mine_rules(labelled: DataFrame, least_confidence: float = LEAST_CONFIDENCE, least_pages: int = LEAST_PAGES) -> DataFrame:
     """Combinations of URL parts that mark bad pages: ``parts``, ``confidence``, ``support``.
 
     ``labelled`` has ``url`` and a boolean ``bad``; rows without a label are left out.
-    A rule needs ``least_pages`` bad pages besides its share of all pages."""
+    A rule needs ``least_pages`` bad pages, however many pages there are."""
     known = labelled.where("bad is not null")
     items = known.select(F.when(F.col("bad"), F.array_append(url_parts(F.col("url")), F.lit(BAD)))
                          .otherwise(url_parts(F.col("url"))).alias("items"))
-    pages = known.count()
-    support = min(1.0, max(least_support, least_pages / max(pages, 1)))
+    # Half a page less, as the share is multiplied by the pages again and rounded up.
+    support = min(1.0, (least_pages - 0.5) / max(known.count(), 1))
     rules = FPGrowth(itemsCol="items", minSupport=support, minConfidence=least_confidence).fit(items).associationRules
     return rules.where(F.array_contains("consequent", BAD)).select(F.col("antecedent").alias("parts"), "confidence", "support")
 
@@ -106,10 +104,14 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: tuple[tuple[str, st
         F.coalesce(stated, F.when(F.col("matched"), "block").otherwise("allow")).alias("verdict"))
 
 
+def document_number(url: Column) -> Column:
+    """The number in the last part of a URL's path, which names the document that the page holds."""
+    return F.regexp_extract(url_path(url), r"/([0-9]{1,18})(?:\.[A-Za-z0-9]+)?/?$", 1).try_cast("long")
+
+
 def judged_pages(spark, base_dir: str) -> DataFrame:
     """Verdicts on all URLs of ``pages``.  A page counts as bad where ``labels`` calls the
-    document of the same number low in quality or toxic."""
+    document that its URL names low in quality or toxic."""
     pages = read_table(spark, base_dir, "pages")
-    labels = read_table(spark, base_dir, "labels").select(
-        F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    return judge_urls(pages, pages.select("page_id", "url").join(labels, "page_id").select("url", "bad"))
+    labels = read_table(spark, base_dir, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    return judge_urls(pages, pages.select("url", document_number(F.col("url")).alias("doc_id")).join(labels, "doc_id").select("url", "bad"))

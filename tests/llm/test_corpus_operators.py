@@ -220,6 +220,17 @@ def test_url_rules(spark):
     assert all((found[i].verdict == "block") == bad for i, _, bad in seen)
 
 
+def test_a_small_bad_site_is_found_among_many_pages(spark, tmp_path):
+    # Page i holds document 50000 - i; all 25 documents of one site are bad.
+    pages = spark.range(20_000).select(F.col("id").alias("page_id"), F.concat(
+        F.when(F.col("id") < 25, F.lit("http://win.a.org/x/")).otherwise(F.lit("http://ok.a.org/x/")), 50_000 - F.col("id"), F.lit(".html?p=1")).alias("url"))
+    labels = spark.range(30_001, 50_001).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"), (F.col("id") > 49_975).cast("int").alias("toxic"))
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    found = url_rules.judged_pages(spark, str(tmp_path)).where("verdict = 'block'").collect()
+    assert sorted(row.page_id for row in found) == list(range(25))
+
+
 def test_passages_are_found_in_whole_texts(spark, documents, empty):
     items = [(1, prose(50, 40)), (2, prose(51, 18)), (3, "three short words"), (4, None)]
     texts = [(100, LONG + " " + items[0][1] + " " + prose(60, 30)), (101, prose(61, 80) + "\n" + items[1][1].upper() + "!! " + prose(62, 9)),
