@@ -175,8 +175,9 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, shingle_words
     full = signed.where("n_shingles > 0 and id is not null")
     copies = full.groupBy("low", "high", "n_shingles").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     copies = stage(full.select("id", "low", "high", "n_shingles").join(copies.where("first != last"), ["low", "high", "n_shingles"])
-                   .where("id != first").select("id", "first").distinct(), "copies")
-    single = full.join(copies, "id", "left_anti")
+                   .where("id != first").distinct().drop("last"), "copies")
+    # An id may have other texts besides the copy, which stay.
+    single = full.join(copies, ["id", "low", "high", "n_shingles"], "left_anti")
 
     members = single.select("id", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")

@@ -86,6 +86,13 @@ def test_near_duplicates_equal_brute_force(documents, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_a_repeated_id_keeps_the_links_of_all_its_texts(spark):
+    copied, other = prose(70, 200), prose(71, 200)
+    rows = [(1, copied), (5, copied), (5, other), (9, changed(other, 100))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id, row.component_id) for row in found) == [(1, 1), (5, 1), (5, 1), (9, 1)]
+
+
 def test_split_groups_are_compared_whole(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", 3)
     monkeypatch.setattr(near_duplicates, "GROUP_ROWS", 3)
