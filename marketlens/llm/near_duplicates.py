@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
 from marketlens.llm.groups import map_groups, pair_blocks, spanning_links
+from marketlens.llm.id_filter import likely_rows
 from marketlens.llm.staging import stage
 from marketlens.llm.words import find_words, mix, shingle_set, text_blocks
+from marketlens.operators.skew import skew_join
 from marketlens.sources.tables import read_table
 
 SAMPLES = 240
@@ -173,9 +175,11 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, shingle_words
                          "id long, n_shingles long, low long, high long, bands array<long>, sketch binary"),
         "signatures")
     full = signed.where("n_shingles > 0 and id is not null")
-    copies = full.groupBy("low", "high", "n_shingles").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    copies = stage(full.select("id", "low", "high", "n_shingles").join(copies.where("first != last"), ["low", "high", "n_shingles"])
-                   .where("id != first").distinct().drop("last"), "copies")
+    same = ["low", "high", "n_shingles"]
+    sets = full.groupBy(*same).agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("rows"))
+    sets = stage(sets.where("first != last").drop("last"), "repeated-sets")
+    copies = skew_join(full.select("id", *same), sets.drop("rows"), same, "inner", "id", sets.drop("first"), "rows")
+    copies = stage(copies.where("id != first").distinct(), "copies")
     # An id may have other texts besides the copy, which stay.
     single = full.join(copies, ["id", "low", "high", "n_shingles"], "left_anti")
 
@@ -193,7 +197,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, shingle_words
     parts = F.ceil(F.greatest(F.col("rows") / GROUP_ROWS, F.col("shingles") / GROUP_SHINGLES))
     placed = pair_blocks(nodes.join(sizes, "component").select(F.col("node").alias("id"), "component", parts.alias("parts")),
                          F.col("parts"), "id")
-    similar = map_groups(placed.join(texts, "id"), ["component", "block_a", "block_b"],
+    similar = map_groups(placed.join(likely_rows(texts, nodes.select(F.col("node").alias("id"))), "id"), ["component", "block_a", "block_b"],
                          _similar_sets(similarity, shingle_words), "a long, b long")
     links = similar.unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
     found = connected_components(links)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.id_filter import likely_rows
 from marketlens.llm.staging import stage
 from marketlens.llm.words import Words, find_words, mix, text_blocks
 from marketlens.operators.skew import skew_join
@@ -191,8 +192,9 @@ def repeated_spans(documents: DataFrame, window_words: int = WINDOW_WORDS, id_co
     suspects = (
         skew_join(parts, shared.select("part"), ["part"], "inner", "id", shared, "rows")
         .groupBy("id", "version").agg(F.collect_set("part").alias("parts")))
+    suspects = stage(suspects, "suspected-texts")
     windows = stage(
-        texts.join(suspects, ["id", "version"])
+        likely_rows(texts, suspects).join(suspects, ["id", "version"])
         .mapInArrow(_shared_windows(window_words), "window long, id long, version long, place int"), "shared-windows")
     counted = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("rows"))
     counted = stage(counted.where("first < last").drop("last"), "repeated-windows")
