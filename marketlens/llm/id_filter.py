@@ -9,19 +9,24 @@ FILTER_BITS = 1 << 26
 """8 MB as a bitmap, the most that is broadcast."""
 
 
-def likely_rows(rows: DataFrame, ids: DataFrame, name: str = "id", bits: int = FILTER_BITS) -> DataFrame:
-    """``rows`` without nearly all whose ``name`` is not in ``ids``; none that is in it is lost.
+def mark_likely(rows: DataFrame, ids: DataFrame, name: str = "id", bits: int = FILTER_BITS) -> DataFrame:
+    """``rows`` with ``likely``: false only if ``name`` is surely not in ``ids``.
 
-    Every id sets one bit.  Put before a join with ``ids``, the filter keeps wide rows
-    without a partner out of the shuffle.  With more than about ``bits`` ids it lets
-    most rows pass, and the join decides alone."""
+    Every id sets one bit.  Before a join with ``ids``, wide rows without a partner can
+    so be kept out of the shuffle.  With more than about ``bits`` ids most rows are
+    likely, and the join decides alone."""
     # Longs are hashed as they are, so the types of both sides must agree.
     place = F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(bits))
     marked = ids.select(place.alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bitmap"))
     position = F.bitmap_bit_position(place)
     byte = F.conv(F.hex(F.substring("_bitmap", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    bit = F.pmod(position, F.lit(8)).cast("int")
+    bit = F.getbit(byte, F.pmod(position, F.lit(8)).cast("int"))
     return (
-        rows.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(marked), "_bucket")
-        .where(F.call_function("getbit", byte, bit) == 1).select(*[F.col(f"`{column}`") for column in rows.columns]))
+        rows.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(marked), "_bucket", "left")
+        .withColumn("likely", F.coalesce(bit == 1, F.lit(False))).drop("_bucket", "_bitmap"))
+
+
+def likely_rows(rows: DataFrame, ids: DataFrame, name: str = "id", bits: int = FILTER_BITS) -> DataFrame:
+    """``rows`` without nearly all whose ``name`` is not in ``ids``; none that is in it is lost."""
+    return mark_likely(rows, ids, name, bits).where("likely").drop("likely")

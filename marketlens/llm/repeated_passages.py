@@ -16,10 +16,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.id_filter import likely_rows
+from marketlens.llm.id_filter import likely_rows, mark_likely
 from marketlens.llm.staging import stage
 from marketlens.llm.words import Words, find_words, mix, text_blocks
 from marketlens.operators.skew import skew_join
@@ -27,6 +27,8 @@ from marketlens.sources.tables import read_table
 
 WINDOW_WORDS = 50
 PART_WORDS = 10
+COMMON_WINDOWS = 1000
+"""Windows counted apart; any that holds more than about a 7,000th of the rows is among them."""
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
@@ -159,6 +161,25 @@ def _versions(documents: DataFrame, id_column: str, text_column: str) -> DataFra
     return documents.select(F.col(id_column).cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("version"))
 
 
+def with_first_holder(windows: DataFrame) -> DataFrame:
+    """Add ``first``, the smallest id that holds the same window.
+
+    Windows meet by their hash in one shuffle.  One that fills a large share of the
+    rows would gather in one task, so the ``COMMON_WINDOWS`` most frequent ones are
+    aggregated first, their few results are sent to all rows, and their rows are
+    spread over many tasks."""
+    top = windows.agg(F.expr(f"approx_top_k(window, {COMMON_WINDOWS}, {10 * COMMON_WINDOWS})").alias("top"))
+    common = top.select(F.explode("top").alias("entry")).select(F.col("entry.item").alias("window"), F.lit(True).alias("common"))
+    # All other windows share the null group, which is dropped once the result is stored.
+    firsts = stage(
+        windows.join(F.broadcast(stage(common, "common-windows")), "window", "left")
+        .groupBy(F.when(F.col("common"), F.col("window")).alias("window")).agg(F.min("id").alias("lowest")), "common-first")
+    spread = F.when(F.col("lowest").isNotNull(), F.pmod(F.xxhash64("id"), F.lit(COMMON_WINDOWS))).otherwise(0)
+    return (
+        windows.join(F.broadcast(firsts.where("window is not null")), "window", "left").withColumn("spread", spread)
+        .withColumn("first", F.coalesce("lowest", F.min("id").over(Window.partitionBy("window", "spread")))).drop("lowest", "spread"))
+
+
 def repeated_spans(documents: DataFrame, window_words: int = WINDOW_WORDS, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """Spans of words that a document with a smaller id holds as well.
@@ -196,11 +217,8 @@ def repeated_spans(documents: DataFrame, window_words: int = WINDOW_WORDS, id_co
     windows = stage(
         likely_rows(texts, suspects).join(suspects, ["id", "version"])
         .mapInArrow(_shared_windows(window_words), "window long, id long, version long, place int"), "shared-windows")
-    counted = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("rows"))
-    counted = stage(counted.where("first < last").drop("last"), "repeated-windows")
     found = (
-        skew_join(windows, counted.select("window", "first"), ["window"], "inner", "id", counted.select("window", "rows"), "rows")
-        .where("id > first").groupBy("id", "version").agg(F.collect_set("place").alias("places"))
+        with_first_holder(windows).where("id > first").groupBy("id", "version").agg(F.collect_set("place").alias("places"))
         .mapInArrow(_spans(window_words), "id long, version long, begins array<long>, ends array<long>"))
     whole = copied.select("id", "version", F.array(F.lit(0).cast("long")).alias("begins"), F.array("n_words").alias("ends"))
     return found.unionByName(whole)
@@ -215,9 +233,11 @@ def remove_repeats(documents: DataFrame, window_words: int = WINDOW_WORDS, id_co
     what counts as repeated; windows are judged on the whole input, not on what is
     left of it.  A null or blank text gives an empty one."""
     spans = stage(repeated_spans(documents, window_words, id_column, text_column), "repeated-spans")
+    marked = mark_likely(_versions(documents, id_column, text_column), spans)
+    places = [F.lit(None).cast("array<long>").alias(name) for name in ("begins", "ends")]
     return (
-        _versions(documents, id_column, text_column).join(spans, ["id", "version"], "left")
-        .select("id", "text", "begins", "ends")
+        marked.where("likely").join(spans, ["id", "version"], "left").select("id", "text", "begins", "ends")
+        .unionByName(marked.where("not likely").select("id", "text", *places))
         .mapInArrow(_cut, "id long, n_words long, n_removed long, text string")
         .withColumnRenamed("id", id_column))
 
