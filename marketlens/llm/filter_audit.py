@@ -35,7 +35,7 @@ def failed_filters(documents: DataFrame) -> DataFrame:
     text counts as an empty one and a null language as an empty name.  A row without
     an id repeats none and is repeated by none."""
     text = F.coalesce("text", F.lit(""))
-    capitals = F.length(text) - F.length(F.regexp_replace(text, "[A-Z]", ""))
+    capitals = F.regexp_count(text, F.lit("[A-Z]"))
     described = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("lang", F.lit("")).alias("part"), text.alias("text"),
         F.md5(text).alias("digest"), (100 * capitals > MOST_CAPITALS_PERCENT * F.length(text)).alias("loud"),

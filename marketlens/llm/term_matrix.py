@@ -14,13 +14,14 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.groups import map_groups
 from marketlens.llm.staging import stage
 from marketlens.llm.words import find_words, text_blocks
-from marketlens.operators.ids import assign_ids
 
+PARTS = 4096
 SHARD_BYTES = 4 << 20
 """Text bytes of a shard; a longer text is a shard of its own."""
 
@@ -55,11 +56,18 @@ def _local_shards(keys: list[str]):
     return run
 
 
+def _in_order(group: pa.RecordBatch):
+    """The dictionary's numbers of one shard's words, in the order of its own numbers."""
+    order = np.argsort(group.column("place").to_numpy())
+    return {"shard": group.column("shard").to_numpy()[:1],
+            "numbers": np.array([group.column("number").to_numpy()[order].tobytes()], object)}
+
+
 def _renumbered(batches):
     """Replace a shard's own word numbers by those of the dictionary."""
     for batch in batches:
         columns = [
-            numbers.values.to_numpy().astype(np.int64)[np.frombuffer(own.as_py(), np.int32)].tobytes()
+            np.frombuffer(numbers.as_py() or b"", np.int64)[np.frombuffer(own.as_py(), np.int32)].tobytes()
             for own, numbers in zip(batch.column("columns"), batch.column("numbers"))]
         yield batch.drop_columns(["numbers"]).set_column(
             batch.schema.get_field_index("columns"), "columns", pa.array(columns, pa.binary()))
@@ -68,8 +76,8 @@ def _renumbered(batches):
 def term_matrix(documents: DataFrame, text_column: str = "text") -> tuple[DataFrame, DataFrame]:
     """Shards of the matrix, and the dictionary.
 
-    The dictionary has ``term`` and ``number``, from 0 without gaps in the order of
-    the words' bytes.  A shard has ``rows`` (the other columns of its documents, in
+    The dictionary has ``term`` and ``number``: words are dealt to ``PARTS`` parts by
+    their hash and numbered within each, so no two share a number.  A shard has ``rows`` (the other columns of its documents, in
     order), ``bounds`` and ``counts`` (32-bit) and ``columns`` (64-bit integers), as
     binary.  A word is a run of characters other than ASCII white space, compared
     as it is.  A null, empty or blank text has an empty row; repeated rows each
@@ -83,12 +91,12 @@ def term_matrix(documents: DataFrame, text_column: str = "text") -> tuple[DataFr
         _local_shards(fields),
         f"shard long, rows array<struct<{kinds}>>, terms array<string>, bounds binary, columns binary, counts binary"),
         "word-count-shards")
-    terms = local.select("shard", F.posexplode("terms").alias("place", "term"))
-    dictionary = assign_ids(terms.select("term").distinct(), ["term"], 0, "number")
-    numbers = (
-        terms.join(dictionary, "term").groupBy("shard")
-        .agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "number"))), lambda x: x["number"]).alias("numbers")))
-    joined = local.drop("terms").join(numbers, "shard", "left").withColumn("numbers", F.coalesce("numbers", F.array().cast("array<long>")))
+    terms = local.select("shard", F.posexplode("terms").alias("place", "term")).withColumn("part", F.pmod(F.xxhash64("term"), F.lit(PARTS)))
+    rank = F.dense_rank().over(Window.partitionBy("part").orderBy("term")) - 1
+    numbered = stage(terms.select("shard", "place", "term", (rank * PARTS + F.col("part")).alias("number")), "numbered-terms")
+    dictionary = numbered.select("term", "number").distinct()
+    numbers = map_groups(numbered.select("shard", "place", "number"), ["shard"], _in_order, "shard long, numbers binary")
+    joined = local.drop("terms").join(numbers, "shard", "left")
     named = F.transform("rows", lambda row: F.struct(*[row[f].alias(name) for f, name in zip(fields, keys)]))
     shards = joined.mapInArrow(_renumbered, joined.drop("numbers").schema).withColumn("rows", named)
     return shards, dictionary
