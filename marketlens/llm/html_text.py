@@ -145,7 +145,8 @@ def measure(nodes: list[Node]) -> None:
         links, linked = max(node.link_chars, 1), max(node.link_tags, 1)
         base = math.log(node.chars / max(node.chars - node.link_chars, 1) * node.link_chars + share * node.chars + math.e)
         ratio = node.chars / links * max(node.tags, 1) / linked
-        node.density = plain * max(math.log(max(ratio, 1.0)) / math.log(max(base, math.e)), 0.0) if node.link_chars else plain
+        # Without links, the ratio is that of a single character of link: links only lower a density.
+        node.density = plain * math.log(max(ratio, 1.0)) / math.log(max(base, math.e))
         if node.parent is not None:
             node.parent.density_sum += node.density
 

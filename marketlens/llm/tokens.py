@@ -32,7 +32,6 @@ class SubwordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         pieces = [self._tokenizer.id_to_token(number) or "" for number in range(self._tokenizer.get_vocab_size())]
         self.after_space = np.array([piece.startswith("Ġ") for piece in pieces])
         """Whether a token begins with a space."""

@@ -215,6 +215,26 @@ def test_an_article_in_several_blocks_is_whole():
     assert html_text.main_text(page).split("\n") == [" ".join(text.split()) for block in blocks for text in block]
 
 
+def test_a_short_link_changes_only_its_own_text():
+    blocks = [[prose(10 * i + j, 60) for j in range(2)] for i in range(4)]
+    for linked in [(), (7,), (6, 7), (0, 3, 5), range(8)]:
+        texts = [text + (" <a href=/x>see</a>" if n in linked else "") for n, text in enumerate(sum(blocks, []))]
+        page = "<html><body>" + "".join(f"<div><p>{a}</p><p>{b}</p></div>" for a, b in zip(texts[::2], texts[1::2])) + "</body></html>"
+        expected = [" ".join(text.replace("<a href=/x>", "").replace("</a>", "").split()) for text in texts]
+        assert html_text.main_text(page).split("\n") == expected
+
+
+def test_special_tokens_are_encoded_as_the_vocabulary_does():
+    import os
+
+    from tokenizers import Tokenizer
+
+    fresh = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY_FILE))
+    texts = ["a<|endoftext|>b", "<|endoftext|>", "x <|endoftext|> y z", "w y<|endoftext|> <|endoftext|>z q", "z q z", ROWS[0][1]]
+    found = tokens.subword_encoder().encode(pa.array(texts))
+    assert [one.tolist() for one in found] == [fresh.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_url_rules(spark):
     urls = ["http://x.NET/a", "https://www.example.net/en/1", "http://example.com/de/", "http://notexample.com/de/", "http://a.org/fr/x?y", "a.net/x", None, ""]
     seen = [(i, f"http://{'win' if i % 3 == 0 else 'ok'}{i % 7}.a.org/{'play' if i % 2 else 'x'}/{i}", i % 3 == 0 and i % 2 == 1) for i in range(2000)]
