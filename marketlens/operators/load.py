@@ -28,6 +28,8 @@ from marketlens.functions.columns import ts_lit
 from marketlens.operators.curate import CURATED_COLUMNS
 from marketlens.operators.ids import assign_ids
 from marketlens.operators.validate import valid_rows
+from marketlens.session import run_dir
+from marketlens.sources.daily_table import DAY, read_days, write_days
 
 TABLE_COLUMNS = ("id", *CURATED_COLUMNS, "inserted_at", "updated_at")
 # Run type of curated-table loads in the run log, also the source of their
@@ -106,21 +108,14 @@ def merge(target: DataFrame, incoming: DataFrame, first_id: int) -> DataFrame:
     return kept.unionByName(inserted)
 
 
-def upsert(target: DataFrame, valid: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """The whole table after merging valid curated rows (with ``seq``)."""
-    accepted = valid.join(conflicting_docs(valid, target), "doc_id", "left_anti").withColumn("_stamp", ts_lit(as_of))
-    return merge(target, accepted, max_id(target) + 1)
-
-
 def hour_batches(raw: DataFrame) -> DataFrame:
     """Raw documents with ``_hour``, the hour batch they belong to."""
     return raw.withColumn("_hour", F.date_trunc("hour", F.col("ingested_at")).cast("timestamp_ntz"))
 
 
-def replay(target: DataFrame, checked: DataFrame) -> DataFrame:
-    """The table after applying the raw documents hour by hour (by
-    ``ingested_at``) as successive upserts, each stamped with its hour + 1
-    hour.
+def accepted_by_hour(target: DataFrame, checked: DataFrame) -> DataFrame:
+    """The rows that successive hourly upserts of the raw documents (by
+    ``ingested_at``) accept, with ``seq`` and ``_hour``, their batch.
 
     Document ids are unique in the raw collection, so each document belongs
     to one batch.  The only state carried between batches is condition-id
@@ -153,7 +148,7 @@ def replay(target: DataFrame, checked: DataFrame) -> DataFrame:
         .groupBy("condition_id")
         .agg(F.min("_hour").alias("_owner_hour"))
     )
-    accepted = (
+    return (
         cand.join(first_new_hour, "condition_id", "left")
         .where(
             ~F.col("_target_conflict")
@@ -161,13 +156,52 @@ def replay(target: DataFrame, checked: DataFrame) -> DataFrame:
         )
         .select(*free.columns)
         .unionByName(free)
-        .withColumn("_stamp", F.col("_hour") + F.expr("INTERVAL 1 HOUR"))
-        .withColumn("_order", F.col("_hour"))
-        .select(*CURATED_COLUMNS, "seq", "_stamp", "_order")
     )
+
+
+def replay(target: DataFrame, checked: DataFrame) -> DataFrame:
+    """The table after all hourly upserts of ``accepted_by_hour``, each stamped
+    with its hour + 1 hour."""
+    accepted = accepted_by_hour(target, checked).select(
+        *CURATED_COLUMNS, "seq", (F.col("_hour") + F.expr("INTERVAL 1 HOUR")).alias("_stamp"), F.col("_hour").alias("_order"))
     return merge(target, accepted, max_id(target) + 1)
 
 
+def upsert_days(path: str, checked: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Merge the valid rows of ``checked`` into the table stored by day at ``path``.
+
+    Conflicts and matches are looked up in three narrow columns of the table.
+    Then only the days with a matching row, and the day of the load, are read
+    whole and written again; the files of all other days stay.  Returns the
+    checked rows with their conflicts and ``load_day``, the day of the row each
+    updates (NULL for a new row), stored for the load's error log and counts."""
+    spark = checked.sparkSession
+    keys = read_days(spark, path).select("doc_id", "condition_id", DAY)
+    staged = run_dir(spark, "matched_rows")
+    with_conflicts(checked, keys).join(keys.select("doc_id", DAY), "doc_id", "left").write.parquet(staged)
+    matched = spark.read.parquet(staged)
+    accepted = valid_rows(matched)
+    # At most one value per day of loading.
+    days = {row[0] for row in accepted.select(DAY).distinct().collect()} - {None}
+    if accepted.isEmpty():
+        return matched
+    touched = read_days(spark, path, sorted(days | {as_of.date()})).drop(DAY)
+    first_id = max_id(read_days(spark, path)) + 1
+    write_days(merge(touched, accepted.drop(DAY).withColumn("_stamp", ts_lit(as_of)), first_id), path)
+    return matched
+
+
+def matched_counts(matched: DataFrame, rows_before: int) -> DataFrame:
+    """The load report of ``upsert_days``: documents read, loaded and rejected, and the table's rows."""
+    valid = F.size("_rejects") == 0
+    return matched.agg(
+        F.count(F.lit(1)).alias("source_count"), F.count_if(valid).alias("loaded_count"), F.count_if(~valid).alias("rejected_count"),
+        (F.lit(rows_before) + F.count_if(valid & F.col(DAY).isNull())).cast("bigint").alias("final_count"),
+    ).select(F.lit("upsert").alias("mode"), "*")
+
+
+
+
 def load_counts(checked: DataFrame, target: DataFrame, mode: str) -> DataFrame:
     """One row: documents read, loaded and rejected, and the table's rows
     after the load."""

@@ -15,9 +15,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import load, validate
+from marketlens.operators.category_figures import figures_per_load
 from marketlens.plans.documents import raw_as_of
 from marketlens.session import prepare, run_dir
 from marketlens.sources.collections import append_rows, read_collection, replace_collection
+from marketlens.sources.daily_table import DAY, is_stored, read_days, write_days
 from marketlens.plans.staging import staged_checks
 from marketlens.sources.tables import read_table
 
@@ -54,15 +56,30 @@ def load_curated_refresh(spark: SparkSession, base_dir: str, as_of: dt.datetime
 
 def load_curated_upsert(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None,
                         target: str | None = None, errors: str | None = None) -> DataFrame:
-    """Merge valid rows into the curated table by ``doc_id``."""
+    """Merge valid rows into the curated table by ``doc_id``.
+
+    The table is kept by day of loading at ``target``.  A folder that is not
+    there yet starts with the rows of ``market_events``; later loads into it
+    rewrite only the days they change."""
     raw, current = _inputs(spark, base_dir)
     as_of = raw_as_of(raw, as_of)
-    checked = load.with_conflicts(staged_checks(spark, raw), current)
-    append_rows(load.reject_error_log(checked, as_of), errors or run_dir(spark, "error_logs"), "load_errors")
-    merged = load.upsert(current, validate.valid_rows(checked), as_of)
-    result = _write_table(spark, merged, target, "load_curated_upsert")
-    log.info("load report: %s", load.load_counts(checked, current, "upsert").first().asDict())
-    return result
+    if target is None or not is_stored(spark, target):
+        target = target or run_dir(spark, "market_events")
+        write_days(current, target)
+    rows_before = read_days(spark, target).count()
+    matched = load.upsert_days(target, staged_checks(spark, raw), as_of)
+    append_rows(load.reject_error_log(matched, as_of), errors or run_dir(spark, "error_logs"), "load_errors")
+    log.info("load report: %s", load.matched_counts(matched, rows_before).first().asDict())
+    return read_days(spark, target).drop(DAY)
+
+
+def dashboard_figures_per_load(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Category figures after each hourly load of the raw collection, merged
+    from the changes of that load and stored for the dashboards."""
+    raw, current = _inputs(spark, base_dir)
+    checked = staged_checks(spark, load.hour_batches(raw), scope=("_hour",), keep=("_hour",))
+    figures = figures_per_load(current, load.accepted_by_hour(current, checked))
+    return _write_table(spark, figures, target, "dashboard_figures_per_load")
 
 
 # Columns the replay returns.

@@ -19,6 +19,7 @@ from marketlens.operators.ids import assign_ids
 from marketlens.plans.reference_time import resolve
 from marketlens.session import prepare, run_dir
 from marketlens.sources.collections import append_rows, read_collection, replace_collection
+from marketlens.sources.daily_table import read_days, write_days
 from marketlens.plans.staging import staged_checks
 from marketlens.sources.tables import read_table
 
@@ -121,11 +122,11 @@ def hourly_refresh_run(spark: SparkSession, base_dir: str, as_of: dt.datetime |
         cleaned = cleaning.clean_documents(collection)
         steps.append(("cleaned", replace_collection(cleaned, f"{work}/cleaned", "cleaned")["rows"]))
 
-        checked = load.with_conflicts(
-            staged_checks(spark, read_collection(spark, f"{work}/cleaned"), path=f"{work}/checks"), table)
-        append_rows(load.reject_error_log(checked, as_of), f"{work}/error_logs", "rejects")
-        merged = load.upsert(table, validate.valid_rows(checked), as_of)
-        steps.append(("loaded", replace_collection(merged, f"{work}/market_events", "loaded")["rows"]))
+        write_days(table, f"{work}/market_events")
+        checked = staged_checks(spark, read_collection(spark, f"{work}/cleaned"), path=f"{work}/checks")
+        matched = load.upsert_days(f"{work}/market_events", checked, as_of)
+        append_rows(load.reject_error_log(matched, as_of), f"{work}/error_logs", "rejects")
+        steps.append(("loaded", read_days(spark, f"{work}/market_events").count()))
     except Exception as exc:  # recorded in the run log, then raised
         status, error = "failed", str(exc)
         raise

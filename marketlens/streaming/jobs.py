@@ -20,12 +20,13 @@ from marketlens.operators.cleaning import drop_keys
 from marketlens.session import prepare
 from marketlens.sources.topic import stream_topic
 from marketlens.streaming.decode import category_totals, decode_events, hourly_quality, quality_alerts
-from marketlens.streaming.sinks import write_batch
+from marketlens.streaming.sinks import batch_folder, write_batch
 
 log = logging.getLogger(__name__)
 
-# Messages per landing batch.
+# Most messages written at a time when landing.
 BATCH_SIZE = 100
+PREVIEW_ROWS = 20
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -34,21 +35,15 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _print_rows(batch: DataFrame, batch_id: int) -> None:
-    """Print every row of a micro-batch as JSON, one partition at a time."""
-    for row in batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
-        print(batch_id, row[0])
-
-
 def stream_decode_events(spark: SparkSession, topic, sink: str | None, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Stateless decode of every message into the seven fields, appended to
-    a Parquet folder by Spark's exactly-once file sink, or printed in full
-    to the console when ``sink`` is None."""
+    a Parquet folder by Spark's exactly-once file sink.  Without a ``sink``,
+    the console shows the first ``PREVIEW_ROWS`` rows of each micro-batch."""
     prepare(spark)
     decoded = decode_events(stream_topic(spark, topic))
     if sink is None:
-        writer = decoded.writeStream.foreachBatch(_print_rows)
+        writer = decoded.writeStream.format("console").option("truncate", False).option("numRows", PREVIEW_ROWS)
     else:
         writer = decoded.writeStream.format("parquet").option("path", sink)
     return _start(writer.outputMode("append"), checkpoint, available_now)
@@ -103,16 +98,19 @@ BATCH_LOG_COLUMNS = {
     "error_logs": ("timestamp", "source", "error_type", "error_message", "stack_trace", "context"),
 }
 
-# One micro-batch's log records, over the batch registered as view {view}:
-# one batch-insert record, one progress record per topic partition and one
+# One micro-batch's log records, over its messages as view {view} and the documents
+# it wrote as view {written}: one batch-insert record per file, which shares the
+# time of the whole write, one progress record per topic partition and one
 # decode-error record per message that does not hold a JSON object.
 BATCH_LOG_SQL = """
 SELECT 'batch_inserts' AS kind, CAST(:stamp AS TIMESTAMP_NTZ) AS timestamp, 'raw_events' AS collection,
-       CAST(:written AS BIGINT) AS count, CAST(:elapsed AS BIGINT) AS duration_ms,
+       count(*) AS count, CAST(:elapsed * count(*) / :rows AS BIGINT) AS duration_ms,
        CAST(NULL AS STRING) AS topic, CAST(NULL AS INT) AS partition, CAST(NULL AS BIGINT) AS offset,
        CAST(NULL AS BIGINT) AS messages_count, CAST(NULL AS BIGINT) AS lag, CAST(NULL AS STRING) AS consumer_group,
        CAST(NULL AS STRING) AS source, CAST(NULL AS STRING) AS error_type, CAST(NULL AS STRING) AS error_message,
        CAST(NULL AS STRING) AS stack_trace, CAST(NULL AS STRING) AS context
+FROM {written}
+GROUP BY file
 UNION ALL
 SELECT 'topic_metrics', CAST(:stamp AS TIMESTAMP_NTZ), NULL, NULL, NULL, topic, partition, max(offset), count(*),
        NULL, :consumer_group, NULL, NULL, NULL, NULL, NULL
@@ -134,39 +132,45 @@ def read_batch_log(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 def stream_land_raw(spark: SparkSession, topic, raw: str, checkpoint: str, as_of: dt.datetime,
                     batch_log: str, consumer_group: str = "marketlens-loader",
-                    available_now: bool = True, max_per_trigger: int = BATCH_SIZE) -> StreamingQuery:
-    """Land the topic as raw documents in micro-batches of at most
-    ``max_per_trigger`` messages (Kafka) or one segment (file log, whose
-    segments hold at most that many messages).
-
-    Per batch, two writes: the landed documents, and the batch log holding
-    one ``batch_inserts`` record, one ``topic_metrics`` record per partition
-    and one ``error_logs`` record per undecodable message (partitioned by
-    ``kind``).  Both go under the batch's ``batch_id``, so a replayed batch
-    replaces rather than repeats them, and Spark commits the batch's
-    progress only after both writes succeeded."""
+                    available_now: bool = True, max_per_trigger: int | None = None) -> StreamingQuery:
+    """Land the topic as raw documents, written ``BATCH_SIZE`` messages at a time.
+
+    A micro-batch takes whatever has arrived (``max_per_trigger`` caps it for
+    Kafka), however long the log's segments are, and its tasks write files of at
+    most ``BATCH_SIZE`` documents.  So small writes cost no job each.
+
+    The batch log gets one ``batch_inserts`` record per written file, one
+    ``topic_metrics`` record per partition and one ``error_logs`` record per
+    undecodable message (partitioned by ``kind``).  Documents and log go under the
+    micro-batch's ``batch_id``, so a replayed one replaces rather than repeats
+    them, and Spark commits its progress only after both writes succeeded: a stop
+    at any message loses and repeats none."""
     prepare(spark)
-    messages = stream_topic(spark, topic, max_per_trigger=max_per_trigger, segments_per_trigger=1)
+    messages = stream_topic(spark, topic, max_per_trigger=max_per_trigger)
 
     view = f"landing_batch_{uuid.uuid4().hex[:12]}"
-    log_sql = BATCH_LOG_SQL.format(view=view, is_object=ingest.OBJECT_TEXT_SQL.format(col="value"))
+    log_sql = BATCH_LOG_SQL.format(view=view, written=f"{view}_written", is_object=ingest.OBJECT_TEXT_SQL.format(col="value"))
 
     def land(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         started = time.monotonic()
         batch = batch.persist()
         try:
             obs = Observation(f"land_{batch_id}")
             docs = ingest.land_documents(batch, as_of).observe(obs, F.count(F.lit(1)).alias("rows"))
-            write_batch(docs, raw, batch_id)
-            written = obs.get["rows"]
+            write_batch(docs, raw, batch_id, BATCH_SIZE)
+            rows = obs.get["rows"]
             elapsed = int((time.monotonic() - started) * 1000)
             batch.createOrReplaceTempView(view)
-            log = batch.sparkSession.sql(log_sql, args={
-                "stamp": as_of.isoformat(sep=" "), "written": written, "elapsed": elapsed, "consumer_group": consumer_group,
+            session.read.schema(docs.schema).parquet(batch_folder(raw, batch_id)).select(
+                F.input_file_name().alias("file")).createOrReplaceTempView(f"{view}_written")
+            log = session.sql(log_sql, args={
+                "stamp": as_of.isoformat(sep=" "), "rows": max(rows, 1), "elapsed": elapsed, "consumer_group": consumer_group,
             })
             write_batch(log, batch_log, batch_id)
         finally:
-            batch.sparkSession.catalog.dropTempView(view)
+            session.catalog.dropTempView(view)
+            session.catalog.dropTempView(f"{view}_written")
             batch.unpersist()
 
     return _start(messages.writeStream.foreachBatch(land), checkpoint, available_now)

@@ -8,7 +8,12 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from marketlens.operators import load
 from marketlens.plans import loading
+from marketlens.plans.staging import staged_checks
+from marketlens.sources.daily_table import read_days, write_days
 from marketlens.sources.tables import read_table
 from tests import brute_force as bf
 
@@ -64,6 +69,14 @@ def inputs(spark, base):
     return docs, state
 
 
+def hour_batches(docs):
+    batches = {}
+    for seq, doc_id, doc, ingested_at in docs:
+        hour = ingested_at.replace(minute=0, second=0, microsecond=0)
+        batches.setdefault(hour, []).append((seq, doc_id, doc, bf.curate(doc_id, doc)))
+    return batches
+
+
 def compare(result_rows, state, columns):
     got = {r.doc_id: r.asDict() for r in result_rows}
     assert set(got) == set(state)
@@ -76,10 +89,7 @@ def compare(result_rows, state, columns):
 def test_replay_matches_sequential_upserts(spark, root, folder):
     base = os.path.join(root, folder)
     docs, state = inputs(spark, base)
-    batches = {}
-    for seq, doc_id, doc, ingested_at in docs:
-        hour = ingested_at.replace(minute=0, second=0, microsecond=0)
-        batches.setdefault(hour, []).append((seq, doc_id, doc, bf.curate(doc_id, doc)))
+    batches = hour_batches(docs)
     for hour in sorted(batches):
         upsert_state(state, batches[hour], hour + dt.timedelta(hours=1))
     result = loading.replay_hourly_upserts(spark, base).collect()
@@ -171,3 +181,33 @@ def test_upsert_logs_every_rejected_document_once(spark, mid_dir, tmp_path):
     rejected = {r.mode: r.rejected_count for r in loading.load_report(spark, mid_dir).collect()}["upsert"]
     logged = spark.read.parquet(errors)
     assert logged.count() == logged.select("doc_id").distinct().count() == rejected
+
+
+def stored_files(path):
+    return {os.path.join(folder, file): os.stat(os.path.join(folder, file)).st_mtime_ns
+            for folder, _, files in os.walk(path) for file in files if file.endswith(".parquet")}
+
+
+def test_an_upsert_rewrites_only_the_days_it_changes(spark, mid_dir, tmp_path):
+    current = read_table(spark, mid_dir, "market_events").where("inserted_at is not null")
+    path, as_of = str(tmp_path / "table"), dt.datetime(2026, 9, 1, 12)
+    write_days(current, path)
+    before = stored_files(path)
+    old = current.orderBy("id").select("doc_id", "condition_id", F.to_date("inserted_at").alias("day")).first()
+    documents = read_table(spark, mid_dir, "raw_documents")
+    rows = staged_checks(spark, documents).where("size(_rejects) = 0").limit(2).collect()
+    assert len(rows) == 2
+    incoming = spark.createDataFrame(
+        [{**row.asDict(), "doc_id": doc_id, "condition_id": None, "title": "new title"} for row, doc_id in zip(rows, (old.doc_id, "unseen"))],
+        staged_checks(spark, documents.limit(1)).schema)
+    matched = load.upsert_days(path, incoming, as_of)
+    after = stored_files(path)
+    gone = {file for file in before if file not in after}
+    kept = {f for f in before if after.get(f) == before[f]}
+    days = {row.load_day for row in read_days(spark, path).select("load_day").distinct().collect()}
+    assert gone and len(kept) > len(gone) and kept | gone == set(before)
+    assert as_of.date() in days
+    assert load.matched_counts(matched, current.count()).first().final_count == read_days(spark, path).count() == current.count() + 1
+    changed = {row.doc_id: row for row in read_days(spark, path).where("title = 'new title'").collect()}
+    assert set(changed) == {old.doc_id, "unseen"}
+    assert changed["unseen"].inserted_at == changed[old.doc_id].updated_at == as_of
