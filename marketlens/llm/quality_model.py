@@ -152,9 +152,10 @@ def label_grade() -> Column:
 
 
 def graded_documents(spark, base_dir: str, documents: DataFrame | None = None) -> DataFrame:
-    """Grades of the whole ``documents`` table, learned from ``labels``; ``kept`` selects
-    documents that are more likely good than not."""
-    documents = read_table(spark, base_dir, "documents") if documents is None else documents
+    """Grades of the whole ``documents`` table, or of other ``documents``, learned from
+    that table and ``labels``; ``kept`` selects documents that are more likely good
+    than not."""
+    known = read_table(spark, base_dir, "documents")
     ratings = read_table(spark, base_dir, "labels").select("doc_id", label_grade().alias("grade"))
-    graded = grade_documents(documents, train_quality_model(documents, ratings))
+    graded = grade_documents(known if documents is None else documents, train_quality_model(known, ratings))
     return graded.withColumn("kept", F.col("p_good") >= LEAST_PROBABILITY)
