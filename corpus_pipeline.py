@@ -7,10 +7,13 @@ written as tables in between, so each reads only what is left.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.decontamination import find_passages
+from marketlens.llm.id_filter import mark_likely
 from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.quality_model import graded_documents
@@ -19,29 +22,39 @@ from marketlens.llm.staging import stage
 from marketlens.sources.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not among ``rejected``; rows without an id stay."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _filtered(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``rejected`` names.
+
+    Decisions hold for rows, not ids: every row gets a number, which ``rejected``
+    sees as its ``doc_id``.  So a row without an id is judged like any other, and
+    one that shares its id with a rejected one stays."""
+    rows = stage(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    gone = stage(rejected(rows.withColumn("doc_id", F.col("row")).drop("row")).select(F.col("doc_id").alias("row")), "rejected-rows")
+    marked = mark_likely(rows, gone, "row")
+    # Only rows that may be rejected go through the join's shuffle.
+    return (
+        marked.where("not likely").select(docs.columns)
+        .unionByName(marked.where("likely").join(gone, "row", "left_anti").select(docs.columns)))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier finds toxic or poor."""
-    return _without(docs, graded_documents(spark, sf_dir, docs).where("not kept"))
+    return _filtered(docs, lambda rows: graded_documents(spark, sf_dir, rows).where("not kept"))
 
 
 def keep_regular_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail a quality rule."""
-    return _without(docs, rule_ledger(docs).where(~passes("strict-1")))
+    return _filtered(docs, lambda rows: rule_ledger(rows).where(~passes("strict-1")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop all but one document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    return _filtered(docs, lambda rows: near_duplicates(rows).where("not kept"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    return _without(docs, find_passages(docs, read_table(spark, sf_dir, "benchmark")))
+    return _filtered(docs, lambda rows: find_passages(rows, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
