@@ -219,3 +219,27 @@ def run_failure_rate(runs: DataFrame) -> DataFrame:
     return agg.select(
         "run_type", "day", "runs", "failed", "running", pct_rounded("failed", "_ended").alias("failure_pct")
     ).orderBy("run_type", "day")
+
+
+def hourly_operations(messages: DataFrame, progress: DataFrame, writes: DataFrame, runs: DataFrame, errors: DataFrame) -> DataFrame:
+    """One row per hour with anything in it: messages produced and consumed, documents
+    written, runs started, those of them that failed, and errors.
+
+    Each log is reduced to its hours first, so only a few rows per hour are combined."""
+    names = ("produced", "consumed", "documents_written", "runs_started", "runs_failed", "errors")
+
+    def per_hour(log: DataFrame, time: str, **measures: Column) -> DataFrame:
+        hour = F.date_trunc("hour", time).cast("timestamp_ntz").alias("hour")
+        found = log.groupBy(hour).agg(*[measure.cast("long").alias(name) for name, measure in measures.items()])
+        return found.select("hour", *[F.col(n) if n in measures else F.lit(None).cast("long").alias(n) for n in names])
+
+    rows = F.count(F.lit(1))
+    hours = per_hour(messages, "msg_ts", produced=rows)
+    for part in (
+        per_hour(progress, "timestamp", consumed=F.sum("messages_count")),
+        per_hour(writes, "timestamp", documents_written=F.sum("count")),
+        per_hour(runs, "start_time", runs_started=rows, runs_failed=F.count_if(F.col("status") == "failed")),
+        per_hour(errors, "timestamp", errors=rows),
+    ):
+        hours = hours.unionByName(part)
+    return hours.groupBy("hour").agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]).orderBy("hour")

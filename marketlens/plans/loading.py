@@ -14,7 +14,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import load, validate
+from marketlens.operators import changes, load, validate
 from marketlens.operators.category_figures import figures_per_load
 from marketlens.plans.documents import raw_as_of
 from marketlens.session import prepare, run_dir
@@ -82,6 +82,14 @@ def dashboard_figures_per_load(spark: SparkSession, base_dir: str, target: str |
     return _write_table(spark, figures, target, "dashboard_figures_per_load")
 
 
+def refresh_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a full refresh from the raw collection would change in the curated
+    table; nothing when no row is valid, as the table then stays."""
+    raw, current = _inputs(spark, base_dir)
+    valid = validate.valid_rows(staged_checks(spark, raw))
+    return changes.refresh_impact(current, current if valid.isEmpty() else valid)
+
+
 # Columns the replay returns.
 REPLAY_COLUMNS = (
     "id", "doc_id", "condition_id", "title", "description", "category", "outcome_prices", "volume",

@@ -164,3 +164,9 @@ def snapshot_collection_stats(spark: SparkSession, base_dir: str, as_of: dt.date
     target = target or run_dir(spark, "collection_stats")
     append_rows(census.stats_rows(snapshot), target, "snapshot_collection_stats")
     return snapshot
+
+
+def operations_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hour by hour, what the pipeline's jobs produced, consumed, wrote and failed at."""
+    tables = [_table(spark, base_dir, name) for name in ("feed_messages", "topic_metrics", "batch_inserts")]
+    return operations.hourly_operations(*tables, _runs(spark, base_dir), _table(spark, base_dir, "error_logs"))

@@ -99,3 +99,16 @@ def read_feed(spark: SparkSession, url: str, limit: int = DEFAULT_LIMIT, pages:
         .option("url", url).option("limit", limit).option("pages", pages).option("timeout", timeout)
         .load()
     )
+
+
+def write_page_log(pages: DataFrame, path: str) -> None:
+    """Append polled pages to a folder that ``stream_pages`` follows.
+
+    Pages of one call may be read together or apart; those of a later call are read
+    later, so each call must hold newer pages than those before."""
+    pages.select("page_id", "fetched_at", "request_url", "http_status", "body").write.mode("append").parquet(path)
+
+
+def stream_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Polled pages as a stream, from the earliest on.  A micro-batch takes all that has arrived."""
+    return spark.readStream.schema(FEED_SCHEMA).parquet(path)

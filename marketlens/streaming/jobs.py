@@ -16,8 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.columns import ts_lit
 from marketlens.operators import ingest
+from marketlens.operators.changes import SEEN_SCHEMA, feed_changes, feed_elements, last_seen
 from marketlens.operators.cleaning import drop_keys
 from marketlens.session import prepare
+from marketlens.sources.feed import stream_pages
 from marketlens.sources.topic import stream_topic
 from marketlens.streaming.decode import category_totals, decode_events, hourly_quality, quality_alerts
 from marketlens.streaming.sinks import batch_folder, write_batch
@@ -215,3 +217,29 @@ def partition_progress(table: DataFrame) -> DataFrame:
     return table.groupBy("topic", "partition").agg(
         F.sum("messages_count").cast("bigint").alias("messages_count"), F.max("offset").alias("max_offset")
     )
+
+
+def stream_feed_changes(spark: SparkSession, pages: str, changes: str, errors: str, state: str, checkpoint: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """Follow the polled feed pages and pass on events that are new or have changed.
+
+    Each micro-batch is compared with ``state``, which holds a few bytes per column
+    of each event's last element.  Changes, error rows of rejected pages and the new
+    state go under the batch's ``batch_id``; a batch that is repeated after a stop
+    starts from the state before it and replaces what it wrote."""
+    prepare(spark)
+
+    def compare(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        known = session.createDataFrame([], SEEN_SCHEMA)
+        if batch_id:
+            known = session.read.schema(SEEN_SCHEMA).parquet(batch_folder(state, batch_id - 1))
+        elements = feed_elements(batch).persist()
+        try:
+            write_batch(feed_changes(elements, known), changes, batch_id)
+            write_batch(last_seen(elements, known), state, batch_id)
+        finally:
+            elements.unpersist()
+        write_batch(ingest.rejected_pages(batch), errors, batch_id)
+
+    return _start(stream_pages(spark, pages).writeStream.foreachBatch(compare), checkpoint, available_now)

@@ -10,7 +10,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from marketlens.operators import load
+from marketlens.operators import changes, load
 from marketlens.plans import loading
 from marketlens.plans.staging import staged_checks
 from marketlens.sources.daily_table import read_days, write_days
@@ -211,3 +211,21 @@ def test_an_upsert_rewrites_only_the_days_it_changes(spark, mid_dir, tmp_path):
     changed = {row.doc_id: row for row in read_days(spark, path).where("title = 'new title'").collect()}
     assert set(changed) == {old.doc_id, "unseen"}
     assert changed["unseen"].inserted_at == changed[old.doc_id].updated_at == as_of
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refresh_impact_names_what_a_refresh_changes(spark, root, folder):
+    base = os.path.join(root, folder)
+    found = {row.doc_id: (row.change, row.changed_columns) for row in loading.refresh_impact(spark, base).collect()}
+    old = {row.doc_id: row.asDict() for row in read_table(spark, base, "market_events").collect()}
+    refreshed = loading.load_curated_refresh(spark, base)
+    new = {row.doc_id: row.asDict() for row in refreshed.collect()}
+    expected = {doc_id: ("added", None) for doc_id in new.keys() - old.keys()}
+    expected |= {doc_id: ("removed", None) for doc_id in old.keys() - new.keys()}
+    for doc_id in new.keys() & old.keys():
+        value = lambda row, name: bf.load(row[name]) if name in ("outcomes", "outcome_prices") else row[name]
+        changed = sorted(name for name in changes.COMPARED_COLUMNS if value(old[doc_id], name) != value(new[doc_id], name))
+        if changed:
+            expected[doc_id] = ("changed", changed)
+    assert found == expected and {change for change, _ in found.values()} >= {"added", "removed"}
+    assert changes.refresh_impact(refreshed, refreshed).count() == 0

@@ -36,6 +36,7 @@ JOBS = {
     "run_failure_rate": True,
     "consumer_lag": False,
     "attribute_errors_to_runs": False,
+    "operations_dashboard": True,
 }
 
 
