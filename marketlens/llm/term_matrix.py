@@ -22,18 +22,27 @@ from marketlens.llm.staging import stage
 from marketlens.llm.words import find_words, text_blocks
 
 PARTS = 4096
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 16 << 20
 """Text bytes of a shard; a longer text is a shard of its own."""
 
 
-def sparse_rows(words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of a block's word counts: ``bounds``, ``columns``, ``counts`` and, per
-    column, one place among the words where it occurs."""
-    _, places, numbers = np.unique(words.hashes, return_index=True, return_inverse=True)
-    owners = np.repeat(np.arange(len(words.counts)), words.counts)
+def sparse_rows(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word counts of texts with ``lengths`` words each, as ``bounds``, ``columns`` and
+    ``counts``, and one place among the words where each column occurs."""
+    _, places, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+    owners = np.repeat(np.arange(len(lengths)), lengths)
     cells, counts = np.unique(owners * max(len(places), 1) + numbers, return_counts=True)
     owners, columns = np.divmod(cells, max(len(places), 1))
-    return np.searchsorted(owners, np.arange(len(words.counts) + 1)), columns, counts, places
+    return np.searchsorted(owners, np.arange(len(lengths) + 1)), columns, counts, places
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit integers, compressed: shards pass through a shuffle before they are complete."""
+    return pa.compress(numbers.astype(np.int32).tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 4 * count, codec="zstd", asbytes=True), np.int32)
 
 
 def _local_shards(keys: list[str]):
@@ -41,15 +50,22 @@ def _local_shards(keys: list[str]):
         shard = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 32
         for batch in batches:
             for block in text_blocks(batch.column("text"), SHARD_BYTES):
-                words = find_words(block)
-                bounds, columns, counts, places = sparse_rows(words)
+                # Words are located in smaller blocks, which take much less memory.
+                found, begin = [], 0
+                for part in text_blocks(batch.column("text").slice(block.first, len(block))):
+                    words = find_words(part)
+                    found.append((words.hashes, words.counts, words.starts + begin, words.ends + begin))
+                    begin += len(part.data)
+                hashes, lengths, starts, ends = (np.concatenate(column) for column in zip(*found))
+                bounds, columns, counts, places = sparse_rows(hashes, lengths)
                 raw = block.data.tobytes()
-                terms = [raw[a:b].decode() for a, b in zip(words.starts[places].tolist(), words.ends[places].tolist())]
+                terms = [raw[a:b].decode() for a, b in zip(starts[places].tolist(), ends[places].tolist())]
                 rows = batch.slice(block.first, len(block)).select(keys).to_struct_array()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([shard], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
                      pa.array([terms], pa.list_(pa.string())),
-                     *[pa.array([x.astype(np.int32).tobytes()], pa.binary()) for x in (bounds, columns, counts)]],
+                     pa.array([bounds.astype(np.int32).tobytes()], pa.binary()),
+                     *[pa.array([_packed(x)], pa.binary()) for x in (columns, counts)]],
                     ["shard", "rows", "terms", "bounds", "columns", "counts"])
                 shard += 1
 
@@ -64,13 +80,17 @@ def _in_order(group: pa.RecordBatch):
 
 
 def _renumbered(batches):
-    """Replace a shard's own word numbers by those of the dictionary."""
+    """Unpack the shards and replace their own word numbers by those of the dictionary."""
     for batch in batches:
-        columns = [
-            np.frombuffer(numbers.as_py() or b"", np.int64)[np.frombuffer(own.as_py(), np.int32)].tobytes()
-            for own, numbers in zip(batch.column("columns"), batch.column("numbers"))]
-        yield batch.drop_columns(["numbers"]).set_column(
-            batch.schema.get_field_index("columns"), "columns", pa.array(columns, pa.binary()))
+        columns, counts = [], []
+        for bounds, own, often, numbers in zip(*[batch.column(name).to_pylist() for name in ("bounds", "columns", "counts", "numbers")]):
+            cells = int(np.frombuffer(bounds, np.int32)[-1])
+            columns.append(np.frombuffer(numbers or b"", np.int64)[_unpacked(own, cells)].tobytes())
+            counts.append(_unpacked(often, cells).tobytes())
+        whole = batch.drop_columns(["numbers"])
+        for name, values in (("columns", columns), ("counts", counts)):
+            whole = whole.set_column(whole.schema.get_field_index(name), name, pa.array(values, pa.binary()))
+        yield whole
 
 
 def term_matrix(documents: DataFrame, text_column: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -93,7 +113,7 @@ def term_matrix(documents: DataFrame, text_column: str = "text") -> tuple[DataFr
         "word-count-shards")
     terms = local.select("shard", F.posexplode("terms").alias("place", "term")).withColumn("part", F.pmod(F.xxhash64("term"), F.lit(PARTS)))
     rank = F.dense_rank().over(Window.partitionBy("part").orderBy("term")) - 1
-    numbered = stage(terms.select("shard", "place", "term", (rank * PARTS + F.col("part")).alias("number")), "numbered-terms")
+    numbered = terms.select("shard", "place", "term", (rank * PARTS + F.col("part")).alias("number"))
     dictionary = numbered.select("term", "number").distinct()
     numbers = map_groups(numbered.select("shard", "place", "number"), ["shard"], _in_order, "shard long, numbers binary")
     joined = local.drop("terms").join(numbers, "shard", "left")
