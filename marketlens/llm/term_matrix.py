@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from marketlens.llm.staging import stage
 from marketlens.llm.words import find_words, text_blocks
 
 PARTS = 4096
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 """Text bytes of a shard; a longer text is a shard of its own."""
 
 
@@ -59,11 +60,21 @@ def _local_shards(keys: list[str]):
                 hashes, lengths, starts, ends = (np.concatenate(column) for column in zip(*found))
                 bounds, columns, counts, places = sparse_rows(hashes, lengths)
                 raw = block.data.tobytes()
-                terms = [raw[a:b].decode() for a, b in zip(starts[places].tolist(), ends[places].tolist())]
+                terms = pa.table({
+                    "part": pa.array((hashes[places] % np.uint64(PARTS)).astype(np.int32)),
+                    "term": pa.array([raw[a:b] for a, b in zip(starts[places].tolist(), ends[places].tolist())], pa.binary())})
+                # The dictionary numbers words by part, then in order: so does the shard.
+                order = pc.sort_indices(terms, [("part", "ascending"), ("term", "ascending")]).to_numpy().astype(np.int64)
+                terms = terms.take(order).combine_chunks()
+                entries = pa.StructArray.from_arrays(
+                    [terms["part"].combine_chunks(), terms["term"].combine_chunks().cast(pa.string())], ["part", "term"])
+                own = np.empty(len(order), np.int64)
+                own[order] = np.arange(len(order))
+                columns = own[columns]
                 rows = batch.slice(block.first, len(block)).select(keys).to_struct_array()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([shard], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
-                     pa.array([terms], pa.list_(pa.string())),
+                     pa.ListArray.from_arrays(pa.array([0, len(entries)], pa.int32()), entries),
                      pa.array([bounds.astype(np.int32).tobytes()], pa.binary()),
                      *[pa.array([_packed(x)], pa.binary()) for x in (columns, counts)]],
                     ["shard", "rows", "terms", "bounds", "columns", "counts"])
@@ -73,10 +84,9 @@ def _local_shards(keys: list[str]):
 
 
 def _in_order(group: pa.RecordBatch):
-    """The dictionary's numbers of one shard's words, in the order of its own numbers."""
-    order = np.argsort(group.column("place").to_numpy())
+    """The dictionary's numbers of one shard's words, ascending, which is the order of its own numbers."""
     return {"shard": group.column("shard").to_numpy()[:1],
-            "numbers": np.array([group.column("number").to_numpy()[order].tobytes()], object)}
+            "numbers": np.array([np.sort(group.column("number").to_numpy()).tobytes()], object)}
 
 
 def _renumbered(batches):
@@ -109,13 +119,13 @@ def term_matrix(documents: DataFrame, text_column: str = "text") -> tuple[DataFr
     fields = [f"key{place}" for place in range(len(keys))]
     local = stage(renamed.mapInArrow(
         _local_shards(fields),
-        f"shard long, rows array<struct<{kinds}>>, terms array<string>, bounds binary, columns binary, counts binary"),
+        f"shard long, rows array<struct<{kinds}>>, terms array<struct<part: int, term: string>>, bounds binary, columns binary, counts binary"),
         "word-count-shards")
-    terms = local.select("shard", F.posexplode("terms").alias("place", "term")).withColumn("part", F.pmod(F.xxhash64("term"), F.lit(PARTS)))
+    terms = local.select("shard", F.explode("terms").alias("entry")).select("shard", "entry.*")
     rank = F.dense_rank().over(Window.partitionBy("part").orderBy("term")) - 1
-    numbered = terms.select("shard", "place", "term", (rank * PARTS + F.col("part")).alias("number"))
+    numbered = terms.select("shard", "term", (F.col("part") * F.lit(1 << 40) + rank).alias("number"))
     dictionary = numbered.select("term", "number").distinct()
-    numbers = map_groups(numbered.select("shard", "place", "number"), ["shard"], _in_order, "shard long, numbers binary")
+    numbers = map_groups(numbered.select("shard", "number"), ["shard"], _in_order, "shard long, numbers binary")
     joined = local.drop("terms").join(numbers, "shard", "left")
     named = F.transform("rows", lambda row: F.struct(*[row[f].alias(name) for f, name in zip(fields, keys)]))
     shards = joined.mapInArrow(_renumbered, joined.drop("numbers").schema).withColumn("rows", named)
