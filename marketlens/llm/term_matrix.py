@@ -23,7 +23,7 @@ from marketlens.llm.staging import stage
 from marketlens.llm.words import find_words, text_blocks
 
 PARTS = 4096
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 """Text bytes of a shard; a longer text is a shard of its own."""
 
 
@@ -58,6 +58,7 @@ def _local_shards(keys: list[str]):
                     found.append((words.hashes, words.counts, words.starts + begin, words.ends + begin))
                     begin += len(part.data)
                 hashes, lengths, starts, ends = (np.concatenate(column) for column in zip(*found))
+                del found
                 bounds, columns, counts, places = sparse_rows(hashes, lengths)
                 raw = block.data.tobytes()
                 terms = pa.table({
@@ -79,6 +80,8 @@ def _local_shards(keys: list[str]):
                      *[pa.array([_packed(x)], pa.binary()) for x in (columns, counts)]],
                     ["shard", "rows", "terms", "bounds", "columns", "counts"])
                 shard += 1
+                del hashes, lengths, starts, ends, places, columns, counts, terms, entries, own, order
+                pa.default_memory_pool().release_unused()
 
     return run
 
