@@ -95,14 +95,21 @@ def _in_order(group: pa.RecordBatch):
 def _renumbered(batches):
     """Unpack the shards and replace their own word numbers by those of the dictionary."""
     for batch in batches:
-        columns, counts = [], []
+        columns, counts, words, distinct = [], [], [], []
         for bounds, own, often, numbers in zip(*[batch.column(name).to_pylist() for name in ("bounds", "columns", "counts", "numbers")]):
-            cells = int(np.frombuffer(bounds, np.int32)[-1])
+            bounds = np.frombuffer(bounds, np.int32)
+            cells = int(bounds[-1])
             columns.append(np.frombuffer(numbers or b"", np.int64)[_unpacked(own, cells)].tobytes())
-            counts.append(_unpacked(often, cells).tobytes())
+            often = _unpacked(often, cells)
+            counts.append(often.tobytes())
+            sums = np.concatenate([[0], np.cumsum(often, dtype=np.int64)])
+            words.append(sums[bounds[1:]] - sums[bounds[:-1]])
+            distinct.append(np.diff(bounds).astype(np.int64))
         whole = batch.drop_columns(["numbers"])
         for name, values in (("columns", columns), ("counts", counts)):
             whole = whole.set_column(whole.schema.get_field_index(name), name, pa.array(values, pa.binary()))
+        for name, values in (("n_words", words), ("n_distinct", distinct)):
+            whole = whole.append_column(name, pa.array(values, pa.list_(pa.int64())))
         yield whole
 
 
@@ -111,8 +118,9 @@ def term_matrix(documents: DataFrame, text_column: str = "text") -> tuple[DataFr
 
     The dictionary has ``term`` and ``number``: words are dealt to ``PARTS`` parts by
     their hash and numbered within each, so no two share a number.  A shard has ``rows`` (the other columns of its documents, in
-    order), ``bounds`` and ``counts`` (32-bit) and ``columns`` (64-bit integers), as
-    binary.  A word is a run of characters other than ASCII white space, compared
+    order), ``n_words`` and ``n_distinct`` (the sum of each row and its entries that
+    aren't zero), and ``bounds``, ``counts`` (32-bit) and ``columns`` (64-bit integers)
+    as binary.  A word is a run of characters other than ASCII white space, compared
     as it is.  A null, empty or blank text has an empty row; repeated rows each
     have one.  An empty table has no shards."""
     keys = [name for name in documents.columns if name != text_column]
@@ -131,26 +139,12 @@ def term_matrix(documents: DataFrame, text_column: str = "text") -> tuple[DataFr
     numbers = map_groups(numbered.select("shard", "number"), ["shard"], _in_order, "shard long, numbers binary")
     joined = local.drop("terms").join(numbers, "shard", "left")
     named = F.transform("rows", lambda row: F.struct(*[row[f].alias(name) for f, name in zip(fields, keys)]))
-    shards = joined.mapInArrow(_renumbered, joined.drop("numbers").schema).withColumn("rows", named)
+    totals = joined.drop("numbers").select("*", *[F.array().cast("array<long>").alias(name) for name in ("n_words", "n_distinct")]).schema
+    shards = joined.mapInArrow(_renumbered, totals).withColumn("rows", named)
     return shards, dictionary
 
 
-def _row_totals(batches):
-    for batch in batches:
-        words, distinct = [], []
-        for bounds, counts in zip(batch.column("bounds"), batch.column("counts")):
-            bounds = np.frombuffer(bounds.as_py(), np.int32)
-            sums = np.concatenate([[0], np.cumsum(np.frombuffer(counts.as_py(), np.int32), dtype=np.int64)])
-            words.append(sums[bounds[1:]] - sums[bounds[:-1]])
-            distinct.append(np.diff(bounds))
-        rows = batch.column("rows")
-        yield pa.RecordBatch.from_arrays(
-            [rows.flatten(), pa.array(np.concatenate(words), pa.int64()), pa.array(np.concatenate(distinct), pa.int64())],
-            ["row", "n_words", "n_distinct"])
-
-
 def row_totals(shards: DataFrame) -> DataFrame:
-    """Per document of the matrix: its other columns, ``n_words`` (the sum of its row)
-    and ``n_distinct`` (its entries that aren't zero)."""
-    kind = shards.schema["rows"].dataType.elementType.simpleString()
-    return shards.mapInArrow(_row_totals, f"row {kind}, n_words long, n_distinct long").select("row.*", "n_words", "n_distinct")
+    """Per document of the matrix: its other columns, ``n_words`` and ``n_distinct``."""
+    return shards.select(F.explode(F.arrays_zip("rows", "n_words", "n_distinct")).alias("row")).select(
+        "row.rows.*", "row.n_words", "row.n_distinct")
