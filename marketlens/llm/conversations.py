@@ -109,7 +109,7 @@ def block_edits(faults: DataFrame) -> DataFrame:
     condition = F.when(F.col("fault").isin("blank", "duplicate"), UNUSABLE).when(F.col("fault") == "truncated", BROKEN_OFF).otherwise(WHOLE)
     codes = faults.select("conv_id", "block", "place", (3 * F.col("initial") + condition).alias("code"))
     blocks = stage(map_groups(codes, ["conv_id", "block"], _sum_up,
-                              "conv_id long, block long, codes binary, costs binary, first long, last long"), "turn-blocks")
+                              "conv_id long, block long, codes binary, costs binary, first long, last long", rows_per_batch=1000), "turn-blocks")
     states = map_groups(blocks.drop("codes"), ["conv_id"], _between_blocks,
                         "conv_id long, block long, before long, after long, final boolean, joint long")
     return stage(

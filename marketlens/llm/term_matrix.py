@@ -94,7 +94,8 @@ def _in_order(group: pa.RecordBatch):
 
 def _renumbered(batches):
     """Unpack the shards and replace their own word numbers by those of the dictionary."""
-    for batch in batches:
+    # One shard at a time, so memory does not grow with the shards of a task.
+    for batch in (several.slice(place, 1) for several in batches for place in range(several.num_rows)):
         columns, counts, words, distinct = [], [], [], []
         for bounds, own, often, numbers in zip(*[batch.column(name).to_pylist() for name in ("bounds", "columns", "counts", "numbers")]):
             bounds = np.frombuffer(bounds, np.int32)
@@ -136,7 +137,7 @@ def term_matrix(documents: DataFrame, text_column: str = "text") -> tuple[DataFr
     rank = F.dense_rank().over(Window.partitionBy("part").orderBy("term")) - 1
     numbered = terms.select("shard", "term", (F.col("part") * F.lit(1 << 40) + rank).alias("number"))
     dictionary = numbered.select("term", "number").distinct()
-    numbers = map_groups(numbered.select("shard", "number"), ["shard"], _in_order, "shard long, numbers binary")
+    numbers = map_groups(numbered.select("shard", "number"), ["shard"], _in_order, "shard long, numbers binary", rows_per_batch=1)
     joined = local.drop("terms").join(numbers, "shard", "left")
     named = F.transform("rows", lambda row: F.struct(*[row[f].alias(name) for f, name in zip(fields, keys)]))
     totals = joined.drop("numbers").select("*", *[F.array().cast("array<long>").alias(name) for name in ("n_words", "n_distinct")]).schema
