@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
+    attention_model,
     decontamination,
     html_text,
     near_duplicates,
@@ -27,7 +28,6 @@ from marketlens.llm import (
     url_rules,
     warc,
 )
-from marketlens.llm.words import find_words, text_blocks
 
 WORDS = "time river stone garden window paper light north street music winter bread letter silver market " \
         "cloud engine forest island mirror".split()
@@ -314,9 +314,30 @@ def test_case_and_white_space_do_not_change_a_score(spark, monkeypatch):
     assert one == pytest.approx(other, rel=1e-5)
 
 
-def test_repetition_is_the_share_of_the_words_before():
-    block = next(text_blocks(pa.array(["a b a a", "", "b a b"])))
-    assert text_scores.repetition(find_words(block)).tolist() == pytest.approx([0, 0, 1 / 2, 2 / 3, 0, 0, 1 / 2])
+def test_earlier_places_of_a_context():
+    texts = [np.array(text, np.uint16) for text in ([1, 2, 1, 2, 1, 2, 2], [], [2, 1, 2, 1])]
+    found = list(attention_model.earlier_places(texts, 0, 2))
+    for size, (places, same) in enumerate(found, start=1):
+        expected = []
+        for text in texts:
+            text = [*text.tolist(), 0]
+            for place, token in enumerate(text):
+                context = text[place - size : place] if place >= size else None
+                followed = [text[i] for i in range(size, place) if text[i - size : i] == context]
+                expected.append((len(followed), followed.count(token)))
+        assert list(zip(places.tolist(), same.tolist())) == expected
+
+
+def test_chances_of_all_next_tokens_add_up_to_one():
+    pick = np.random.default_rng(3)
+    windows = pick.integers(0, 9, (200, attention_model.WINDOW + 1)).astype(np.int32)
+    model = attention_model.train(windows, np.bincount(windows.ravel(), minlength=9), steps=20).model()
+    text = np.tile(pick.integers(1, 9, 6), 8).astype(np.uint16)
+    for size in (0, 1, 15, 16, 17, 40):
+        before = text[:size]
+        going_on = model.token_log10([np.append(before, token).astype(np.uint16) for token in range(1, 9)], 0)
+        chances = 10 ** going_on.reshape(8, size + 2)[:, size]
+        assert chances.sum() + 10 ** model.token_log10([before], 0)[-1] == pytest.approx(1, rel=1e-5)
 
 
 def test_the_model_learns_from_every_token(spark, monkeypatch):
@@ -324,15 +345,27 @@ def test_the_model_learns_from_every_token(spark, monkeypatch):
     monkeypatch.setattr(text_scores, "train", lambda windows, counts: train(windows, counts, steps=5))
     monkeypatch.setattr(text_scores, "TRAINING_DOCUMENTS", 1)
     texts = [prose(i, 30 * i) for i in range(1, 30)] + ["", None]
-    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3)
+    rows = spark.createDataFrame([(i, False, text) for i, text in enumerate(texts)], "id long, held_out boolean, text string").repartition(3)
     encoder = tokens.subword_encoder()
     ids = encoder.encode(pa.array(texts))
     counts = np.bincount(np.concatenate([np.append(one, encoder.end) for one in ids]), minlength=len(encoder.after_space))
-    model = text_scores.train_attention(rows)
+    model = text_scores.train_attention(text_scores.encode_texts(rows))
     assert model.emissions[:, 0] == pytest.approx((counts + 1) / (counts.sum() + len(counts)), rel=1e-4)
     assert model.emissions.sum(axis=0, dtype=np.float64) == pytest.approx(1, rel=1e-5)
 
 
+def test_rare_words_are_counted_by_the_join(spark, monkeypatch):
+    train = text_scores.train
+    monkeypatch.setattr(text_scores, "train", lambda windows, counts: train(windows, counts, steps=5))
+    rows = spark.createDataFrame([(i, prose(i, 60)) for i in range(1, 30)] + [(30, None)], "doc_id long, text string")
+    held = F.col("doc_id") % 3 == 0
+    columns = ["doc_id", "n_known", "base_score"]
+    all_sent = text_scores.score_texts(rows, held).orderBy("doc_id").toPandas()[columns]
+    monkeypatch.setattr(text_scores, "FREQUENT_WORDS", 50)
+    joined = text_scores.score_texts(rows, held).orderBy("doc_id").toPandas()[columns]
+    assert np.allclose(all_sent, joined)
+
+
 def test_long_words_have_no_least_probability(spark, monkeypatch):
     train = text_scores.train
     monkeypatch.setattr(text_scores, "train", lambda windows, counts: train(windows, counts, steps=30))
