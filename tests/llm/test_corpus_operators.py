@@ -328,6 +328,13 @@ def test_earlier_places_of_a_context():
         assert list(zip(places.tolist(), same.tolist())) == expected
 
 
+def test_the_order_is_stable_for_keys_of_any_size():
+    for largest in (5, 1 << 62):
+        keys = np.random.default_rng(1).integers(0, 6, 1000) * (largest // 5)
+        assert (attention_model.stable_order(keys) == np.argsort(keys, kind="stable")).all()
+    assert len(attention_model.stable_order(np.zeros(0, np.int64))) == 0
+
+
 def test_chances_of_all_next_tokens_add_up_to_one():
     pick = np.random.default_rng(3)
     windows = pick.integers(0, 9, (200, attention_model.WINDOW + 1)).astype(np.int32)
