@@ -16,6 +16,7 @@ from marketlens.functions.columns import ts_lit
 from marketlens.functions.documents import (
     Field,
     as_text,
+    field,
     kind,
     parse_whole,
     text_or_empty,
@@ -96,22 +97,76 @@ def _price(value: Column) -> Column:
     return F.when(kind(number) == "number", F.try_variant_get(number, "$", "double"))
 
 
-def outcome_price_bars(raw: DataFrame) -> DataFrame:
-    """Opening, highest, lowest and closing price per event, outcome and day.
+def outcome_prices(raw: DataFrame) -> DataFrame:
+    """One row per document and outcome that it prices, with the document's ``closed``.
 
     The k-th price belongs to the k-th outcome; documents whose lists differ in
     length give none, and an outcome named twice takes its first price."""
-    lists = _observed(raw, "outcomes", "outcomePrices").select(
-        "event_id", _day(), *OBSERVED, _elements(Field("outcomes")).alias("_names"), _elements(Field("outcomePrices")).alias("_prices"))
+    lists = _observed(raw, "outcomes", "outcomePrices", "closed").select(
+        "event_id", _day(), *OBSERVED, Field("closed").t.alias("closed"),
+        _elements(Field("outcomes")).alias("_names"), _elements(Field("outcomePrices")).alias("_prices"))
     pairs = F.zip_with("_names", "_prices", lambda name, price: F.struct(
         F.when(kind(name) == "string", as_text(name)).alias("outcome"), _price(price).alias("price")))
     counting = lists.where(F.size("_names") == F.size("_prices")).withColumn(
         "_pairs", F.filter(pairs, lambda p: p["outcome"].isNotNull() & p["price"].isNotNull()))
     firsts = F.filter("_pairs", lambda p, place: F.array_position(F.col("_pairs.outcome"), p["outcome"]) == place + 1)
-    prices = counting.select("event_id", "day", F.struct(*OBSERVED).alias("_at"), F.inline(firsts))
-    return prices.groupBy("event_id", "outcome", "day").agg(
-        F.min_by("price", "_at").alias("open_price"), F.max("price").alias("high_price"), F.min("price").alias("low_price"),
-        F.max_by("price", "_at").alias("close_price"), F.count(F.lit(1)).alias("observations"))
+    return counting.select("event_id", "day", F.struct(*OBSERVED).alias("at"), "closed", F.inline(firsts))
+
+
+def outcome_price_bars(raw: DataFrame) -> DataFrame:
+    """Opening, highest, lowest and closing price per event, outcome and day."""
+    return outcome_prices(raw).groupBy("event_id", "outcome", "day").agg(
+        F.min_by("price", "at").alias("open_price"), F.max("price").alias("high_price"), F.min("price").alias("low_price"),
+        F.max_by("price", "at").alias("close_price"), F.count(F.lit(1)).alias("observations"))
+
+
+PRICE_BANDS = 10
+
+
+def price_calibration(prices: DataFrame) -> DataFrame:
+    """How well ``outcome_prices`` foretold what the outcomes settled at, per price band.
+
+    An outcome settles at its last price in a closed event.  Each day's last price of
+    the open event before that is a prediction."""
+    prices = prices.where(F.col("price").between(0, 1))
+    settled = prices.where("closed = 'true'").groupBy("event_id", "outcome").agg(
+        F.max("at").alias("settled_at"), F.max_by("price", "at").alias("settled"), F.max("day").alias("settled_day"))
+    # Only on the day of settling can a price come too late, so the prices of an event
+    # meet the end by day, and a much observed event is spread over its days.
+    ends = settled.select("event_id", "outcome", F.col("settled_day").alias("day"), "settled_at")
+    in_time = prices.where("closed = 'false'").join(ends, ["event_id", "outcome", "day"], "left").where("settled_at is null or at < settled_at")
+    predicted = in_time.groupBy("event_id", "outcome", "day").agg(F.max_by("price", "at").alias("price"))
+    both = predicted.join(settled, ["event_id", "outcome"]).where("day <= settled_day")
+    # As a decimal, 0.3 lies on the border of its band and not beside it.
+    band = F.least(F.floor(F.col("price").cast("decimal(30,18)") * PRICE_BANDS), F.lit(PRICE_BANDS - 1)).cast("int")
+    return both.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("predictions"), F.avg("price").alias("mean_price"), F.avg("settled").alias("mean_settled"),
+        F.avg(F.pow(F.col("price") - F.col("settled"), F.lit(2))).alias("squared_error"))
+
+
+def markets(raw: DataFrame) -> DataFrame:
+    """The single markets nested in the events: what the last document that lists a
+    market tells about it, how long it was listed, and whether it still is.
+
+    A market without an id is left out; of several with one id in a document the
+    last counts."""
+    named = F.transform(Field("markets").v.try_cast("array<variant>"), lambda one: F.struct(as_text(field(one, "id")).alias("market_id"), one.alias("market")))
+    documents = _observed(raw, "markets").select(
+        "event_id", "ingested_at", F.struct(*OBSERVED).alias("at"),
+        F.reverse(F.filter(F.when(Field("markets").k == "array", named), lambda one: one["market_id"] != "")).alias("_listed"))
+    lasts = F.filter("_listed", lambda one, place: F.array_position(F.col("_listed.market_id"), one["market_id"]) == place + 1)
+    # A document without markets keeps a row, as it may be the event's last.
+    listed = documents.select("event_id", "ingested_at", "at", F.inline_outer(lasts))
+    told = with_fields(listed, ("question", "conditionId", "outcomePrices"), "market").select(
+        "event_id", "market_id", "ingested_at", "at", F.struct(
+            Field("question").t.alias("question"), Field("conditionId").t.alias("condition_id"),
+            F.transform(_elements(Field("outcomePrices")), _price).alias("prices")).alias("told"))
+    found = told.groupBy("event_id", "market_id").agg(
+        F.max_by("told", "at").alias("told"), F.min("ingested_at").alias("first_seen"), F.max("ingested_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("observations"), F.max("at").alias("_last"))
+    newest = F.max("_last").over(Window.partitionBy("event_id"))
+    return found.withColumn("listed", F.col("_last") == newest).where("market_id is not null").select(
+        "event_id", "market_id", "told.*", "first_seen", "last_seen", "observations", "listed")
 
 
 # How many squared days of an event's own history weigh as much as the growth of all events.

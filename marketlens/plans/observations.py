@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import event_history, observations
 from marketlens.session import prepare, run_dir
-from marketlens.sources.collections import append_rows, read_collection
+from marketlens.sources.collections import append_rows, read_collection, replace_collection
 from marketlens.sources.tables import read_table
 
 
@@ -48,6 +48,20 @@ def outcome_price_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return event_history.outcome_price_bars(_raw(spark, base_dir))
 
 
+def price_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted against settled prices; the prices, which are used twice, are stored once."""
+    prices = run_dir(spark, "outcome_prices")
+    append_rows(event_history.outcome_prices(_raw(spark, base_dir)), prices, "outcome_prices")
+    return event_history.price_calibration(read_collection(spark, prices))
+
+
+def build_markets_table(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Replace the table of single markets at ``target``, by default a new folder."""
+    target = target or run_dir(spark, "markets")
+    replace_collection(event_history.markets(_raw(spark, base_dir)), target, "markets")
+    return read_collection(spark, target)
+
+
 # Volumes from here on are forecast unless the caller names another time.
 FORECAST_CUT = dt.datetime(2026, 7, 1)
 

@@ -106,6 +106,101 @@ def test_outcome_price_bars(spark, root, folder):
     assert got == expected_bars(events(spark, base))
 
 
+def priced(doc) -> dict:
+    """The first price that a document gives each outcome."""
+    names, values = elements(bf.get(doc, "outcomes")), elements(bf.get(doc, "outcomePrices"))
+    firsts = {}
+    if names is not None and values is not None and len(names) == len(values):
+        for name, value in zip(names, values):
+            if isinstance(name, str) and price_of(value) is not None:
+                firsts.setdefault(name, price_of(value))
+    return firsts
+
+
+def expected_calibration(all_events) -> dict:
+    bands = defaultdict(list)
+    for rows in all_events.values():
+        seen = defaultdict(list)
+        for time, _, _, doc in rows:
+            for name, price in priced(doc).items():
+                if 0 <= price <= 1:
+                    seen[name].append((midnight(time), as_text(bf.get(doc, "closed")), price))
+        for history in seen.values():
+            ends = [place for place, (_, closed, _) in enumerate(history) if closed == "true"]
+            if ends:
+                by_day = {day: price for day, closed, price in history[: ends[-1]] if closed == "false"}
+                for price in by_day.values():
+                    bands[min(int(Decimal(repr(price)) * 10), 9)].append((price, history[ends[-1]][2]))
+    mean = lambda values: sum(values) / len(values)
+    return {band: (len(p), mean([a for a, _ in p]), mean([b for _, b in p]), mean([(a - b) ** 2 for a, b in p])) for band, p in bands.items()}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_price_calibration(spark, root, folder):
+    base = f"{root}/{folder}"
+    got = {r.band: tuple(r)[1:] for r in observations.price_calibration(spark, base).collect()}
+    expected = expected_calibration(events(spark, base))
+    assert got.keys() == expected.keys()
+    assert all(got[band] == pytest.approx(expected[band]) for band in got)
+
+
+RAW = "doc_id string, seq long, ingested_at timestamp_ntz, payload string"
+
+
+def test_prices_after_settling_foretell_nothing(spark):
+    # Made-up observations: hour of the first or second day, closed, price of the one outcome.
+    seen = [(1, False, 0.2), (3, False, 0.3), (25, False, 0.7), (26, True, 0.9), (27, False, 0.8), (28, True, 1), (29, False, 0.1), (50, False, 0.1)]
+    start = dt.datetime(2026, 5, 1)
+    rows = [(str(hour), hour, start + dt.timedelta(hours=hour), json.dumps({"id": 1, "closed": closed, "outcomes": ["Yes"], "outcomePrices": [price]}))
+            for hour, closed, price in seen]
+    got = event_history.price_calibration(event_history.outcome_prices(spark.createDataFrame(rows, RAW))).collect()
+    assert {(r.band, r.predictions, r.mean_price, r.mean_settled) for r in got} == {(3, 1, 0.3, 1.0), (8, 1, 0.8, 1.0)}
+
+
+def expected_markets(all_events) -> dict:
+    found = {}
+    for event, rows in all_events.items():
+        for time, _, _, doc in rows:
+            nested = bf.get(doc, "markets")
+            here = {as_text(bf.get(m, "id")): m for m in nested if isinstance(m, dict)} if isinstance(nested, list) else {}
+            for market, m in here.items():
+                if market:
+                    prices = elements(bf.get(m, "outcomePrices"))
+                    first, count = found.get((event, market), (time, 0, None))[:2]
+                    found[event, market] = (first, count + 1, time, as_text(bf.get(m, "question")), as_text(bf.get(m, "conditionId")),
+                                            None if prices is None else [price_of(p) for p in prices])
+            last = here
+        for key in [key for key in found if key[0] == event]:
+            found[key] += (key[1] in last,)
+    return found
+
+
+def by_market(rows) -> dict:
+    return {(r.event_id, r.market_id): (r.first_seen, r.observations, r.last_seen, r.question, r.condition_id, r.prices, r.listed) for r in rows}
+
+
+def test_markets_table(spark, root):
+    for folder in FOLDERS:
+        base = f"{root}/{folder}"
+        rows = observations.build_markets_table(spark, base).collect()
+        assert by_market(rows) == expected_markets(events(spark, base)) and len(rows) == len(by_market(rows))
+
+
+def test_markets_of_odd_documents(spark):
+    # Made-up documents: repeated, nameless and misshapen markets, then one without any.
+    listed = [
+        [{"id": 5, "question": "old", "outcomePrices": "[0.5, \"0.5\"]"}, {"id": "5", "question": "new", "outcomePrices": [True, 1]}, {"id": ""}, {"question": "x"}, 7, None],
+        [{"id": "6", "question": None, "conditionId": 12, "outcomePrices": "none"}],
+        "[]",
+    ]
+    rows = [(str(n), n, dt.datetime(2026, 5, 1, n), json.dumps({"id": event, "markets": one})) for event in (1, 2) for n, one in enumerate(listed[: 4 - event])]
+    raw = spark.createDataFrame([*rows, ("z", 9, dt.datetime(2026, 5, 2), None)], RAW)
+    got = by_market(event_history.markets(raw).collect())
+    assert {key: value[3:] for key, value in got.items()} == {
+        ("1", "5"): ("new", None, [None, 1.0], False), ("1", "6"): (None, "12", None, False),
+        ("2", "5"): ("new", None, [None, 1.0], False), ("2", "6"): (None, "12", None, True)}
+
+
 def test_an_outcome_named_twice_takes_its_first_price(spark):
     payload = json.dumps({"id": 7, "outcomes": '["Yes", "Yes", 3, "No", "Off"]', "outcomePrices": ["x", "0.25", 1, 0.5, "NaN"]})
     raw = spark.createDataFrame([("a", 1, dt.datetime(2026, 5, 1, 9), payload)], "doc_id string, seq long, ingested_at timestamp_ntz, payload string")
