@@ -2,9 +2,10 @@
 
 A window is as long as the benchmark item it is held against.  Windows begin
 where a document shares a five-word shingle with an item, which every passage
-of the wanted similarity does.  Their fingerprints meet those of items in at
-least one of ``BLOCKS`` blocks of bits if they differ in at most
-``RADIUS`` bits, and the whole shingles of such pairs are then compared.
+of the wanted similarity does.  Fingerprints that differ in at most ``RADIUS`` bits
+differ in at most ``BLOCK_RADIUS`` in one of ``BLOCKS`` blocks.  Each item is therefore
+listed under all such neighbours of its blocks, where windows look up their own, and
+the whole shingles of the pairs found are then compared.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from marketlens.llm.staging import stage
 from marketlens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-BLOCKS = 16
-BLOCK_BITS = 64 // BLOCKS
-RADIUS = BLOCKS - 1
-"""With more blocks than differing bits, one block at least is equal."""
+BLOCKS = 6
+BLOCK_BORDERS = [64 * block // BLOCKS for block in range(BLOCKS + 1)]
+BLOCK_RADIUS = 2
+RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
+"""With one bit more, every block could differ in more than ``BLOCK_RADIUS``."""
 
 BROADCAST_SHINGLES = 1_000_000
 """Benchmark shingles up to this number, 24 MB, are sent to every executor."""
@@ -47,9 +49,31 @@ def simhash(words: Column) -> Column:
     return F.aggregate(bits, F.lit(0).cast("long"), lambda total, bit: total.bitwiseOR(bit))
 
 
-def bit_block(fingerprint: Column, block: Column) -> Column:
+def bit_block(fingerprint: Column, block: int) -> Column:
     """The value of one block of a fingerprint."""
-    return F.call_function("shiftrightunsigned", fingerprint, block * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
+    first, end = BLOCK_BORDERS[block : block + 2]
+    return F.shiftrightunsigned(fingerprint, first).bitwiseAND(F.lit((1 << end - first) - 1))
+
+
+def block_values(fingerprint: Column) -> Column:
+    """Each block's number and value."""
+    return F.array(*[F.struct(F.lit(block).alias("block"), bit_block(fingerprint, block).alias("bits")) for block in range(BLOCKS)])
+
+
+def neighbour_values(fingerprint: Column) -> Column:
+    """Each block's number with every value at most ``BLOCK_RADIUS`` bits from its own."""
+    listed = []
+    for block in range(BLOCKS):
+        width = BLOCK_BORDERS[block + 1] - BLOCK_BORDERS[block]
+        changes = F.array(*[F.lit(value).cast("long") for value in range(1 << width) if value.bit_count() <= BLOCK_RADIUS])
+        listed.append(F.transform(changes, lambda change: F.struct(
+            F.lit(block).alias("block"), bit_block(fingerprint, block).bitwiseXOR(change).alias("bits"))))
+    return F.concat(*listed)
+
+
+def first_near_block(apart: Column) -> Column:
+    """The first block in which two fingerprints meet, from the bits in which they differ."""
+    return F.coalesce(*[F.when(F.bit_count(bit_block(apart, block)) <= BLOCK_RADIUS, F.lit(block)) for block in range(BLOCKS)])
 
 
 def weighted_similarity(one: Column, other: Column) -> Column:
@@ -89,13 +113,11 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, similarity: float
     cut = cut.select("id", "window.length", "window.words").distinct()
     printed = cut.select("id", "length", shingles(F.col("words")).alias("window_shingles"), simhash(F.col("words")).alias("window_print"))
 
-    blocks = F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("block")
     near = (
-        printed.select("*", blocks).withColumn("bits", bit_block(F.col("window_print"), F.col("block")))
-        .join(items.select("*", blocks).withColumn("bits", bit_block(F.col("item_print"), F.col("block"))), ["length", "block", "bits"])
+        printed.select("*", F.inline(block_values(F.col("window_print"))))
+        .join(items.select("*", F.inline(neighbour_values(F.col("item_print")))), ["length", "block", "bits"])
         .withColumn("apart", F.col("window_print").bitwiseXOR(F.col("item_print")))
-        .where(F.bit_count("apart") <= RADIUS)
-        .where(~F.exists(F.sequence(F.lit(0), F.lit(BLOCKS - 1)), lambda other: (other < F.col("block")) & (bit_block(F.col("apart"), other) == 0)))
+        .where((F.bit_count("apart") <= RADIUS) & (F.col("block") == first_near_block(F.col("apart"))))
     )
     alike = near.withColumn("similarity", weighted_similarity(F.col("window_shingles"), F.col("item_shingles"))).where(F.col("similarity") >= similarity)
     return alike.groupBy(F.col("id").alias(id_column), F.col("item").alias(item_column)).agg(F.max("similarity").alias("similarity"))

@@ -273,7 +273,23 @@ def test_fingerprints_within_the_radius_share_a_block():
     pick = random.Random(9)
     for _ in range(500):
         apart = sum(1 << bit for bit in pick.sample(range(64), decontamination.RADIUS))
-        assert any((apart >> (decontamination.BLOCK_BITS * block)) & 15 == 0 for block in range(decontamination.BLOCKS))
+        borders = decontamination.BLOCK_BORDERS
+        assert any((apart >> first & (1 << end - first) - 1).bit_count() <= decontamination.BLOCK_RADIUS for first, end in zip(borders, borders[1:]))
+
+
+def test_fingerprints_within_the_radius_meet_once(spark):
+    pick = random.Random(6)
+    pairs = []
+    for number in range(200):
+        one, bits = pick.getrandbits(64), pick.sample(range(64), pick.randrange(decontamination.RADIUS + 1))
+        other = one ^ sum(1 << bit for bit in bits)
+        pairs.append((number, *[value - (1 << 64) if value >> 63 else value for value in (one, other)]))
+    rows = spark.createDataFrame(pairs, "n long, one long, other long")
+    looked_up = rows.select("n", "one", F.inline(decontamination.block_values(F.col("one"))))
+    listed = rows.select("n", "other", F.inline(decontamination.neighbour_values(F.col("other"))))
+    met = looked_up.join(listed, ["n", "block", "bits"]).where(
+        F.col("block") == decontamination.first_near_block(F.col("one").bitwiseXOR(F.col("other"))))
+    assert sorted(row.n for row in met.select("n").collect()) == list(range(200))
 
 
 def test_quality_model_on_held_out_documents(spark, mid_dir, documents, empty):
