@@ -113,13 +113,17 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, similarity: float
     cut = cut.select("id", "window.length", "window.words").distinct()
     printed = cut.select("id", "length", shingles(F.col("words")).alias("window_shingles"), simhash(F.col("words")).alias("window_print"))
 
+    # An item is listed hundreds of times, so its shingles are fetched after the search.
+    listed = items.select("item", "length", "item_print", F.inline(neighbour_values(F.col("item_print")))).distinct()
     near = (
         printed.select("*", F.inline(block_values(F.col("window_print"))))
-        .join(items.select("*", F.inline(neighbour_values(F.col("item_print")))), ["length", "block", "bits"])
+        .join(listed, ["length", "block", "bits"])
         .withColumn("apart", F.col("window_print").bitwiseXOR(F.col("item_print")))
         .where((F.bit_count("apart") <= RADIUS) & (F.col("block") == first_near_block(F.col("apart"))))
     )
-    alike = near.withColumn("similarity", weighted_similarity(F.col("window_shingles"), F.col("item_shingles"))).where(F.col("similarity") >= similarity)
+    whole = items.select(F.col("item").alias("_item"), F.col("item_print").alias("_print"), "item_shingles")
+    both = near.join(whole, (F.col("item_print") == F.col("_print")) & F.col("item").eqNullSafe(F.col("_item")))
+    alike = both.withColumn("similarity", weighted_similarity(F.col("window_shingles"), F.col("item_shingles"))).where(F.col("similarity") >= similarity)
     return alike.groupBy(F.col("id").alias(id_column), F.col("item").alias(item_column)).agg(F.max("similarity").alias("similarity"))
 
 
