@@ -24,6 +24,12 @@ HIDDEN = 48
 MIXTURE = 64
 BATCH_WINDOWS = 512
 
+SUMS = MIXTURE + WIDTH
+LEARNED_WINDOWS = 256
+LEARNING_RATE = 0.01
+SLOW_STEPS = 100
+"""Steps in which a learner comes to its full rate."""
+
 SCALE = np.float32(WIDTH**-0.5)
 SMOOTHING = 20.0
 """Tokens of the whole corpus's distribution that are added to each of the others."""
@@ -86,19 +92,6 @@ class AttentionModel:
         mixture *= self.emissions[targets[:, first:].ravel()]
         return (mixture @ _ONES[:MIXTURE] / total).reshape(len(tokens), -1)
 
-    def explain(self, texts: list[np.ndarray], end: int, explained: np.ndarray) -> None:
-        """Add to ``explained[token, m]`` how often distribution m accounts for each token
-        of the texts and their ends."""
-        windows, counted = all_windows(texts, end)
-        for some in range(0, len(windows), BATCH_WINDOWS):
-            batch, places = windows[some : some + BATCH_WINDOWS], counted[some : some + BATCH_WINDOWS].ravel()
-            targets = batch[:, 1:].ravel()
-            share = self._mixture(batch[:, :-1], 0)
-            share *= self.emissions[targets]
-            share *= places[:, None] / (share @ _ONES[:MIXTURE])
-            tokens, sums = sums_by_token(targets, share)
-            explained[tokens] += sums
-
     def token_log10(self, texts: list[np.ndarray], end: int) -> np.ndarray:
         """log10 probability of every token of the texts, each text followed by ``end``.
 
@@ -226,39 +219,59 @@ class Descent:
         self.mean = {name: np.zeros_like(value) for name, value in network.items()}
         self.square = {name: np.zeros_like(value) for name, value in network.items()}
 
-    def follow(self, windows: np.ndarray, emissions: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray]:
-        """Take a step for some windows.  Returns the different target tokens and how often
-        each distribution explained them."""
+    def follow(self, windows: np.ndarray, emissions: np.ndarray, rate: float, counted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Take a step for some windows, or for those of their places that are ``counted``.
+        Returns the different target tokens and how often each distribution explained them."""
         p = self.network
         tokens, targets = windows[:, :-1], windows[:, 1:].ravel()
-        x = p["tokens"][tokens] + p["places"]
-        query, key, value = x @ p["query"], x @ p["key"], x @ p["value"]
-        attention = softmax(np.matmul(query, key.transpose(0, 2, 1)) * SCALE + _MASK)
-        both = np.concatenate([x, np.matmul(attention, value)], axis=2).reshape(-1, 2 * WIDTH)
-        hidden = np.maximum(both @ p["inner"] + p["inner_bias"], 0)
-        mixture = softmax(hidden @ p["outer"] + p["outer_bias"])
-        share = mixture * emissions[targets]
-        share /= share.sum(axis=1, keepdims=True)
-        d_outer = mixture - share
-        d_outer /= len(targets)
+        x = p["tokens"][tokens]
+        x += p["places"]
+        flat = x.reshape(-1, WIDTH)
+        query, key, value = [(flat @ p[name]).reshape(x.shape) for name in ("query", "key", "value")]
+        query *= SCALE
+        attention = np.matmul(query, key.transpose(0, 2, 1))
+        np.exp(np.clip(attention, -LARGEST_LOGIT, LARGEST_LOGIT, out=attention), out=attention)
+        attention *= _SEEN
+        attention /= (attention.reshape(-1, WINDOW) @ _ONES[:WINDOW]).reshape(*attention.shape[:2], 1)
+        gathered = np.matmul(attention, value).reshape(-1, WIDTH)
+        hidden = flat @ p["inner"][:WIDTH]
+        hidden += gathered @ p["inner"][WIDTH:]
+        hidden += p["inner_bias"]
+        np.maximum(hidden, 0, out=hidden)
+        mixture = hidden @ p["outer"]
+        mixture += p["outer_bias"]
+        np.exp(np.clip(mixture, -LARGEST_LOGIT, LARGEST_LOGIT, out=mixture), out=mixture)
+        mixture /= mixture @ _ONES[:MIXTURE]
+        share = emissions[targets]
+        share *= mixture
+        share /= share @ _ONES[:MIXTURE]
+        if counted is not None:
+            left_out = np.flatnonzero(~counted.ravel())
+            share[left_out] = mixture[left_out] = 0
         explained = sums_by_token(targets, share)
+        d_outer = mixture
+        d_outer -= share
+        d_outer *= np.float32(1 / len(targets))
 
         g = {}
         g["outer"], g["outer_bias"] = hidden.T @ d_outer, d_outer.sum(axis=0)
-        d_hidden = (d_outer @ p["outer"].T) * (hidden > 0)
-        g["inner"], g["inner_bias"] = both.T @ d_hidden, d_hidden.sum(axis=0)
-        d_both = (d_hidden @ p["inner"].T).reshape(len(windows), WINDOW, 2 * WIDTH)
-        d_x, d_gathered = d_both[:, :, :WIDTH], d_both[:, :, WIDTH:]
-        d_attention = np.matmul(d_gathered, value.transpose(0, 2, 1))
+        d_hidden = d_outer @ p["outer"].T
+        d_hidden *= hidden > 0
+        g["inner"], g["inner_bias"] = np.concatenate([flat.T @ d_hidden, gathered.T @ d_hidden]), d_hidden.sum(axis=0)
+        d_x = d_hidden @ p["inner"][:WIDTH].T
+        d_gathered = (d_hidden @ p["inner"][WIDTH:].T).reshape(x.shape)
+        d_logits = np.matmul(d_gathered, value.transpose(0, 2, 1))
         d_value = np.matmul(attention.transpose(0, 2, 1), d_gathered)
-        d_logits = attention * (d_attention - (d_attention * attention).sum(axis=2, keepdims=True)) * SCALE
+        d_logits *= attention
+        d_logits -= attention * (d_logits.reshape(-1, WINDOW) @ _ONES[:WINDOW]).reshape(*attention.shape[:2], 1)
         d_query, d_key = np.matmul(d_logits, key), np.matmul(d_logits.transpose(0, 2, 1), query)
-        flat = x.reshape(-1, WIDTH)
+        d_query *= SCALE
         for name, d in (("query", d_query), ("key", d_key), ("value", d_value)):
-            g[name] = flat.T @ d.reshape(-1, WIDTH)
-            d_x = d_x + d @ p[name].T
-        g["places"] = d_x.sum(axis=0)
-        rows, by_token = sums_by_token(tokens.ravel(), d_x.reshape(-1, WIDTH))
+            d = d.reshape(-1, WIDTH)
+            g[name] = flat.T @ d
+            d_x += d @ p[name].T
+        g["places"] = d_x.reshape(x.shape).sum(axis=0)
+        rows, by_token = sums_by_token(tokens.ravel(), d_x)
 
         self.step += 1
         mean, square = self.mean, self.square
@@ -298,7 +311,60 @@ def train(windows: np.ndarray, counts: np.ndarray, steps: int = 2000, batch: int
     return Weights(p, token_distributions(explained, unigram, smoothing))
 
 
-def with_explained(start: Weights, explained: np.ndarray, smoothing: float = SMOOTHING) -> Weights:
-    """The same network with token distributions by what each explained in a whole
-    corpus.  The first is that of all tokens."""
-    return Weights(start.network, token_distributions(explained, unigram_distribution(explained.sum(axis=1)), smoothing))
+class Learner:
+    """Learns on from a start, by one pass over texts in which every token counts once.
+
+    Several learners with one start can share a corpus: their ``sums`` are added up
+    and ``joined``."""
+
+    def __init__(self, start: Weights):
+        self.emissions = start.emissions
+        self.descent = Descent({name: value.copy() for name, value in start.network.items()})
+        self.explained = np.zeros((len(start.emissions), MIXTURE))
+
+    def read(self, texts: list[np.ndarray], end: int) -> None:
+        """Learn from every token of the texts and from their ends."""
+        windows, counted = all_windows(texts, end)
+        order = np.random.default_rng(len(windows)).permutation(len(windows))
+        for chosen in np.array_split(order, -(-len(order) // LEARNED_WINDOWS)):
+            # A learner with few texts hardly moves.
+            rate = LEARNING_RATE * min(1.0, (self.descent.step + 1) / SLOW_STEPS)
+            tokens, sums = self.descent.follow(windows[chosen], self.emissions, rate, counted[chosen])
+            self.explained[tokens] += sums
+
+    def sums(self) -> np.ndarray:
+        """A row per token: what each distribution explained of it, and its embedding times
+        its occurrences.  The other weights follow, times all tokens."""
+        times = self.explained.sum(axis=1, keepdims=True)
+        rest = _flat(self.descent.network)
+        rest = np.pad(rest, (0, -len(rest) % SUMS)).reshape(-1, SUMS)
+        return np.concatenate([np.hstack([self.explained, times * self.descent.network["tokens"]]), times.sum() * rest])
+
+
+def _flat(network: dict[str, np.ndarray]) -> np.ndarray:
+    """All weights but the embeddings, in a row."""
+    return np.concatenate([value.ravel() for name, value in network.items() if name != "tokens"])
+
+
+def sums_shape(weights: Weights) -> tuple[int, int]:
+    """The shape of what ``Learner.sums`` gives."""
+    return len(weights.emissions) - (-len(_flat(weights.network)) // SUMS), SUMS
+
+
+def joined(start: Weights, sums: np.ndarray, smoothing: float = SMOOTHING) -> Weights:
+    """The mean of learners by the added-up ``sums`` of all.  The token distributions
+    follow from what each explained; the first is that of all tokens."""
+    vocabulary = len(start.emissions)
+    explained, embeddings = sums[:vocabulary, :MIXTURE], sums[:vocabulary, MIXTURE:]
+    times = explained.sum(axis=1)
+    network = dict(start.network)
+    if times.any():
+        met = times > 0
+        network["tokens"] = network["tokens"].copy()
+        network["tokens"][met] = embeddings[met] / times[met, None]
+        rest, begin = (sums[vocabulary:] / times.sum()).ravel().astype(np.float32), 0
+        for name, value in start.network.items():
+            if name != "tokens":
+                network[name] = rest[begin : begin + value.size].reshape(value.shape)
+                begin += value.size
+    return Weights(network, token_distributions(explained, unigram_distribution(times), smoothing))

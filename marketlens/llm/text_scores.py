@@ -5,9 +5,9 @@ text's score is the log10 probability of its tokens and its end, one after the
 other.  A text is its words in small letters: the case of A-Z and the kind of white
 space carry no cost.
 
-Texts are encoded once and stored with their ids.  The attention weights are learned from
-some windows of some documents; the token distributions that they choose among are
-then counted over every token of the training part.  For the base score, words with
+Texts are encoded once and stored with their ids.  Learning starts from some windows of some
+documents.  Then every task learns on by all tokens of its training texts, and the
+attention weights and token distributions are the mean and sum over all tasks.  For the base score, words with
 at least one in ``2**20`` of all occurrences, which are at most that many, are sent
 to every task; the others meet their counts in a join.
 """
@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.attention_model import MIXTURE, WINDOW, AttentionModel, Weights, train, with_explained
+from marketlens.llm.attention_model import SUMS, WINDOW, AttentionModel, Learner, Weights, joined, sums_shape, train
 from marketlens.llm.staging import stage
 from marketlens.llm.tokens import subword_encoder
 from marketlens.llm.words import find_words, text_blocks
@@ -30,7 +30,7 @@ from marketlens.sources.tables import read_table
 
 FREQUENT_WORDS = 1 << 20
 TRAINING_DOCUMENTS = 3000
-"""Documents that the attention weights are learned from: those first in the order of their hashed ids."""
+"""Documents that learning starts from: those first in the order of their hashed ids."""
 
 WINDOWS_PER_DOCUMENT = 40
 """Windows taken from each, at places spread at random over the whole text."""
@@ -104,7 +104,7 @@ def _cut_windows(end: int):
 
 
 def _start(training: DataFrame, end: int, vocabulary: int) -> Weights:
-    """Weights learned from windows of at most ``TRAINING_DOCUMENTS`` rows."""
+    """Weights that all tasks begin with, from windows of at most ``TRAINING_DOCUMENTS`` rows."""
     chosen = training.select("row", "id").where("id is not null").orderBy(F.xxhash64("id"), "id", "row").limit(TRAINING_DOCUMENTS)
     windows = training.select("row", "ids").join(F.broadcast(chosen), "row").select("id", "ids").mapInArrow(_cut_windows(end), "window binary")
     # The order of rows must not change what is learned.
@@ -113,51 +113,51 @@ def _start(training: DataFrame, end: int, vocabulary: int) -> Weights:
     return train(windows, np.bincount(windows[:, 1:].ravel(), minlength=vocabulary))
 
 
-_EXPLAINED = "token int, sums binary"
+_LEARNED = "number int, sums binary"
 
 
-def _sums_by_token(explained: np.ndarray) -> pa.RecordBatch:
-    used = np.flatnonzero(explained.any(axis=1))
-    sums = [row.tobytes() for row in explained[used].astype(np.float32)]
-    return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(sums, pa.binary())], ["token", "sums"])
+def _used_rows(sums: np.ndarray) -> pa.RecordBatch:
+    used = np.flatnonzero(sums.any(axis=1))
+    rows = [row.tobytes() for row in sums[used].astype(np.float32)]
+    return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(rows, pa.binary())], ["number", "sums"])
 
 
-def _add_rows(explained: np.ndarray, table) -> None:
-    sums = np.frombuffer(b"".join(table.column(1).to_pylist()), np.float32).reshape(-1, MIXTURE)
-    np.add.at(explained, table.column(0).to_numpy(), sums)
+def _add_rows(sums: np.ndarray, table) -> None:
+    rows = np.frombuffer(b"".join(table.column(1).to_pylist()), np.float32).reshape(-1, SUMS)
+    np.add.at(sums, table.column(0).to_numpy(), rows)
 
 
-def _explain(model, end: int):
+def _learn(start, end: int):
     def run(batches):
-        explained = np.zeros((len(model.value.emissions), MIXTURE))
+        learner = Learner(start.value)
         for batch in batches:
             for _, texts in _token_blocks(batch.column(0)):
-                model.value.explain(texts, end, explained)
-        yield _sums_by_token(explained)
+                learner.read(texts, end)
+        yield _used_rows(learner.sums())
 
     return run
 
 
-def _add_up(vocabulary: int):
+def _add_up(shape: tuple[int, int]):
     def run(batches):
-        explained = np.zeros((vocabulary, MIXTURE))
+        sums = np.zeros(shape)
         for batch in batches:
-            _add_rows(explained, batch)
-        yield _sums_by_token(explained)
+            _add_rows(sums, batch)
+        yield _used_rows(sums)
 
     return run
 
 
 def train_attention(training: DataFrame, tokenizer_file: str | None = None) -> AttentionModel:
-    """Train on rows of ``encode_texts``; every token of them counts."""
+    """Train on rows of ``encode_texts``; all weights are learned from every token of them."""
     encoder = subword_encoder(tokenizer_file)
-    end, vocabulary = encoder.end, len(encoder.after_space)
-    start = _start(training, end, vocabulary)
-    sent = training.sparkSession.sparkContext.broadcast(start.model())
-    sums = training.select("ids").mapInArrow(_explain(sent, end), _EXPLAINED).repartition("token").mapInArrow(_add_up(vocabulary), _EXPLAINED)
-    explained = np.zeros((vocabulary, MIXTURE))
-    _add_rows(explained, sums.toArrow())
-    return with_explained(start, explained).model()
+    start = _start(training, encoder.end, len(encoder.after_space))
+    shape = sums_shape(start)
+    sent = training.sparkSession.sparkContext.broadcast(start)
+    learned = training.select("ids").mapInArrow(_learn(sent, encoder.end), _LEARNED)
+    sums = np.zeros(shape)
+    _add_rows(sums, learned.repartition("number").mapInArrow(_add_up(shape), _LEARNED).toArrow())
+    return joined(start, sums).model()
 
 
 _SCORES = "row long, id long, held_out boolean, n_tokens long, known long, log_counts double, score double, rare array<long>"

@@ -377,6 +377,36 @@ def test_the_model_learns_from_every_token(spark, monkeypatch):
     assert model.emissions.sum(axis=0, dtype=np.float64) == pytest.approx(1, rel=1e-5)
 
 
+def test_attention_weights_follow_every_training_text(spark, monkeypatch):
+    train = text_scores.train
+    monkeypatch.setattr(text_scores, "train", lambda windows, counts: train(windows, counts, steps=5))
+    monkeypatch.setattr(text_scores, "TRAINING_DOCUMENTS", 1)
+    texts = [prose(i, 60) for i in range(1, 20)]
+    rows = text_scores.encode_texts(spark.createDataFrame([(i, False, text) for i, text in enumerate(texts)], "id long, held_out boolean, text string"))
+    encoder = tokens.subword_encoder()
+    start = text_scores._start(rows, encoder.end, len(encoder.after_space)).model()
+    model = text_scores.train_attention(rows)
+    met = np.unique(np.concatenate(encoder.encode(pa.array(texts))))
+    moved = (model.tables["value"] != start.tables["value"]).any(axis=1)
+    assert moved[met].all()
+    assert (model.outer[0] != start.outer[0]).any()
+
+
+def test_learners_are_joined_by_what_they_read():
+    pick = np.random.default_rng(5)
+    texts = [pick.integers(1, 9, size).astype(np.uint16) for size in (0, 1, 15, 16, 300)]
+    start = attention_model.train(np.zeros((0, attention_model.WINDOW + 1), np.int32), np.ones(12))
+    learner = attention_model.Learner(start)
+    learner.read(texts, 0)
+    idle = attention_model.Learner(start)
+    joined = attention_model.joined(start, learner.sums() + idle.sums())
+    for name, value in learner.descent.network.items():
+        met = slice(0, 9) if name == "tokens" else slice(None)
+        assert np.allclose(joined.network[name][met], value[met], atol=1e-5)
+    assert (joined.network["tokens"][9:] == start.network["tokens"][9:]).all()
+    assert learner.explained.sum(axis=1) == pytest.approx(np.bincount(np.concatenate([np.append(text, 0) for text in texts]), minlength=12), rel=1e-4)
+
+
 def test_rare_words_are_counted_by_the_join(spark, monkeypatch):
     train = text_scores.train
     monkeypatch.setattr(text_scores, "train", lambda windows, counts: train(windows, counts, steps=5))
