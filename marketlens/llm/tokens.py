@@ -17,9 +17,9 @@ from marketlens.llm.words import WHITE_SPACE, find_words, text_blocks
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 KNOWN_PARTS = 1_500_000
-"""Parts remembered per process, about 150 MB; beyond it the memory starts anew."""
+"""Parts remembered per process, about 50 MB; beyond it the memory starts anew."""
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 SPACE = np.zeros(256, dtype=bool)
 SPACE[0x20] = True
 
@@ -41,7 +41,9 @@ class SubwordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._places: dict[int, int] = {}
+        # Hashes in ascending order, and the number of each part among ``_begins``.
+        self._hashes = np.zeros(0, np.uint64)
+        self._numbers = np.zeros(0, np.int32)
         self._begins = np.zeros(1, np.int64)
         self._ids = np.zeros(0, np.uint16)
 
@@ -49,12 +51,14 @@ class SubwordEncoder:
         """Ids of one text."""
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint16)
 
-    def _learn(self, hashes: list[int], parts: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
         """Remember the ids of parts, each after a space.  They are encoded as one text,
         in which every part begins at the only token of it that holds a space."""
         ids = [self.encode_text(" " + " ".join(parts[first : first + 5_000])) for first in range(0, len(parts), 5_000)]
         ids = np.concatenate(ids)
-        self._places.update(zip(hashes, range(len(self._places), len(self._places) + len(hashes))))
+        places = np.searchsorted(self._hashes, hashes)
+        self._numbers = np.insert(self._numbers, places, np.arange(len(self._numbers), len(self._numbers) + len(hashes)))
+        self._hashes = np.insert(self._hashes, places, hashes)
         self._begins = np.concatenate([self._begins, len(self._ids) + np.append(np.flatnonzero(self.after_space[ids])[1:], len(ids))])
         self._ids = np.concatenate([self._ids, ids])
 
@@ -81,15 +85,14 @@ class SubwordEncoder:
         inner[parts.bounds[:-1][parts.counts > 0]] = False
         chosen = np.flatnonzero(inner)
         hashes, firsts, numbers = np.unique(parts.hashes[chosen], return_index=True, return_inverse=True)
-        if len(self._places) + len(hashes) > KNOWN_PARTS:
+        if len(self._hashes) + len(hashes) > KNOWN_PARTS:
             self._forget()
-        keys = hashes.tolist()
-        fresh = [number for number, key in enumerate(keys) if key not in self._places]
+        fresh = np.flatnonzero(np.searchsorted(self._hashes, hashes) == np.searchsorted(self._hashes, hashes, side="right"))
         raw = data.tobytes()
         cut = lambda place: raw[parts.starts[place] : parts.ends[place]].decode()
-        if fresh:
-            self._learn([keys[number] for number in fresh], [cut(chosen[firsts[number]]) for number in fresh])
-        places = np.fromiter(map(self._places.__getitem__, keys), np.int64, len(keys))[numbers]
+        if len(fresh):
+            self._learn(hashes[fresh], [cut(place) for place in chosen[firsts[fresh]].tolist()])
+        places = self._numbers[np.searchsorted(self._hashes, hashes)][numbers]
         lengths = self._begins[places + 1] - self._begins[places]
         ends = np.cumsum(lengths)
         ids = self._ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self._begins[places] - ends + lengths, lengths)]

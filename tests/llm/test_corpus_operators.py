@@ -6,7 +6,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -407,6 +409,19 @@ def test_learners_are_joined_by_what_they_read():
     assert learner.explained.sum(axis=1) == pytest.approx(np.bincount(np.concatenate([np.append(text, 0) for text in texts]), minlength=12), rel=1e-4)
 
 
+def test_remembered_parts_take_little_memory():
+    encoder = tokens.SubwordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY_FILE))
+    # Made-up words, all different.
+    texts = pa.array([" ".join(f"w{n}" for n in range(first, first + 1000)) for first in range(0, 100_000, 1000)])
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept / 100_000 < 50
+
+
 def test_rare_words_are_counted_by_the_join(spark, monkeypatch):
     train = text_scores.train
     monkeypatch.setattr(text_scores, "train", lambda windows, counts: train(windows, counts, steps=5))
