@@ -38,6 +38,8 @@ WINDOWS_PER_DOCUMENT = 40
 BLOCK_TOKENS = 1 << 18
 """Texts are worked on in blocks of about this many tokens, which bounds the arrays."""
 
+ENCODED_ROWS = 1000
+
 END = 0
 """Stands for the end of a text among hashed words."""
 
@@ -63,7 +65,8 @@ def _encode(tokenizer_file: str | None):
     def run(batches):
         encoder = subword_encoder(tokenizer_file)
         number = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        # Few texts at a time, as their ids take as much memory as they do.
+        for batch in (whole.slice(place, ENCODED_ROWS) for whole in batches for place in range(0, whole.num_rows, ENCODED_ROWS)):
             ids = pa.array([one.astype(np.uint16).tobytes() for one in encoder.encode(batch.column("text"))], pa.binary())
             rows = pa.array(number + np.arange(batch.num_rows))
             yield pa.RecordBatch.from_arrays([rows, *batch.columns, ids], ["row", *batch.schema.names, "ids"])

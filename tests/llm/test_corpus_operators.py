@@ -10,6 +10,7 @@ import os
 import random
 import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -422,6 +423,18 @@ def test_remembered_parts_take_little_memory():
     assert kept / 100_000 < 50
 
 
+def test_texts_are_encoded_in_small_batches(monkeypatch):
+    task = SimpleNamespace(partitionId=lambda: 3)
+    monkeypatch.setattr(text_scores, "TaskContext", SimpleNamespace(get=lambda: task))
+    count = 2 * text_scores.ENCODED_ROWS + 5
+    batch = pa.RecordBatch.from_pydict({"id": list(range(count)), "held_out": [False] * count, "text": [f"river {n}" for n in range(count)]})
+    found = list(text_scores._encode(None)([batch]))
+    assert [some.num_rows for some in found] == [text_scores.ENCODED_ROWS, text_scores.ENCODED_ROWS, 5]
+    whole = pa.Table.from_batches(found)
+    assert whole["id"].to_pylist() == list(range(count))
+    assert len(set(whole["row"].to_pylist())) == count
+
+
 def test_rare_words_are_counted_by_the_join(spark, monkeypatch):
     train = text_scores.train
     monkeypatch.setattr(text_scores, "train", lambda windows, counts: train(windows, counts, steps=5))
