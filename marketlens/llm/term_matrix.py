@@ -23,6 +23,7 @@ from marketlens.llm.staging import stage
 from marketlens.llm.words import find_words, text_blocks
 
 PARTS = 4096
+PART_NUMBERS = 1 << 40
 SHARD_BYTES = 4 << 20
 """Text bytes of a shard; a longer text is a shard of its own."""
 
@@ -87,9 +88,17 @@ def _local_shards(keys: list[str]):
 
 
 def _in_order(group: pa.RecordBatch):
-    """The dictionary's numbers of one shard's words, ascending, which is the order of its own numbers."""
-    return {"shard": group.column("shard").to_numpy()[:1],
-            "numbers": np.array([np.sort(group.column("number").to_numpy()).tobytes()], object)}
+    """The dictionary's numbers of one shard's words, ascending, which is the order of its own
+    numbers.  They are kept as compressed differences, which take a quarter of the disk."""
+    ranks = group.column("ranks")
+    firsts = group.column("part").to_numpy().astype(np.int64) * PART_NUMBERS
+    numbers = np.sort(np.repeat(firsts, pc.list_value_length(ranks).to_numpy()) + pc.list_flatten(ranks).to_numpy())
+    return {"shard": group.column("shard").to_numpy()[:1], "n_terms": np.array([len(numbers)]),
+            "numbers": np.array([pa.compress(np.diff(numbers, prepend=0).tobytes(), codec="zstd", asbytes=True)], object)}
+
+
+def _all_numbers(packed: bytes | None, count: int | None) -> np.ndarray:
+    return np.cumsum(np.frombuffer(pa.decompress(packed, 8 * count, codec="zstd", asbytes=True), np.int64)) if count else np.zeros(0, np.int64)
 
 
 def _renumbered(batches):
@@ -97,16 +106,16 @@ def _renumbered(batches):
     # One shard at a time, so memory does not grow with the shards of a task.
     for batch in (several.slice(place, 1) for several in batches for place in range(several.num_rows)):
         columns, counts, words, distinct = [], [], [], []
-        for bounds, own, often, numbers in zip(*[batch.column(name).to_pylist() for name in ("bounds", "columns", "counts", "numbers")]):
+        for bounds, own, often, numbers, n_terms in zip(*[batch.column(name).to_pylist() for name in ("bounds", "columns", "counts", "numbers", "n_terms")]):
             bounds = np.frombuffer(bounds, np.int32)
             cells = int(bounds[-1])
-            columns.append(np.frombuffer(numbers or b"", np.int64)[_unpacked(own, cells)].tobytes())
+            columns.append(_all_numbers(numbers, n_terms)[_unpacked(own, cells)].tobytes())
             often = _unpacked(often, cells)
             counts.append(often.tobytes())
             sums = np.concatenate([[0], np.cumsum(often, dtype=np.int64)])
             words.append(sums[bounds[1:]] - sums[bounds[:-1]])
             distinct.append(np.diff(bounds).astype(np.int64))
-        whole = batch.drop_columns(["numbers"])
+        whole = batch.drop_columns(["n_terms", "numbers"])
         for name, values in (("columns", columns), ("counts", counts)):
             whole = whole.set_column(whole.schema.get_field_index(name), name, pa.array(values, pa.binary()))
         for name, values in (("n_words", words), ("n_distinct", distinct)):
@@ -135,12 +144,14 @@ def term_matrix(documents: DataFrame, text_column: str = "text") -> tuple[DataFr
         "word-count-shards")
     terms = local.select("shard", F.explode("terms").alias("entry")).select("shard", "entry.*")
     rank = F.dense_rank().over(Window.partitionBy("part").orderBy("term")) - 1
-    numbered = terms.select("shard", "term", (F.col("part") * F.lit(1 << 40) + rank).alias("number"))
-    dictionary = numbered.select("term", "number").distinct()
-    numbers = map_groups(numbered.select("shard", "number"), ["shard"], _in_order, "shard long, numbers binary", rows_per_batch=1)
+    ranked = terms.select("shard", "part", "term", rank.alias("rank"))
+    dictionary = ranked.select("term", (F.col("part") * F.lit(PART_NUMBERS) + F.col("rank")).alias("number")).distinct()
+    # A part's words of one shard travel together.
+    ranks = ranked.groupBy("shard", "part").agg(F.collect_list("rank").alias("ranks"))
+    numbers = map_groups(ranks, ["shard"], _in_order, "shard long, n_terms long, numbers binary", rows_per_batch=1)
     joined = local.drop("terms").join(numbers, "shard", "left")
     named = F.transform("rows", lambda row: F.struct(*[row[f].alias(name) for f, name in zip(fields, keys)]))
-    totals = joined.drop("numbers").select("*", *[F.array().cast("array<long>").alias(name) for name in ("n_words", "n_distinct")]).schema
+    totals = joined.drop("n_terms", "numbers").select("*", *[F.array().cast("array<long>").alias(name) for name in ("n_words", "n_distinct")]).schema
     shards = joined.mapInArrow(_renumbered, totals).withColumn("rows", named)
     return shards, dictionary
 

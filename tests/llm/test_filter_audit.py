@@ -7,9 +7,10 @@ from collections import Counter
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 
 from marketlens.llm.filter_audit import audit_filters, audited_filters
-from marketlens.llm.term_matrix import term_matrix
+from marketlens.llm.term_matrix import PART_NUMBERS, _all_numbers, _in_order, term_matrix
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -86,3 +87,14 @@ def test_matrix_holds_the_word_counts(spark, small_dir):
         for row, begin, end in zip(shard.rows, bounds, bounds[1:]):
             found[row.doc_id] = {terms[c]: n for c, n in zip(columns[begin:end].tolist(), counts[begin:end].tolist())}
     assert found == {row.doc_id: dict(Counter(WORD.findall(row.text or ""))) for row in documents.collect()}
+
+
+def test_word_numbers_of_a_shard_are_stored_small():
+    pick = np.random.default_rng(2)
+    ranks = [np.sort(pick.choice(2000, 50, replace=False)) for _ in range(400)]
+    parts = pick.permutation(400).astype(np.int32)
+    group = pa.RecordBatch.from_pydict({"shard": np.full(400, 7), "part": parts, "ranks": pa.array([r.tolist() for r in ranks], pa.list_(pa.int32()))})
+    found = _in_order(group)
+    expected = np.sort(np.concatenate([int(part) * PART_NUMBERS + some for part, some in zip(parts, ranks)]))
+    assert (_all_numbers(found["numbers"][0], found["n_terms"][0]) == expected).all()
+    assert len(found["numbers"][0]) < 3 * len(expected)
