@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.decontamination import find_passages
-from marketlens.llm.id_filter import mark_likely
+from marketlens.llm.id_filter import rows_without
 from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.quality_model import graded_documents
@@ -23,28 +23,31 @@ from marketlens.sources.tables import read_table
 
 
 def _filtered(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``docs`` without the rows that ``rejected`` names.
+    """``docs`` without the rows that ``rejected`` names, for decisions that need other rows too.
 
     Decisions hold for rows, not ids: every row gets a number, which ``rejected``
     sees as its ``doc_id``.  So a row without an id is judged like any other, and
-    one that shares its id with a rejected one stays."""
-    rows = stage(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    one that shares its id with a rejected one stays.  The numbers must not change
+    between uses, so the rows are written with them, packed more tightly than usual."""
+    rows = stage(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents", compression="zstd")
     gone = stage(rejected(rows.withColumn("doc_id", F.col("row")).drop("row")).select(F.col("doc_id").alias("row")), "rejected-rows")
-    marked = mark_likely(rows, gone, "row")
-    # Only rows that may be rejected go through the join's shuffle.
-    return (
-        marked.where("not likely").select(docs.columns)
-        .unionByName(marked.where("likely").join(gone, "row", "left_anti").select(docs.columns)))
+    return rows_without(rows, gone, ["row"]).select(docs.columns)
+
+
+def _with_whole_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns of a row as one more, ``document``, to be carried through a stage
+    that judges each row by itself.  Nothing is then written or joined."""
+    return docs.withColumn("document", F.struct("*"))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier finds toxic or poor."""
-    return _filtered(docs, lambda rows: graded_documents(spark, sf_dir, rows).where("not kept"))
+    return graded_documents(spark, sf_dir, _with_whole_rows(docs), others=["document"]).where("kept").select("document.*")
 
 
 def keep_regular_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail a quality rule."""
-    return _filtered(docs, lambda rows: rule_ledger(rows).where(~passes("strict-1")))
+    return rule_ledger(_with_whole_rows(docs), others=["document"]).where(passes("strict-1")).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,3 +30,13 @@ def mark_likely(rows: DataFrame, ids: DataFrame, name: str = "id", bits: int = F
 def likely_rows(rows: DataFrame, ids: DataFrame, name: str = "id", bits: int = FILTER_BITS) -> DataFrame:
     """``rows`` without nearly all whose ``name`` is not in ``ids``; none that is in it is lost."""
     return mark_likely(rows, ids, name, bits).where("likely").drop("likely")
+
+
+def rows_without(rows: DataFrame, gone: DataFrame, keys: list[str], bits: int = FILTER_BITS) -> DataFrame:
+    """``rows`` whose ``keys`` are not in ``gone``; the first key is a number.
+
+    Only rows that may be in it go through the join's shuffle."""
+    marked = mark_likely(rows, gone, keys[0], bits)
+    return (
+        marked.where("not likely").select(rows.columns)
+        .unionByName(marked.where("likely").join(gone, keys, "left_anti").select(rows.columns)))

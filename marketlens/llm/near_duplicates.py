@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
 from marketlens.llm.groups import map_groups, pair_blocks, spanning_links
-from marketlens.llm.id_filter import likely_rows
+from marketlens.llm.id_filter import likely_rows, rows_without
 from marketlens.llm.staging import stage
 from marketlens.llm.words import find_words, mix, shingle_set, text_blocks
 from marketlens.operators.skew import skew_join
@@ -181,7 +181,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, shingle_words
     copies = skew_join(full.select("id", *same), sets.drop("rows"), same, "inner", "id", sets.drop("first"), "rows")
     copies = stage(copies.where("id != first").distinct(), "copies")
     # An id may have other texts besides the copy, which stay.
-    single = full.join(copies, ["id", "low", "high", "n_shingles"], "left_anti")
+    single = rows_without(full, copies, ["id", "low", "high", "n_shingles"])
 
     members = single.select("id", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")

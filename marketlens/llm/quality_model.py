@@ -7,6 +7,7 @@ expected grade and the probability of reaching a grade follow for any document.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -125,25 +126,26 @@ def train_quality_model(documents: DataFrame, ratings: DataFrame, most_documents
     return fit_ordinal(features, rows.column("grade").to_numpy().astype(np.int64), len(GRADES))
 
 
-def grade_documents(documents: DataFrame, model: OrdinalModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Rate every row: the id, ``expected_grade`` and ``p_<grade>`` for each grade but the
-    lowest, the probability of that grade or a better one.
+def grade_documents(documents: DataFrame, model: OrdinalModel, id_column: str = "doc_id", text_column: str = "text",
+                    others: Sequence[str] = ()) -> DataFrame:
+    """Rate every row: the id, the ``others`` among its columns, ``expected_grade`` and
+    ``p_<grade>`` for each grade but the lowest, the probability of that grade or a better one.
 
     A null or empty text is rated by its lack of words.  Repeated rows and rows
     without an id are rated like any other."""
     names = [f"p_{grade}" for grade in GRADES[1:]]
     weights, thresholds = model.weights.astype(np.float32), model.thresholds
 
-    def run(batches):
-        for batch in batches:
-            scores = np.array([weights[one].sum() for one in text_features(batch.column(1))], np.float64)
-            reached = OrdinalModel(weights, thresholds).reaches(scores)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(reached.sum(axis=1)), *[pa.array(np.ascontiguousarray(one)) for one in reached.T]],
-                ["id", "expected_grade", *names])
+    def rate(texts: pa.Array) -> pa.Array:
+        scores = np.array([weights[one].sum() for one in text_features(texts)], np.float64)
+        reached = OrdinalModel(weights, thresholds).reaches(scores)
+        return pa.StructArray.from_arrays(
+            [pa.array(reached.sum(axis=1)), *[pa.array(np.ascontiguousarray(one)) for one in reached.T]], ["expected_grade", *names])
 
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return texts.mapInArrow(run, "id long, expected_grade double, " + ", ".join(f"{name} double" for name in names)).withColumnRenamed("id", id_column)
+    # Said to be nondeterministic, so that Spark rates a row once however many of the columns are used.
+    rating = F.arrow_udf(rate, ", ".join(f"{name} double" for name in ["expected_grade", *names])).asNondeterministic()
+    return documents.select(F.col(id_column).cast("long").alias(id_column), *others, rating(F.col(text_column)).alias("_rating")) \
+        .select(id_column, *others, "_rating.*")
 
 
 def label_grade() -> Column:
@@ -151,11 +153,11 @@ def label_grade() -> Column:
     return F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
 
 
-def graded_documents(spark, base_dir: str, documents: DataFrame | None = None) -> DataFrame:
+def graded_documents(spark, base_dir: str, documents: DataFrame | None = None, others: Sequence[str] = ()) -> DataFrame:
     """Grades of the whole ``documents`` table, or of other ``documents``, learned from
     that table and ``labels``; ``kept`` selects documents that are more likely good
-    than not."""
+    than not.  The ``others`` among the documents' columns are returned as well."""
     known = read_table(spark, base_dir, "documents")
     ratings = read_table(spark, base_dir, "labels").select("doc_id", label_grade().alias("grade"))
-    graded = grade_documents(known if documents is None else documents, train_quality_model(known, ratings))
+    graded = grade_documents(known if documents is None else documents, train_quality_model(known, ratings), others=others)
     return graded.withColumn("kept", F.col("p_good") >= LEAST_PROBABILITY)

@@ -7,6 +7,8 @@ the ledger also tells what a policy would keep without one of its rules.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -89,13 +91,10 @@ def measure_block(block: Block) -> np.ndarray:
     return result
 
 
-def _measure(batches):
-    for batch in batches:
-        rows = [measure_block(block) for block in text_blocks(batch.column(batch.num_columns - 1))]
-        table = np.concatenate(rows) if rows else np.zeros((0, len(MEASURES)), np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:-1], *[pa.array(np.ascontiguousarray(column)) for column in table.T]],
-            [*batch.schema.names[:-1], *MEASURES])
+def _measure(texts: pa.Array) -> pa.Array:
+    rows = [measure_block(block) for block in text_blocks(texts)]
+    table = np.concatenate(rows) if rows else np.zeros((0, len(MEASURES)), np.int64)
+    return pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(column)) for column in table.T], MEASURES)
 
 
 def rule_mask(rules: tuple[str, ...]) -> int:
@@ -109,14 +108,16 @@ def failures() -> Column:
     return sum(bits[1:], bits[0]).cast("long")
 
 
-def rule_ledger(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Measurements and failure bits of every row: the id, ``MEASURES`` and ``failures``.
+def rule_ledger(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", others: Sequence[str] = ()) -> DataFrame:
+    """Measurements and failure bits of every row: the id, the ``others`` among its
+    columns, ``MEASURES`` and ``failures``.
 
     A null or empty text has no words and fails ``few_words``.  Repeated rows and
     rows without an id each get their own row."""
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    measured = texts.mapInArrow(_measure, "id long, " + ", ".join(f"{name} long" for name in MEASURES))
-    return measured.withColumn("failures", failures()).withColumnRenamed("id", id_column)
+    # Said to be nondeterministic, so that Spark measures a text once however many of the columns are used.
+    measure = F.arrow_udf(_measure, ", ".join(f"{name} long" for name in MEASURES)).asNondeterministic()
+    measured = documents.select(F.col(id_column).cast("long").alias(id_column), *others, measure(F.col(text_column)).alias("_measures"))
+    return measured.select(id_column, *others, "_measures.*").withColumn("failures", failures())
 
 
 def passes(policy: str) -> Column:

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from marketlens.session import run_dir
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` to a new folder under the cluster's shared folder and read it
     back.  Later steps then neither recompute it nor depend on the executors
-    that produced it."""
+    that produced it.  ``options`` are those of Spark's Parquet writer."""
     spark = df.sparkSession
     path = run_dir(spark, f"corpus-{name}")
-    df.write.parquet(path)
+    df.write.parquet(path, **options)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import corpus_pipeline
 import pytest
 
+from marketlens.session import shared_dir
 from tests.llm.test_corpus_operators import changed, prose
 
 GOOD = prose(20, 300)
@@ -35,3 +38,16 @@ def test_a_stage_judges_rows_with_null_and_repeated_ids(spark, mid_dir, bad_text
     assert kept.columns == documents.columns
     left = [(row.doc_id, row.text) for row in kept.collect()]
     assert left == [(1, good)] if name != "near duplicates" else len(left) == 1
+
+
+def test_stages_write_few_copies_of_the_documents(spark, mid_dir):
+    """Stages that judge each row by itself write none, the others one each, packed tightly."""
+    path = f"{mid_dir}/documents.parquet"
+    shared = Path(shared_dir(spark).removeprefix("file:"))
+    written = lambda: sum(file.stat().st_size for file in shared.rglob("*.parquet"))
+    sizes = [written()]
+    for _, function in corpus_pipeline.STAGES[:4]:
+        function(spark, spark.read.parquet(path), mid_dir).write.format("noop").mode("overwrite").save()
+        sizes.append(written())
+    assert sizes[2] == sizes[0]
+    assert sizes[4] - sizes[0] < 2 * Path(path).stat().st_size
