@@ -22,7 +22,8 @@ STRIDE = 12
 WIDTH = 16
 HIDDEN = 48
 MIXTURE = 64
-BATCH_WINDOWS = 512
+BATCH_WINDOWS = 64
+"""Windows scored at once, few enough that their arrays stay in the processor's cache."""
 
 SUMS = MIXTURE + WIDTH
 LEARNED_WINDOWS = 256

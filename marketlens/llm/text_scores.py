@@ -14,8 +14,6 @@ to every task; the others meet their counts in a join.
 
 from __future__ import annotations
 
-import string
-
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -25,7 +23,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.attention_model import SUMS, WINDOW, AttentionModel, Learner, Weights, joined, sums_shape, train
 from marketlens.llm.staging import stage
 from marketlens.llm.tokens import subword_encoder
-from marketlens.llm.words import find_words, text_blocks
+from marketlens.llm.words import find_words, plain_words, text_blocks
 from marketlens.sources.tables import read_table
 
 FREQUENT_WORDS = 1 << 20
@@ -44,12 +42,6 @@ END = 0
 """Stands for the end of a text among hashed words."""
 
 
-def plain_words(text) -> F.Column:
-    """The words of a text with A-Z in small letters and one space between them."""
-    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.trim(F.regexp_replace(lower, r"[\x20\x09-\x0D]+", " "))
-
-
 def _count_words(batches):
     for batch in batches:
         found = [np.full(batch.num_rows, END, np.uint64)]
@@ -61,12 +53,14 @@ def _count_words(batches):
 _ENCODED = "row long, id long, held_out boolean, text string, ids binary"
 
 
-def _encode(tokenizer_file: str | None):
+def _encode(tokenizer_file: str | None, plain: bool = False):
     def run(batches):
         encoder = subword_encoder(tokenizer_file)
         number = TaskContext.get().partitionId() << 33
         # Few texts at a time, as their ids take as much memory as they do.
         for batch in (whole.slice(place, ENCODED_ROWS) for whole in batches for place in range(0, whole.num_rows, ENCODED_ROWS)):
+            if plain:
+                batch = batch.set_column(batch.schema.get_field_index("text"), "text", plain_words(batch.column("text")))
             ids = pa.array([one.astype(np.uint16).tobytes() for one in encoder.encode(batch.column("text"))], pa.binary())
             rows = pa.array(number + np.arange(batch.num_rows))
             yield pa.RecordBatch.from_arrays([rows, *batch.columns, ids], ["row", *batch.schema.names, "ids"])
@@ -75,9 +69,10 @@ def _encode(tokenizer_file: str | None):
     return run
 
 
-def encode_texts(rows: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Store ``rows(id, held_out, text)`` with a number for each row and the ids of its text."""
-    return stage(rows.select("id", "held_out", "text").mapInArrow(_encode(tokenizer_file), _ENCODED), "encoded")
+def encode_texts(rows: DataFrame, tokenizer_file: str | None = None, plain: bool = False) -> DataFrame:
+    """Store ``rows(id, held_out, text)`` with a number for each row and the ids of its
+    text; ``plain`` first reduces texts to their ``plain_words``."""
+    return stage(rows.select("id", "held_out", "text").mapInArrow(_encode(tokenizer_file, plain), _ENCODED), "encoded")
 
 
 def _token_blocks(column):
@@ -211,8 +206,8 @@ def score_texts(documents: DataFrame, held_out, tokenizer_file: str | None = Non
     each time; a row without an id is learned from if ``held_out`` is null."""
     spark = documents.sparkSession
     rows = encode_texts(documents.select(
-        F.col(id_column).cast("long").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), plain_words(F.col(text_column)).alias("text")),
-        tokenizer_file)
+        F.col(id_column).cast("long").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_column).cast("string").alias("text")),
+        tokenizer_file, plain=True)
     training = rows.where("not held_out")
     counts = stage(training.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     whole = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count(F.lit(1)).alias("different"),

@@ -54,7 +54,8 @@ class SubwordEncoder:
     def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
         """Remember the ids of parts, each after a space.  They are encoded as one text,
         in which every part begins at the only token of it that holds a space."""
-        ids = [self.encode_text(" " + " ".join(parts[first : first + 5_000])) for first in range(0, len(parts), 5_000)]
+        texts = [" " + " ".join(parts[first : first + 500]) for first in range(0, len(parts), 500)]
+        ids = [np.array(found.ids, np.uint16) for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         ids = np.concatenate(ids)
         places = np.searchsorted(self._hashes, hashes)
         self._numbers = np.insert(self._numbers, places, np.arange(len(self._numbers), len(self._numbers) + len(hashes)))

@@ -83,6 +83,39 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Blo
         first = last
 
 
+_PLAIN = np.arange(256, dtype=np.uint8)
+_PLAIN[ord("A") : ord("Z") + 1] += 32
+_PLAIN[WHITE_SPACE] = 0x20
+
+
+def plain_words(texts: pa.Array) -> pa.Array:
+    """The words of each text with A-Z in small letters and one space between them."""
+    found = [_plain_block(block) for block in text_blocks(texts)]
+    return pa.concat_arrays(found) if found else pa.array([], pa.string())
+
+
+def _plain_block(block: Block) -> pa.Array:
+    data, offsets = _PLAIN[block.data], block.offsets
+    inside = data != 0x20
+    # Of each run of spaces the last one stays, if a word of the same text follows ...
+    kept = inside.copy()
+    kept[:-1] |= inside[1:]
+    lasts = offsets[1:][np.diff(offsets) > 0] - 1
+    kept[lasts] = inside[lasts]
+    data, offsets = _only(data, offsets, np.flatnonzero(~kept))
+    # ... and if one came before.
+    firsts = offsets[:-1][np.diff(offsets) > 0]
+    data, offsets = _only(data, offsets, firsts[data[firsts] == 0x20])
+    return pa.StringArray.from_buffers(len(block), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
+
+
+def _only(data: np.ndarray, offsets: np.ndarray, dropped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts without the bytes at the places ``dropped``, which are in order."""
+    if not len(dropped):
+        return data, offsets
+    return np.delete(data, dropped), offsets - np.searchsorted(dropped, offsets)
+
+
 def find_words(block: Block, fold_case: bool = False, separators: np.ndarray = WHITE_SPACE) -> Words:
     """Locate and hash the words of a block; ``fold_case`` treats A-Z as a-z.
 

@@ -8,6 +8,7 @@ import base64
 import hashlib
 import os
 import random
+import re
 import tracemalloc
 from collections import Counter
 from types import SimpleNamespace
@@ -30,6 +31,7 @@ from marketlens.llm import (
     tokens,
     url_rules,
     warc,
+    words,
 )
 
 WORDS = "time river stone garden window paper light north street music winter bread letter silver market " \
@@ -410,6 +412,15 @@ def test_learners_are_joined_by_what_they_read():
     assert learner.explained.sum(axis=1) == pytest.approx(np.bincount(np.concatenate([np.append(text, 0) for text in texts]), minlength=12), rel=1e-4)
 
 
+def test_plain_words():
+    pick = np.random.default_rng(8)
+    texts = [None, "", " ", "\n", " É A\x0b\tB  x ", *("".join(pick.choice(list("aB \t\né\x1c"), 9)) for _ in range(500))]
+    expected = [re.sub("[A-Z]", lambda found: found[0].lower(), " ".join(re.findall(r"[^\x20\x09-\x0D]+", text or ""))) for text in texts]
+    assert words.plain_words(pa.array(texts)).to_pylist() == expected
+    assert words.plain_words(pa.array(texts).slice(4, 90)).to_pylist() == expected[4:94]
+    assert words.plain_words(pa.array([], pa.string())).to_pylist() == []
+
+
 def test_remembered_parts_take_little_memory():
     encoder = tokens.SubwordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY_FILE))
     # Made-up words, all different.
